@@ -25,13 +25,8 @@ def feeds(spark: SparkSession, source_dir: str) -> Feeds:
     return Feeds.read(spark, source_dir)
 
 
+
 def changed_sources(src: Sources, fd: Feeds) -> Sources:
     """The sources after all three change feeds (highest change_seq wins per key)."""
-    from starmart.operators import changes as C
-    master = C.apply_master_changes(
-        {t: src.table(t) for t in ("catalog_products", "customer_accounts", "providers",
-                                   "staff", "carriers")}, fd.master_changes)
-    return src.with_tables(
-        order_lines=C.apply_line_changes(src.order_lines, fd.line_changes),
-        sales_orders=C.apply_order_changes(src.sales_orders, fd.order_changes),
-        **master)
+    from starmart.operators.changes import apply_feeds
+    return apply_feeds(src, fd)

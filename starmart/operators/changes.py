@@ -115,3 +115,13 @@ def master_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _master_type(c: str) -> str:
     return "decimal(19,4)" if c == "standard_cost" else "string"
+
+
+def apply_feeds(src, fd):
+    """A ``Sources`` bundle after all three feeds of a ``Feeds`` bundle."""
+    master = apply_master_changes({t: src.table(t) for t in ENTITY_TABLES.values()},
+                                  fd.master_changes)
+    return src.with_tables(
+        order_lines=apply_line_changes(src.order_lines, fd.line_changes),
+        sales_orders=apply_order_changes(src.sales_orders, fd.order_changes),
+        **master)
