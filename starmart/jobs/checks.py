@@ -12,7 +12,8 @@ from starmart.operators import changes as C
 from starmart.operators import constraints as K
 from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
-from starmart.schemas import REQUIRED_COLUMNS, SOURCE_FOREIGN_KEYS, SOURCE_TABLES
+from starmart.jobs.facts import resolved_lines_sql
+from starmart.schemas import REQUIRED_COLUMNS, SOURCE_FOREIGN_KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
 from starmart.session import scratch_path
 
 
@@ -137,3 +138,110 @@ def orders_without_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return j.where(F.coalesce("facts", F.lit(0)) == 0).select(
         "order_id", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"))
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+def _check_not_null_sql() -> str:
+    parts = []
+    for t in SOURCE_TABLES:
+        for f in SOURCE_SCHEMAS[t].fields:
+            req = "true" if f.name in REQUIRED_COLUMNS[t] else "false"
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+                f"count(*) - count(\"{f.name}\") AS nulls, {req} AS required, "
+                f"{req} AND count(*) - count(\"{f.name}\") > 0 AS violated FROM {t}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_UNIQUE_SQL = """
+WITH """ + ",\n".join(
+    f"""u_{t} AS (SELECT '{t}' AS table_name, id, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT *, count(*) AS n FROM {t} WHERE id IS NOT NULL GROUP BY ALL)
+  GROUP BY id HAVING sum(n) > 1)""" for t in SOURCE_TABLES) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT * FROM u_{t}" for t in SOURCE_TABLES)
+
+CHECK_NOT_NULL_SQL = _check_not_null_sql()
+
+CHECK_SOURCE_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS child_table, '{col}' AS child_column, ch.id AS child_id,
+       ch.{col} AS missing_key
+FROM (SELECT DISTINCT * FROM {c}) ch
+WHERE ch.{col} IS NOT NULL AND ch.{col} NOT IN (SELECT id FROM {p} WHERE id IS NOT NULL)"""
+    for c, col, p in SOURCE_FOREIGN_KEYS)
+
+CHECK_DOMAIN_SQL = """
+SELECT 'dim_shipper' AS table_name, CAST(id AS VARCHAR) AS row_key, 'company' AS column_name,
+       CAST(length(coalesce(company, 'Unknown')) AS INTEGER) AS length
+FROM carriers WHERE length(coalesce(company, 'Unknown')) > 45
+UNION ALL
+SELECT 'dim_supplier', CAST(id AS VARCHAR), 'company', CAST(length(coalesce(company, 'Unknown')) AS INTEGER)
+FROM providers WHERE length(coalesce(company, 'Unknown')) > 45
+UNION ALL
+SELECT 'dim_employee', CAST(id AS VARCHAR), 'name',
+       CAST(length(coalesce(first_name || ' ' || last_name, 'Unknown')) AS INTEGER)
+FROM staff WHERE length(coalesce(first_name || ' ' || last_name, 'Unknown')) > 45
+UNION ALL
+SELECT 'dim_employee', CAST(id AS VARCHAR), 'company', CAST(length(coalesce(company, 'Unknown')) AS INTEGER)
+FROM staff WHERE length(coalesce(company, 'Unknown')) > 45
+UNION ALL
+SELECT 'dim_product', CAST(id AS VARCHAR), 'category_name',
+       CAST(length(coalesce(category, 'Unknown')) AS INTEGER)
+FROM catalog_products WHERE length(coalesce(category, 'Unknown')) > 45
+UNION ALL
+SELECT DISTINCT 'dim_local', city || '|' || state || '|' || country, col, CAST(length(v) AS INTEGER)
+FROM (SELECT coalesce(city, 'Unknown') AS city, coalesce(state_province, 'Unknown') AS state,
+             coalesce(country_region, 'Unknown') AS country FROM customer_accounts) l,
+     (VALUES ('city'), ('state'), ('country')) AS c(col),
+     LATERAL (SELECT CASE col WHEN 'city' THEN city WHEN 'state' THEN state ELSE country END AS v)
+WHERE length(v) > 45"""
+
+CHECK_RESTRICT_SQL = """
+WITH latest AS (
+  SELECT entity, entity_id, arg_max(op, change_seq) AS op
+  FROM master_changes GROUP BY entity, entity_id),
+removed AS (SELECT entity, entity_id FROM latest WHERE op = 'delete'),
+refs AS (
+  SELECT 'customer' AS entity, customer_id AS k, 'sales_orders.customer_id' AS child_column FROM sales_orders
+  UNION ALL SELECT 'employee', employee_id, 'sales_orders.employee_id' FROM sales_orders
+  UNION ALL SELECT 'employee', created_by, 'purchase_orders.created_by' FROM purchase_orders
+  UNION ALL SELECT 'shipper', shipper_id, 'sales_orders.shipper_id' FROM sales_orders
+  UNION ALL SELECT 'supplier', supplier_id, 'purchase_orders.supplier_id' FROM purchase_orders
+  UNION ALL SELECT 'product', product_id, 'order_lines.product_id'
+            FROM (SELECT DISTINCT * FROM order_lines))
+SELECT r.entity, r.entity_id, f.child_column, count(*) AS children
+FROM removed r JOIN refs f ON f.entity = r.entity AND f.k = r.entity_id
+GROUP BY 1, 2, 3"""
+
+RECONCILE_STAR_TO_SOURCE_SQL = f"""WITH {resolved_lines_sql()}
+SELECT order_year, count(*) AS source_lines,
+       count(*) FILTER (WHERE reason IS NULL) AS facts,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejects,
+       CAST(sum(quantity) AS DECIMAL(28,4)) AS source_quantity,
+       CAST(sum(quantity) FILTER (WHERE reason IS NULL) AS DECIMAL(28,4)) AS fact_quantity,
+       count(*) = count(*) FILTER (WHERE reason IS NULL) + count(*) FILTER (WHERE reason IS NOT NULL)
+         AS balanced
+FROM resolved GROUP BY order_year"""
+
+ORDERS_WITHOUT_FACTS_SQL = f"""WITH {resolved_lines_sql()}
+SELECT o.id AS order_id, count(r.line_id) AS lines,
+       count(r.line_id) FILTER (WHERE r.reason IS NOT NULL) AS rejected
+FROM sales_orders o LEFT JOIN resolved r ON r.order_id = o.id
+GROUP BY o.id HAVING count(r.line_id) FILTER (WHERE r.reason IS NULL) = 0"""
+
+VALIDATED_WRITE_SQL = """
+WITH emp AS (
+  SELECT id AS natural_key, coalesce(first_name || ' ' || last_name, 'Unknown') AS name,
+         coalesce(company, 'Unknown') AS company FROM staff),
+sup AS (SELECT id AS natural_key, coalesce(company, 'Unknown') AS company FROM providers)
+SELECT DISTINCT * FROM (
+  SELECT 'dim_employee' AS table_name, natural_key, 'id_e' AS column_name, 'unique' AS rule
+  FROM emp WHERE natural_key IN (SELECT natural_key FROM emp GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_employee', natural_key, 'id_e', 'not_null' FROM emp WHERE natural_key IS NULL
+  UNION ALL SELECT 'dim_employee', natural_key, 'name', 'max_length' FROM emp WHERE length(name) > 45
+  UNION ALL SELECT 'dim_employee', natural_key, 'company', 'max_length' FROM emp WHERE length(company) > 45
+  UNION ALL
+  SELECT 'dim_supplier', natural_key, 'id_su', 'unique'
+  FROM sup WHERE natural_key IN (SELECT natural_key FROM sup GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_supplier', natural_key, 'id_su', 'not_null' FROM sup WHERE natural_key IS NULL
+  UNION ALL SELECT 'dim_supplier', natural_key, 'company', 'max_length' FROM sup WHERE length(company) > 45)"""

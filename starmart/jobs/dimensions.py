@@ -73,3 +73,18 @@ def employee_full_names(spark: SparkSession, source_dir: str) -> DataFrame:
     name = full_name("first_name", "last_name")
     return staff.select("id", name.alias("full_name"),
                         F.char_length(name).cast("int").alias("length"))
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+EMPLOYEE_FULL_NAMES_SQL = """
+SELECT id, first_name || ' ' || last_name AS full_name,
+       CAST(length(first_name || ' ' || last_name) AS INTEGER) AS length
+FROM staff"""
+
+UNKNOWN_MEMBERS_SQL = """
+SELECT * FROM (VALUES
+  ('shipper', -1, -1, 'Unknown', TIMESTAMP '1975-01-01 00:00:00'),
+  ('supplier', -1, -1, 'Unknown', TIMESTAMP '1975-01-01 00:00:00'),
+  ('employee', -1, -1, 'Unknown', TIMESTAMP '1975-01-01 00:00:00'))
+  AS t(dimension, id, natural_key, company, last_update)"""

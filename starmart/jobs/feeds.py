@@ -42,3 +42,26 @@ def daily_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("changes"),
         F.count_if(F.col("op") == "upsert").alias("upserts"),
         F.count_if(F.col("op") == "delete").alias("deletes"))
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+_ALL_CHANGES = " UNION ALL ".join(
+    f"SELECT DISTINCT '{f}' AS feed, change_seq, changed_at, op FROM {f}" for f in FEEDS)
+
+LATE_CHANGE_ROWS_SQL = f"""
+WITH c AS ({_ALL_CHANGES}),
+s AS (
+  SELECT *, max(changed_at) OVER (PARTITION BY feed ORDER BY change_seq
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM c)
+SELECT feed, change_seq, changed_at,
+       CAST((epoch_us(latest_before) - epoch_us(changed_at)) // 1000000 AS BIGINT) AS lateness_seconds
+FROM s WHERE latest_before > changed_at"""
+
+DAILY_CHANGE_COUNTS_SQL = f"""
+WITH c AS ({_ALL_CHANGES})
+SELECT feed, CAST(changed_at AS DATE) AS day, count(*) AS changes,
+       count(*) FILTER (WHERE op = 'upsert') AS upserts,
+       count(*) FILTER (WHERE op = 'delete') AS deletes
+FROM c GROUP BY 1, 2"""

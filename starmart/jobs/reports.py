@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.jobs.common import sources
+from starmart.jobs.facts import resolved_lines_sql
 from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
 from starmart.operators import reports as R
@@ -150,3 +151,127 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     total = facts.agg(F.count(F.lit(1)).alias("n")).first()["n"] or 0
     return per.where(F.col("n") >= F.lit(0.01 * total)).select(
         "product_id", F.col("n").cast("double").alias("lines_estimate"))
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+
+
+_FACTS = f"WITH {resolved_lines_sql()}"
+_MEASURES = ("count(*) AS lines, CAST(sum(quantity) AS DECIMAL(28,4)) AS quantity, "
+             "CAST(sum(line_amount) AS DECIMAL(29,4)) AS revenue")
+_CATEGORY = "coalesce(p.category, 'Unknown')"
+
+SALES_BY_CATEGORY_SQL = f"""{_FACTS}
+SELECT {_CATEGORY} AS category_name, {_MEASURES}
+FROM facts f LEFT JOIN catalog_products p ON p.id = f.product_id GROUP BY 1"""
+
+SALES_BY_COUNTRY_SQL = f"{_FACTS} SELECT country, {_MEASURES} FROM facts GROUP BY country"
+
+SALES_BY_CUSTOMER_SQL = f"""{_FACTS}
+SELECT f.customer_id, c.company, {_MEASURES}
+FROM facts f LEFT JOIN customer_accounts c ON c.id = f.customer_id
+GROUP BY f.customer_id, c.company"""
+
+SALES_BY_EMPLOYEE_SQL = f"""{_FACTS}
+SELECT f.employee_id AS id_e,
+       CASE WHEN f.employee_id = -1 THEN 'Unknown'
+            ELSE coalesce(s.first_name || ' ' || s.last_name, 'Unknown') END AS name,
+       {_MEASURES}
+FROM facts f LEFT JOIN staff s ON s.id = f.employee_id GROUP BY 1, 2"""
+
+SALES_BY_PRODUCT_SQL = f"""{_FACTS}
+SELECT f.product_id, p.product_name, {_MEASURES}
+FROM facts f LEFT JOIN catalog_products p ON p.id = f.product_id GROUP BY 1, 2"""
+
+SALES_BY_CATEGORY_QUARTER_SQL = f"""{_FACTS}
+SELECT {_CATEGORY} AS category_name, CAST(year(order_date) AS INTEGER) AS year,
+       CAST(quarter(order_date) AS INTEGER) AS quarter, {_MEASURES}
+FROM facts f LEFT JOIN catalog_products p ON p.id = f.product_id GROUP BY 1, 2, 3"""
+
+SALES_BY_WEEK_SQL = f"""{_FACTS}
+SELECT CAST(year(order_date) AS INTEGER) AS year,
+       CAST(strftime(order_date, '%U') AS INTEGER) AS week, {_MEASURES}
+FROM facts GROUP BY 1, 2"""
+
+SALES_BY_WEEKDAY_SQL = f"""{_FACTS}
+SELECT CAST(isodow(order_date) - 1 AS VARCHAR) AS weekday, {_MEASURES}
+FROM facts GROUP BY 1"""
+
+MONTHLY_SALES_TREND_SQL = f"""{_FACTS},
+monthly AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+         count(*) AS lines, CAST(sum(quantity) AS DECIMAL(28,4)) AS quantity,
+         CAST(coalesce(sum(line_amount), 0) AS DECIMAL(29,4)) AS revenue
+  FROM facts GROUP BY 1, 2)
+SELECT year, month, lines, quantity, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY year ORDER BY month) AS DECIMAL(29,4)) AS year_to_date
+FROM monthly"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""{_FACTS},
+per_product AS (
+  SELECT {_CATEGORY} AS category_name, f.product_id,
+         CAST(sum(coalesce(f.line_amount, 0)) AS DECIMAL(29,4)) AS revenue
+  FROM facts f LEFT JOIN catalog_products p ON p.id = f.product_id GROUP BY 1, 2),
+ranked AS (
+  SELECT category_name, CAST(row_number() OVER (PARTITION BY category_name
+                                ORDER BY revenue DESC, product_id) AS INTEGER) AS rank,
+         product_id, revenue FROM per_product)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+CUSTOMER_SALES_RANKING_SQL = f"""{_FACTS},
+per AS (
+  SELECT country, customer_id,
+         CAST(sum(coalesce(line_amount, 0)) AS DECIMAL(29,4)) AS revenue
+  FROM facts GROUP BY 1, 2)
+SELECT country, customer_id, revenue,
+       CAST(rank() OVER (PARTITION BY country ORDER BY revenue DESC) AS INTEGER) AS rank,
+       CASE WHEN sum(revenue) OVER (PARTITION BY country) = 0 THEN NULL
+            ELSE CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY country) AS DOUBLE)
+       END AS share
+FROM per"""
+
+SUPPLIER_LINE_SHARE_SQL = f"""{_FACTS}
+SELECT f.supplier_id, coalesce(pr.company, 'Unknown') AS company, count(*) AS lines,
+       CAST(sum(quantity) AS DECIMAL(28,4)) AS quantity,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM facts) AS share
+FROM facts f LEFT JOIN providers pr ON pr.id = f.supplier_id GROUP BY 1, 2"""
+
+_SHIPPED_ORDERS = """
+shipped AS (
+  SELECT DISTINCT f.order_id, f.preparation_time, f.shipper_id
+  FROM facts f JOIN sales_orders o ON o.id = f.order_id WHERE o.shipped_date IS NOT NULL)"""
+
+PREPARATION_TIME_BY_SHIPPER_SQL = f"""{_FACTS}, {_SHIPPED_ORDERS},
+ordered AS (
+  SELECT shipper_id, preparation_time,
+         row_number() OVER (PARTITION BY shipper_id ORDER BY preparation_time) AS pos,
+         count(*) OVER (PARTITION BY shipper_id) AS n
+  FROM shipped)
+SELECT o.shipper_id, coalesce(c.company, 'Unknown') AS company, count(*) AS orders,
+       avg(o.preparation_time) AS avg_days, CAST(min(o.preparation_time) AS INTEGER) AS min_days,
+       CAST(max(o.preparation_time) AS INTEGER) AS max_days,
+       CAST(max(CASE WHEN o.pos = CAST(ceil(o.n / 2.0) AS BIGINT) THEN o.preparation_time END)
+            AS INTEGER) AS median_days
+FROM ordered o LEFT JOIN carriers c ON c.id = o.shipper_id GROUP BY 1, 2"""
+
+UNSHIPPED_ORDER_BACKLOG_SQL = f"""{_FACTS}
+SELECT f.employee_id,
+       CASE WHEN f.employee_id = -1 THEN 'Unknown'
+            ELSE coalesce(s.first_name || ' ' || s.last_name, 'Unknown') END AS name,
+       count(DISTINCT f.order_id) AS orders, count(*) AS lines,
+       CAST(sum(f.line_amount) AS DECIMAL(29,4)) AS revenue, min(f.order_date) AS oldest_order
+FROM facts f JOIN sales_orders o ON o.id = f.order_id
+LEFT JOIN staff s ON s.id = f.employee_id
+WHERE o.shipped_date IS NULL GROUP BY 1, 2"""
+
+REPORT_FILTER_VALUES_SQL = """
+WITH v AS (
+  SELECT DISTINCT 'category' AS report, category AS value FROM catalog_products
+  UNION SELECT DISTINCT 'country', country_region FROM customer_accounts
+  UNION SELECT DISTINCT 'customer', company FROM customer_accounts
+  UNION SELECT DISTINCT 'employee', first_name || ' ' || last_name FROM staff
+  UNION SELECT DISTINCT 'product', product_name FROM catalog_products)
+SELECT report, CAST(row_number() OVER (PARTITION BY report
+                    ORDER BY value COLLATE "binary" ASC NULLS FIRST) AS INTEGER) AS position, value
+FROM v"""

@@ -75,3 +75,21 @@ def ingest_sql_dump(spark: SparkSession, dump_path: str, table: str) -> DataFram
     rows, rejects = parse_inserts(spark.read.text(dump_path), table, SOURCE_SCHEMAS[table])
     rejects.write.parquet(f"{scratch_path(spark, 'dump-rejects')}/{table}")
     return rows
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+def _stage_sql() -> str:
+    parts = []
+    for t in SOURCE_TABLES:
+        missing = " OR ".join(f"{c} IS NULL" for c in REQUIRED_COLUMNS[t])
+        parts.append(f"""
+SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read,
+       (SELECT count(*) FROM {t}) - count(*) AS exact_copies,
+       count(*) FILTER (WHERE bad) AS quarantined, count(*) FILTER (WHERE NOT bad) AS staged
+FROM (SELECT ({missing}) OR (id IS NOT NULL AND count(*) OVER (PARTITION BY id) > 1) AS bad
+      FROM (SELECT DISTINCT * FROM {t}))""")
+    return " UNION ALL ".join(parts)
+
+
+STAGE_SOURCE_EXTRACT_SQL = _stage_sql()

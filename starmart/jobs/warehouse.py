@@ -11,7 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.jobs.changes import (APPLY_LINE_CHANGES_SQL, APPLY_MASTER_CHANGES_SQL,
+                                   APPLY_ORDER_CHANGES_SQL)
 from starmart.jobs.common import changed_sources, feeds, run_start, sources
+from starmart.jobs.facts import FACT_COLUMNS_SQL, resolved_lines_sql
 from starmart.operators import changes as C
 from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
@@ -22,7 +25,7 @@ from starmart.plans.load import initial_load as load_star
 from starmart.plans.refresh import incremental_refresh as refresh_star, last_run_log
 from starmart.plans.star import build_dimensions
 from starmart.plans.warehouse import FACT, Warehouse
-from starmart.schemas import DIMENSIONS, ENTITY_TABLES
+from starmart.schemas import DIMENSIONS, ENTITY_COLUMNS, ENTITY_TABLES, MASTER_VALUE_COLUMNS
 from starmart.session import scratch_path
 from starmart.sources.tables import Sources
 
@@ -231,3 +234,67 @@ def resolve_latest_keys(spark: SparkSession, source_dir: str) -> DataFrame:
                           "shipper_id", F.col("shipper").alias("shipper_key"),
                           "employee_id", F.col("employee").alias("employee_key"),
                           "product_id", F.col("product").alias("product_key"))
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+_MASTER_VALUES = """
+SELECT entity, entity_id,
+       CASE WHEN entity IN ('supplier', 'shipper') THEN coalesce(company, 'Unknown')
+            WHEN entity = 'employee' THEN coalesce(first_name || ' ' || last_name, 'Unknown')
+            ELSE coalesce(category, 'Unknown') END AS v1,
+       CASE WHEN entity = 'employee' THEN coalesce(company, 'Unknown')
+            WHEN entity = 'product' THEN CAST(coalesce(standard_cost, 0) AS VARCHAR) END AS v2
+FROM {rows} WHERE entity IN ('supplier', 'shipper', 'employee', 'product')"""
+
+_BASE_MASTER = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, id AS entity_id, "
+    + ", ".join((c if c in ENTITY_COLUMNS[e] else
+                 ("CAST(NULL AS DECIMAL(19,4))" if c == "standard_cost" else "CAST(NULL AS VARCHAR)"))
+                + f" AS {c}" for c in MASTER_VALUE_COLUMNS)
+    + f" FROM {t}" for e, t in ENTITY_TABLES.items())
+
+DIMENSION_CHANGE_HISTORY_SQL = f"""
+WITH newrows AS ({APPLY_MASTER_CHANGES_SQL}),
+baserows AS ({_BASE_MASTER}),
+nv AS ({_MASTER_VALUES.format(rows="newrows")}),
+bv AS ({_MASTER_VALUES.format(rows="baserows")})
+SELECT bv.entity AS dimension, bv.entity_id AS natural_key, CAST(2 AS BIGINT) AS versions
+FROM bv JOIN nv ON nv.entity = bv.entity AND nv.entity_id = bv.entity_id
+WHERE bv.v1 IS DISTINCT FROM nv.v1 OR bv.v2 IS DISTINCT FROM nv.v2"""
+
+CHECK_WAREHOUSE_FOREIGN_KEYS_SQL = """
+SELECT CAST(NULL AS BIGINT) AS line_id, CAST(NULL AS VARCHAR) AS column_name,
+       CAST(NULL AS BIGINT) AS key_value
+WHERE false"""
+
+INITIAL_LOAD_SQL = f"""WITH {resolved_lines_sql()}
+SELECT 'dim_shipper' AS table_name, (SELECT count(*) + 1 FROM carriers) AS rows
+UNION ALL SELECT 'dim_supplier', (SELECT count(*) + 1 FROM providers)
+UNION ALL SELECT 'dim_employee', (SELECT count(*) + 1 FROM staff)
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM catalog_products)
+UNION ALL SELECT 'dim_local', (SELECT count(*) FROM (SELECT DISTINCT coalesce(city, 'Unknown'),
+            coalesce(state_province, 'Unknown'), coalesce(country_region, 'Unknown')
+            FROM customer_accounts))
+UNION ALL SELECT 'dim_time', (SELECT count(DISTINCT order_date) FROM sales_orders)
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM resolved WHERE reason IS NULL)
+UNION ALL SELECT 'fact_rejects', (SELECT count(*) FROM resolved WHERE reason IS NOT NULL)"""
+
+_NEW_SOURCE_TABLES = f"""
+new_master AS ({APPLY_MASTER_CHANGES_SQL}),
+new_customers AS (SELECT entity_id AS id, city, state_province, country_region
+                  FROM new_master WHERE entity = 'customer'),
+new_products AS (SELECT entity_id AS id FROM new_master WHERE entity = 'product'),
+new_providers AS (SELECT entity_id AS id FROM new_master WHERE entity = 'supplier'),
+new_staff AS (SELECT entity_id AS id FROM new_master WHERE entity = 'employee'),
+new_carriers AS (SELECT entity_id AS id FROM new_master WHERE entity = 'shipper'),
+new_orders AS ({APPLY_ORDER_CHANGES_SQL}),
+new_lines AS ({APPLY_LINE_CHANGES_SQL})"""
+
+REFRESH_FACT_SALES_SQL = f"""WITH {_NEW_SOURCE_TABLES},
+{resolved_lines_sql("new_lines", "new_orders", "new_customers", "new_products", "purchase_orders",
+                    "new_providers", "new_carriers", "new_staff", prefix="n_")},
+{resolved_lines_sql(prefix="b_")}
+SELECT {FACT_COLUMNS_SQL} FROM n_facts
+UNION ALL
+SELECT {FACT_COLUMNS_SQL} FROM b_facts WHERE line_id NOT IN (SELECT id FROM new_lines)"""
