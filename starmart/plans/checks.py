@@ -49,7 +49,9 @@ def star_violations(dims: dict[str, DataFrame], fact: DataFrame) -> list[str]:
         for c in d.columns:
             if row[f"null_{c}"]:
                 problems.append(f"{table}.{c}: {row[f'null_{c}']} NULL values")
-    required = [c for c in fact.columns if c != "line_amount"]
+    # Measures copied from the source line may be NULL when the source gives
+    # NULL (a line change without quantity); every key and id is required.
+    required = [c for c in fact.columns if c not in ("line_amount", "quantity")]
     row = fact.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
     for c in required:
         if row[c]:
