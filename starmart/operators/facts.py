@@ -78,11 +78,15 @@ def resolved_lines(src: Sources) -> DataFrame:
     """Every distinct order line with everything the fact needs and its reject reason.
 
     Lines are shuffled once by order_id: the copy removal, the order-level
-    price total and the join to the order all run on that partitioning.  The
-    remaining lookups join reference tables; carriers and staff are of fixed
-    size and always broadcast, the others are broadcast by Spark when their
-    measured size allows and shuffled otherwise.  Keys that are often NULL
-    (the purchase order) are spread by line id instead of piling into one task.
+    price total and the join to the order all run on that partitioning.
+    Customer, carrier and staff checks are joined to the orders first, and the
+    supplier check to the purchase orders, so the lines themselves meet only
+    three lookups (order, product, purchase order).  Carriers and staff are of
+    fixed size and always broadcast; the other tables grow with the data and
+    are broadcast by Spark only when their measured size allows, else
+    shuffled (adaptive execution splits a hot product).  Keys that are often
+    NULL (the purchase order) are spread by line id instead of piling into
+    one task.
     """
     lines = distinct_lines(src.order_lines).select(
         F.col("id").alias("line_id"), "order_id", "product_id", "quantity", "unit_price",
@@ -90,31 +94,34 @@ def resolved_lines(src: Sources) -> DataFrame:
     per_order = Window.partitionBy("order_id")
     lines = lines.withColumn("total_price", F.sum("unit_price").over(per_order).cast(MONEY))
 
-    orders = src.sales_orders.select(
-        F.col("id").alias("order_id"), "customer_id", "employee_id", "shipper_id",
-        "order_date", "shipped_date", F.lit(True).alias("order_exists"))
+    # Order-level lookups are joined to the orders, not to the (larger) lines.
     customers = src.customer_accounts.select(
         F.col("id").alias("customer_id"), or_unknown("city").alias("city"),
         or_unknown("state_province").alias("state"),
         or_unknown("country_region").alias("country"), F.lit(True).alias("customer_exists"))
-    products = src.catalog_products.select(F.col("id").alias("product_id"),
-                                           F.lit(True).alias("product_exists"))
-    pos = src.purchase_orders.select(F.col("id").alias("purchase_order_id"),
-                                     F.col("supplier_id").alias("po_supplier_id"),
-                                     F.lit(True).alias("po_exists"))
-    providers = src.providers.select(F.col("id").alias("po_supplier_id"),
-                                     F.lit(True).alias("supplier_exists"))
     carriers = F.broadcast(src.carriers.select(F.col("id").alias("shipper_id"),
                                                F.lit(True).alias("shipper_exists")))
     staff = F.broadcast(src.staff.select(F.col("id").alias("employee_id"),
                                          F.lit(True).alias("employee_exists")))
+    orders = src.sales_orders.select(
+        F.col("id").alias("order_id"), "customer_id", "employee_id", "shipper_id",
+        "order_date", "shipped_date", F.lit(True).alias("order_exists"))
+    orders = left_join_nullable(orders, customers, "customer_id", "order_id")
+    orders = orders.join(carriers, "shipper_id", "left").join(staff, "employee_id", "left")
+
+    # Likewise the supplier check runs on purchase orders before they meet lines.
+    providers = src.providers.select(F.col("id").alias("po_supplier_id"),
+                                     F.lit(True).alias("supplier_exists"))
+    pos = src.purchase_orders.select(F.col("id").alias("purchase_order_id"),
+                                     F.col("supplier_id").alias("po_supplier_id"),
+                                     F.lit(True).alias("po_exists"))
+    pos = left_join_nullable(pos, providers, "po_supplier_id", "purchase_order_id")
+    products = src.catalog_products.select(F.col("id").alias("product_id"),
+                                           F.lit(True).alias("product_exists"))
 
     x = lines.join(orders, "order_id", "left")
-    x = left_join_nullable(x, customers, "customer_id", "line_id")
     x = left_join_nullable(x, products, "product_id", "line_id")
     x = left_join_nullable(x, pos, "purchase_order_id", "line_id")
-    x = left_join_nullable(x, providers, "po_supplier_id", "line_id")
-    x = x.join(carriers, "shipper_id", "left").join(staff, "employee_id", "left")
 
     po_set = F.col("purchase_order_id").isNotNull()
     reason = (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import SPECS
+from starmart.plans.parallel import run_all
 
 FACT_KEYS = {"order_date": "dim_time", "client_local": "dim_local", "supplier": "dim_supplier",
              "shipper": "dim_shipper", "employee": "dim_employee", "product": "dim_product"}
@@ -31,32 +32,45 @@ def fact_orphans(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def star_violations(dims: dict[str, DataFrame], fact: DataFrame) -> list[str]:
-    """Unique ids and natural keys per dimension, no NULLs, every fact key resolvable.
-
-    All counts run in one aggregation per table.
-    """
+def _dimension_problems(table: str, d: DataFrame) -> list[str]:
+    spec = SPECS[table]
+    row = d.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids"),
+                F.count_distinct(*spec.natural_key).alias("keys"),
+                *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in d.columns]).first()
     problems = []
-    for table, spec in SPECS.items():
-        d = dims[table]
-        row = d.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids"),
-                    F.count_distinct(*spec.natural_key).alias("keys"),
-                    *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in d.columns]).first()
-        if row["ids"] != row["n"]:
-            problems.append(f"{table}: duplicate id")
-        if not spec.versioned and row["keys"] != row["n"]:
-            problems.append(f"{table}: duplicate natural key")
-        for c in d.columns:
-            if row[f"null_{c}"]:
-                problems.append(f"{table}.{c}: {row[f'null_{c}']} NULL values")
+    if row["ids"] != row["n"]:
+        problems.append(f"{table}: duplicate id")
+    if not spec.versioned and row["keys"] != row["n"]:
+        problems.append(f"{table}: duplicate natural key")
+    for c in d.columns:
+        if row[f"null_{c}"]:
+            problems.append(f"{table}.{c}: {row[f'null_{c}']} NULL values")
+    return problems
+
+
+def _fact_problems(fact: DataFrame, dims: dict[str, DataFrame]) -> list[str]:
+    """NULL keys and keys without a dimension row, in one pass over the fact."""
     # Measures copied from the source line may be NULL when the source gives
     # NULL (a line change without quantity); every key and id is required.
     required = [c for c in fact.columns if c not in ("line_amount", "quantity")]
-    row = fact.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
-    for c in required:
-        if row[c]:
-            problems.append(f"fact_sales.{c}: {row[c]} NULL values")
-    orphan_count = fact_orphans(fact, dims).count()
-    if orphan_count:
-        problems.append(f"fact_sales: {orphan_count} keys without a dimension row")
+    x = fact
+    for col, table in FACT_KEYS.items():
+        ids = dims[table].select(F.col("id").alias(f"__{col}"), F.lit(True).alias(f"__has_{col}"))
+        x = x.join(ids, x[col] == ids[f"__{col}"], "left")
+    row = x.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required],
+                *[F.count_if(F.col(c).isNotNull() & F.col(f"__has_{c}").isNull()).alias(f"orphan_{c}")
+                  for c in FACT_KEYS]).first()
+    problems = [f"fact_sales.{c}: {row[c]} NULL values" for c in required if row[c]]
+    problems += [f"fact_sales.{c}: {row[f'orphan_{c}']} keys without a dimension row"
+                 for c in FACT_KEYS if row[f"orphan_{c}"]]
     return problems
+
+
+def star_violations(dims: dict[str, DataFrame], fact: DataFrame) -> list[str]:
+    """Unique ids and natural keys per dimension, no NULLs, every fact key resolvable.
+
+    One aggregation per table, run side by side.
+    """
+    tasks = {t: (lambda t=t: _dimension_problems(t, dims[t])) for t in SPECS}
+    tasks["fact_sales"] = lambda: _fact_problems(fact, dims)
+    return [p for problems in run_all(tasks).values() for p in problems]

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators import facts as FX
 from starmart.plans.checks import CheckFailed, star_violations
+from starmart.plans.parallel import run_all
 from starmart.plans.staging import Stage
-from starmart.plans.star import build_dimensions
+from starmart.plans.star import build_dimension
 from starmart.plans.warehouse import FACT, REJECTS, Warehouse
 from starmart.schemas import DIMENSIONS
 from starmart.sources.tables import Sources
@@ -28,24 +29,32 @@ class TargetNotEmpty(RuntimeError):
 
 def initial_load(wh: Warehouse, src: Sources, run_ts: dt.datetime,
                  replace: bool = False) -> DataFrame:
-    """Load the star; returns (table_name, rows) for every written table."""
-    wh.create_missing()
+    """Load the star; returns (table_name, rows) for every written table.
+
+    Every warehouse table is written by the load, so missing ones are created
+    by it; the emptiness test runs only on tables that already exist.
+    """
+    tables = DIMENSIONS + (FACT, REJECTS)
     if not replace:
-        full = [t for t in DIMENSIONS + (FACT, REJECTS) if not wh.is_empty(t)]
+        full = [t for t, empty in run_all({t: (lambda t=t: wh.is_empty(t)) for t in tables}).items()
+                if not empty]
         if full:
             raise TargetNotEmpty(f"warehouse tables already hold rows: {', '.join(full)}")
     with Stage(wh.spark, "load") as stage:
-        dims = {t: stage.put(t, df) for t, df in build_dimensions(src, run_ts).items()}
-        resolved = stage.put("resolved_lines", FX.resolved_lines(src))
+        tasks = {t: (lambda t=t: stage.put(t, build_dimension(t, src, run_ts)))
+                 for t in DIMENSIONS}
+        tasks["resolved_lines"] = lambda: stage.put("resolved_lines", FX.resolved_lines(src))
+        staged = run_all(tasks)
+        dims = {t: staged[t] for t in DIMENSIONS}
+        resolved = staged["resolved_lines"]
         fact = stage.put(FACT, FX.to_stored(FX.facts_of(resolved), dims, run_ts))
         rejects = stage.put(REJECTS, FX.rejects_of(resolved)
                             .withColumn("last_update", F.lit(run_ts).cast("timestamp")))
         problems = star_violations(dims, fact)
         if problems:
             raise CheckFailed(problems)
-        for t in DIMENSIONS:
-            wh.write(t, dims[t])
-        wh.write(FACT, fact)
-        wh.write(REJECTS, rejects)
-    counts = [(t, wh.count(t)) for t in DIMENSIONS + (FACT, REJECTS)]
-    return wh.spark.createDataFrame(counts, "table_name string, rows bigint")
+        run_all({t: (lambda t=t: wh.write(t, dims[t])) for t in DIMENSIONS})
+        run_all({FACT: lambda: wh.write(FACT, fact), REJECTS: lambda: wh.write(REJECTS, rejects)})
+        counts = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
+    return wh.spark.createDataFrame([(t, counts[t]) for t in tables],
+                                    "table_name string, rows bigint")

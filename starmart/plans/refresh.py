@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from starmart.operators import facts as FX
 from starmart.plans.checks import CheckFailed, star_violations
 from starmart.plans.staging import Stage
-from starmart.plans.star import refresh_dimensions, refresh_fact
+from starmart.plans.parallel import run_all
+from starmart.plans.star import refresh_dimension, refresh_fact
 from starmart.plans.warehouse import FACT, REJECTS, RUN_LOG, Warehouse
 from starmart.schemas import DIMENSIONS
 from starmart.sources.tables import Sources
@@ -36,27 +37,38 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
                         compare: str = "latest") -> DataFrame:
     """Refresh the star; returns (table_name, rows_before, rows_after)."""
     spark = wh.spark
-    before = {t: wh.count(t) for t in DIMENSIONS + (FACT,)}
+    tables = DIMENSIONS + (FACT,)
+    before = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
     with Stage(spark, "refresh") as stage:
         stored = {t: wh.read(t) for t in DIMENSIONS}
-        dims = {t: stage.put(t, df)
-                for t, df in refresh_dimensions(stored, new_src, run_ts, compare).items()}
-        resolved = stage.put("resolved_lines", FX.resolved_lines(new_src))
+        tasks = {t: (lambda t=t: stage.put(t, refresh_dimension(t, stored[t], new_src, run_ts,
+                                                                compare)))
+                 for t in DIMENSIONS}
+        tasks["resolved_lines"] = lambda: stage.put("resolved_lines",
+                                                    FX.resolved_lines(new_src))
+        staged = run_all(tasks)
+        dims = {t: staged[t] for t in DIMENSIONS}
+        resolved = staged["resolved_lines"]
         new_ids = new_src.order_lines.select("id").distinct()
         result = refresh_fact(wh.read(FACT), dims, resolved, new_ids, run_ts)
-        changed = stage.put("changed_lines", result.changed)
-        fact = stage.put(FACT, result.fact)
+        put = run_all({"changed": lambda: stage.put("changed_lines", result.changed),
+                       "fact": lambda: stage.put(FACT, result.fact),
+                       "rejects": lambda: stage.put(REJECTS, FX.rejects_of(resolved).withColumn(
+                           "last_update", F.lit(run_ts).cast("timestamp")))})
+        changed, fact = put["changed"], put["fact"]
         problems = star_violations(dims, fact)
         if problems:
             raise CheckFailed(problems)
 
-        log = []
-        for t in DIMENSIONS:
-            added = dims[t].join(stored[t].select("id"), "id", "left_anti")
+        def append_new(t: str) -> int:
+            added = stage.put(f"added_{t}", dims[t].join(stored[t].select("id"), "id", "left_anti"))
             n = added.count()
             if n:
                 wh.write(t, added, mode="append")
-            log.append((t, n, 0, 0))
+            return n
+
+        appended = run_all({t: (lambda t=t: append_new(t)) for t in DIMENSIONS})
+        log = [(t, appended[t], 0, 0) for t in DIMENSIONS]
 
         years = [r[0] for r in changed.select(F.explode(F.array("old_year", "new_year")).alias("y"))
                  .where(F.col("y").isNotNull()).distinct().collect()]
@@ -71,13 +83,12 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
                  .agg(F.count(F.lit(1)).alias("n")).collect()}
         log.append((FACT, kinds.get("appended", 0), kinds.get("updated", 0),
                     kinds.get("removed", 0)))
-        wh.write(REJECTS, stage.put(REJECTS, FX.rejects_of(resolved).withColumn(
-            "last_update", F.lit(run_ts).cast("timestamp"))))
+        wh.write(REJECTS, put["rejects"])
         spark.createDataFrame([(run_ts, *entry) for entry in log], LOG_SCHEMA) \
             .write.mode("append").parquet(wh.path(RUN_LOG))
 
-    after = {t: wh.count(t) for t in DIMENSIONS + (FACT,)}
-    return spark.createDataFrame([(t, before[t], after[t]) for t in DIMENSIONS + (FACT,)],
+    after = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
+    return spark.createDataFrame([(t, before[t], after[t]) for t in tables],
                                  "table_name string, rows_before bigint, rows_after bigint")
 
 

@@ -15,20 +15,32 @@ from pyspark.sql import functions as F
 from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
 from starmart.operators.rekey import rekey_all
+from starmart.plans.parallel import run_all
 from starmart.sources.tables import Sources
 
 
+def build_dimension(table: str, src: Sources, run_ts: dt.datetime) -> DataFrame:
+    """One dimension loaded from the sources, with ids and its unknown row."""
+    spec = D.SPECS[table]
+    return D.load_dimension(spec, D.members(spec, src), run_ts)
+
+
 def build_dimensions(src: Sources, run_ts: dt.datetime) -> dict[str, DataFrame]:
-    """The six dimensions loaded from the sources, with ids and unknown rows."""
-    return {table: D.load_dimension(spec, D.members(spec, src), run_ts)
-            for table, spec in D.SPECS.items()}
+    """The six dimensions loaded from the sources (built side by side)."""
+    return run_all({t: (lambda t=t: build_dimension(t, src, run_ts)) for t in D.SPECS})
+
+
+def refresh_dimension(table: str, stored: DataFrame, src: Sources, run_ts: dt.datetime,
+                      compare: str = "latest") -> DataFrame:
+    spec = D.SPECS[table]
+    return D.refresh_dimension(spec, stored, D.members(spec, src), run_ts, compare)
 
 
 def refresh_dimensions(stored: dict[str, DataFrame], src: Sources, run_ts: dt.datetime,
                        compare: str = "latest") -> dict[str, DataFrame]:
     """Every dimension after appending new members and versions from ``src``."""
-    return {table: D.refresh_dimension(spec, stored[table], D.members(spec, src), run_ts, compare)
-            for table, spec in D.SPECS.items()}
+    return run_all({t: (lambda t=t: refresh_dimension(t, stored[t], src, run_ts, compare))
+                    for t in D.SPECS})
 
 
 FACT_VALUE_COLUMNS = ["order_id", "total_price", "quantity", "line_amount", "preparation_time",

@@ -54,7 +54,7 @@ class Warehouse:
         return reader.parquet(self.path(table))
 
     def is_empty(self, table: str) -> bool:
-        return (not self.exists(table)) or self.read(table).limit(1).count() == 0
+        return (not self.exists(table)) or self.read(table).isEmpty()
 
     def write(self, table: str, df: DataFrame, mode: str = "overwrite") -> None:
         schema = WAREHOUSE_SCHEMAS.get(table)
