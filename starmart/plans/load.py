@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import facts as FX
 from starmart.plans.checks import CheckFailed, star_violations
-from starmart.plans.parallel import run_all
+from starmart.plans.parallel import run_all, step
 from starmart.plans.staging import Stage
 from starmart.plans.star import build_dimension
 from starmart.plans.warehouse import FACT, REJECTS, Warehouse
@@ -36,25 +36,35 @@ def initial_load(wh: Warehouse, src: Sources, run_ts: dt.datetime,
     """
     tables = DIMENSIONS + (FACT, REJECTS)
     if not replace:
-        full = [t for t, empty in run_all({t: (lambda t=t: wh.is_empty(t)) for t in tables}).items()
-                if not empty]
+        with step("load: target emptiness"):
+            empty = run_all({t: (lambda t=t: wh.is_empty(t)) for t in tables})
+        full = [t for t in tables if not empty[t]]
         if full:
             raise TargetNotEmpty(f"warehouse tables already hold rows: {', '.join(full)}")
     with Stage(wh.spark, "load") as stage:
         tasks = {t: (lambda t=t: stage.put(t, build_dimension(t, src, run_ts)))
                  for t in DIMENSIONS}
         tasks["resolved_lines"] = lambda: stage.put("resolved_lines", FX.resolved_lines(src))
-        staged = run_all(tasks)
+        with step("load: dimensions and resolved lines"):
+            staged = run_all(tasks)
         dims = {t: staged[t] for t in DIMENSIONS}
         resolved = staged["resolved_lines"]
-        fact = stage.put(FACT, FX.to_stored(FX.facts_of(resolved), dims, run_ts))
-        rejects = stage.put(REJECTS, FX.rejects_of(resolved)
-                            .withColumn("last_update", F.lit(run_ts).cast("timestamp")))
-        problems = star_violations(dims, fact)
+        with step("load: fact and rejects"):
+            put = run_all({
+                FACT: lambda: stage.put(FACT, FX.to_stored(FX.facts_of(resolved), dims, run_ts)),
+                REJECTS: lambda: stage.put(REJECTS, FX.rejects_of(resolved).withColumn(
+                    "last_update", F.lit(run_ts).cast("timestamp")))})
+        fact, rejects = put[FACT], put[REJECTS]
+        with step("load: checks"):
+            problems = star_violations(dims, fact)
         if problems:
             raise CheckFailed(problems)
-        run_all({t: (lambda t=t: wh.write(t, dims[t])) for t in DIMENSIONS})
-        run_all({FACT: lambda: wh.write(FACT, fact), REJECTS: lambda: wh.write(REJECTS, rejects)})
-        counts = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
+        with step("load: write dimensions"):
+            run_all({t: (lambda t=t: wh.write(t, dims[t])) for t in DIMENSIONS})
+        with step("load: write fact and rejects"):
+            run_all({FACT: lambda: wh.write(FACT, fact),
+                     REJECTS: lambda: wh.write(REJECTS, rejects)})
+        with step("load: count rows"):
+            counts = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
     return wh.spark.createDataFrame([(t, counts[t]) for t in tables],
                                     "table_name string, rows bigint")

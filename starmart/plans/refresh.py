@@ -2,12 +2,13 @@
 
 Steps, all computed and staged before anything is written:
 
-1. append new versions to the four tracked dimensions and new members to
+1. stage the changed source tables once (every later step reads them);
+2. append new versions to the four tracked dimensions and new members to
    location and time;
-2. re-key stored facts to the newest versions;
-3. rebuild the facts the new source yields, upsert them by line id, keep
+3. re-key stored facts to the newest versions;
+4. rebuild the facts the new source yields, upsert them by line id, keep
    lines that left the source, remove lines that became rejects;
-4. check keys, required columns and foreign keys.
+5. check keys, required columns and foreign keys.
 
 Then dimensions get their new rows appended, and only the fact partitions
 (order years) holding a changed row are rewritten.  A failed check changes
@@ -23,71 +24,110 @@ from pyspark.sql import functions as F
 
 from starmart.operators import facts as FX
 from starmart.plans.checks import CheckFailed, star_violations
+from starmart.plans.parallel import run_all, step
 from starmart.plans.staging import Stage
-from starmart.plans.parallel import run_all
-from starmart.plans.star import refresh_dimension, refresh_fact
+from starmart.plans.star import fact_changes, refresh_dimension, refresh_fact
 from starmart.plans.warehouse import FACT, REJECTS, RUN_LOG, Warehouse
-from starmart.schemas import DIMENSIONS
+from starmart.schemas import DIMENSIONS, SOURCE_TABLES
 from starmart.sources.tables import Sources
 
 LOG_SCHEMA = "run_at timestamp, table_name string, appended bigint, updated bigint, removed bigint"
 
+# Source columns the star reads, per table (the staged copy keeps only these).
+STAR_COLUMNS = {
+    "order_lines": ["id", "order_id", "product_id", "quantity", "unit_price", "discount",
+                    "purchase_order_id"],
+    "sales_orders": ["id", "customer_id", "employee_id", "shipper_id", "order_date",
+                     "shipped_date"],
+    "customer_accounts": ["id", "city", "state_province", "country_region"],
+    "staff": ["id", "first_name", "last_name", "company"],
+    "carriers": ["id", "company"],
+    "providers": ["id", "company"],
+    "catalog_products": ["id", "standard_cost", "category"],
+    "purchase_orders": ["id", "supplier_id"],
+}
+
+
+def _stage_sources(stage: Stage, src: Sources) -> Sources:
+    tables = run_all({t: (lambda t=t: stage.put(f"source_{t}", src.table(t).select(*STAR_COLUMNS[t])))
+                      for t in SOURCE_TABLES})
+    return Sources(**tables)
+
 
 def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
                         compare: str = "latest") -> DataFrame:
     """Refresh the star; returns (table_name, rows_before, rows_after)."""
     spark = wh.spark
     tables = DIMENSIONS + (FACT,)
-    before = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
+    stamp = F.lit(run_ts).cast("timestamp")
+    with step("refresh: count rows before"):
+        before = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
     with Stage(spark, "refresh") as stage:
+        with step("refresh: stage changed sources"):
+            src = _stage_sources(stage, new_src)
         stored = {t: wh.read(t) for t in DIMENSIONS}
-        tasks = {t: (lambda t=t: stage.put(t, refresh_dimension(t, stored[t], new_src, run_ts,
+        tasks = {t: (lambda t=t: stage.put(t, refresh_dimension(t, stored[t], src, run_ts,
                                                                 compare)))
                  for t in DIMENSIONS}
-        tasks["resolved_lines"] = lambda: stage.put("resolved_lines",
-                                                    FX.resolved_lines(new_src))
-        staged = run_all(tasks)
+        tasks["resolved_lines"] = lambda: stage.put("resolved_lines", FX.resolved_lines(src))
+        with step("refresh: dimensions and resolved lines"):
+            staged = run_all(tasks)
         dims = {t: staged[t] for t in DIMENSIONS}
         resolved = staged["resolved_lines"]
-        new_ids = new_src.order_lines.select("id").distinct()
-        result = refresh_fact(wh.read(FACT), dims, resolved, new_ids, run_ts)
-        put = run_all({"changed": lambda: stage.put("changed_lines", result.changed),
-                       "fact": lambda: stage.put(FACT, result.fact),
-                       "rejects": lambda: stage.put(REJECTS, FX.rejects_of(resolved).withColumn(
-                           "last_update", F.lit(run_ts).cast("timestamp")))})
-        changed, fact = put["changed"], put["fact"]
-        problems = star_violations(dims, fact)
+
+        stored_fact = wh.read(FACT)
+        new_ids = src.order_lines.select("id")
+        with step("refresh: fact and rejects"):
+            put = run_all({
+                "fact": lambda: stage.put(FACT, refresh_fact(stored_fact, dims, resolved,
+                                                             new_ids, run_ts)),
+                "rejects": lambda: stage.put(REJECTS, FX.rejects_of(resolved)
+                                             .withColumn("last_update", stamp))})
+        fact = put["fact"]
+        with step("refresh: changed lines"):
+            changed = stage.put("changed_lines", fact_changes(stored_fact, fact))
+            summary = changed.groupBy("kind", "old_year", "new_year") \
+                .agg(F.count(F.lit(1)).alias("n")).collect()
+        with step("refresh: checks"):
+            problems = star_violations(dims, fact)
         if problems:
             raise CheckFailed(problems)
 
         def append_new(t: str) -> int:
-            added = stage.put(f"added_{t}", dims[t].join(stored[t].select("id"), "id", "left_anti"))
+            added = stage.put(f"added_{t}", dims[t].join(stored[t].select("id"), "id",
+                                                         "left_anti"))
             n = added.count()
             if n:
                 wh.write(t, added, mode="append")
             return n
 
-        appended = run_all({t: (lambda t=t: append_new(t)) for t in DIMENSIONS})
+        with step("refresh: append dimension rows"):
+            appended = run_all({t: (lambda t=t: append_new(t)) for t in DIMENSIONS})
+
+        with step("refresh: rewrite changed fact years"):
+            years = sorted({y for r in summary for y in (r["old_year"], r["new_year"])
+                            if y is not None})
+            if years:
+                rows = fact.where(F.col("order_year").isin(years))
+                present = {r[0] for r in rows.select("order_year").distinct().collect()}
+                if set(years) - present:
+                    wh.write(FACT, fact)      # a year emptied out: rewrite the whole fact
+                else:
+                    wh.overwrite_partitions(FACT, rows)
+        kinds = {}
+        for r in summary:
+            kinds[r["kind"]] = kinds.get(r["kind"], 0) + r["n"]
         log = [(t, appended[t], 0, 0) for t in DIMENSIONS]
-
-        years = [r[0] for r in changed.select(F.explode(F.array("old_year", "new_year")).alias("y"))
-                 .where(F.col("y").isNotNull()).distinct().collect()]
-        if years:
-            rows = fact.where(F.col("order_year").isin(years))
-            present = {r[0] for r in rows.select("order_year").distinct().collect()}
-            if set(years) - present:
-                wh.write(FACT, fact)          # a year emptied out: rewrite the whole fact
-            else:
-                wh.overwrite_partitions(FACT, rows)
-        kinds = {r["kind"]: r["n"] for r in changed.groupBy("kind")
-                 .agg(F.count(F.lit(1)).alias("n")).collect()}
         log.append((FACT, kinds.get("appended", 0), kinds.get("updated", 0),
                     kinds.get("removed", 0)))
-        wh.write(REJECTS, put["rejects"])
-        spark.createDataFrame([(run_ts, *entry) for entry in log], LOG_SCHEMA) \
-            .write.mode("append").parquet(wh.path(RUN_LOG))
-
-    after = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
+        with step("refresh: rejects and run log"):
+            run_all({
+                "rejects": lambda: wh.write(REJECTS, put["rejects"]),
+                "log": lambda: spark.createDataFrame([(run_ts, *e) for e in log], LOG_SCHEMA)
+                .write.mode("append").parquet(wh.path(RUN_LOG))})
+
+    after = {t: before[t] + (appended[t] if t in appended else 0) for t in DIMENSIONS}
+    after[FACT] = before[FACT] + kinds.get("appended", 0) - kinds.get("removed", 0)
     return spark.createDataFrame([(t, before[t], after[t]) for t in tables],
                                  "table_name string, rows_before bigint, rows_after bigint")
 

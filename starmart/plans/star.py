@@ -7,8 +7,6 @@ These functions compute tables without writing them; ``load`` and
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,16 +46,8 @@ FACT_VALUE_COLUMNS = ["order_id", "total_price", "quantity", "line_amount", "pre
                       "order_year"]
 
 
-@dataclass
-class FactRefresh:
-    """The outcome of a fact refresh."""
-
-    fact: DataFrame        # the whole refreshed fact (stored form)
-    changed: DataFrame     # line_id, old_year, new_year, kind: appended/updated/removed
-
-
 def refresh_fact(stored_fact: DataFrame, dims: dict[str, DataFrame], resolved: DataFrame,
-                 new_line_ids: DataFrame, run_ts: dt.datetime) -> FactRefresh:
+                 new_line_ids: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Upsert facts by line id against the refreshed dimensions.
 
     * stored facts are re-keyed to the newest dimension versions;
@@ -79,11 +69,18 @@ def refresh_fact(stored_fact: DataFrame, dims: dict[str, DataFrame], resolved: D
                       .otherwise(F.col(c)).alias(c) for c in candidates.columns if c != "line_id"],
                     "line_id")
     gone = rekeyed.join(new_line_ids.select(F.col("id").alias("line_id")), "line_id", "left_anti")
-    fact = kept.select(*stored_fact.columns).unionByName(gone.select(*stored_fact.columns))
+    return kept.select(*stored_fact.columns).unionByName(gone.select(*stored_fact.columns))
 
-    before = stored_fact.select("line_id", *[F.col(c).alias(f"b_{c}") for c in FACT_VALUE_COLUMNS])
-    after = fact.select("line_id", *FACT_VALUE_COLUMNS)
-    cmp = before.join(after, "line_id", "full_outer")
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lines whose stored row differs between two versions of the fact.
+
+    (line_id, old_year, new_year, kind) with kind 'appended', 'updated' (new
+    values or keys) or 'removed'.
+    """
+    b = before.select("line_id", *[F.col(c).alias(f"b_{c}") for c in FACT_VALUE_COLUMNS])
+    a = after.select("line_id", *FACT_VALUE_COLUMNS)
+    cmp = b.join(a, "line_id", "full_outer")
     differs = None
     for c in FACT_VALUE_COLUMNS:
         ne = ~F.col(c).eqNullSafe(F.col(f"b_{c}"))
@@ -92,6 +89,5 @@ def refresh_fact(stored_fact: DataFrame, dims: dict[str, DataFrame], resolved: D
     kind = (F.when(F.col("b_order_id").isNull(), "appended")
             .when(F.col("order_id").isNull(), "removed")
             .otherwise("updated"))
-    changed = cmp.where(differs).select("line_id", F.col("b_order_year").alias("old_year"),
-                                        F.col("order_year").alias("new_year"), kind.alias("kind"))
-    return FactRefresh(fact, changed)
+    return cmp.where(differs).select("line_id", F.col("b_order_year").alias("old_year"),
+                                     F.col("order_year").alias("new_year"), kind.alias("kind"))
