@@ -97,3 +97,15 @@ def test_landing_keeps_each_change_once_across_restarts(spark, tmp_path):
     landed = landed_summary(spark, target).where("feed = 'line_changes'")
     assert landed.count() == 5
     assert sorted(r["change_seq"] for r in landed.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_stream_refresh_equals_batch_refresh(spark, small_dir):
+    from starmart.jobs import streams, warehouse
+    from tests.compare import duck
+    streamed = {r["line_id"]: tuple(r) for r in streams.stream_refresh(spark, small_dir).collect()}
+    batch = {r["line_id"]: tuple(r) for r in warehouse.refresh_fact_sales(spark, small_dir).collect()}
+    final_lines = {r[0] for r in duck(small_dir).sql(
+        "SELECT id FROM order_lines UNION SELECT id FROM line_changes").fetchall()}
+    present = {k for k in batch if k in final_lines}
+    assert present
+    assert {k: streamed.get(k) for k in present} == {k: batch[k] for k in present}
