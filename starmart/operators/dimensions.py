@@ -166,10 +166,14 @@ def refresh_dimension(spec: DimensionSpec, stored: DataFrame, rows: DataFrame,
 
 
 def newest_id_map(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """(id, newest_id): every stored id mapped to the newest id of its natural key."""
+    """(id, newest_id) for every superseded id: the newest id of its natural key.
+
+    Ids that are already the newest are left out, so the map only grows with
+    the number of versions ever replaced, not with the dimension.
+    """
     newest = dim.groupBy(*spec.natural_key).agg(F.max("id").alias("newest_id"))
-    return dim.select("id", *spec.natural_key).join(newest, list(spec.natural_key)) \
-        .select("id", "newest_id")
+    return (dim.select("id", *spec.natural_key).join(newest, list(spec.natural_key))
+            .where(F.col("id") != F.col("newest_id")).select("id", "newest_id"))
 
 
 def current_keys(dim: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -26,7 +26,7 @@ from starmart.operators import facts as FX
 from starmart.plans.checks import CheckFailed, star_violations
 from starmart.plans.parallel import run_all, step
 from starmart.plans.staging import Stage
-from starmart.plans.star import fact_changes, refresh_dimension, refresh_fact
+from starmart.plans.star import fact_changes, refresh_dimension, refresh_fact, refresh_rejects
 from starmart.plans.warehouse import FACT, REJECTS, RUN_LOG, Warehouse
 from starmart.schemas import DIMENSIONS, SOURCE_TABLES
 from starmart.sources.tables import Sources
@@ -56,10 +56,16 @@ def _stage_sources(stage: Stage, src: Sources) -> Sources:
 
 def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
                         compare: str = "latest") -> DataFrame:
-    """Refresh the star; returns (table_name, rows_before, rows_after)."""
+    """Refresh the star; returns (table_name, rows_before, rows_after).
+
+    ``new_src`` may hold the order lines and orders of only some orders (a
+    scope that covers every order a change can affect, as the streaming
+    refresh builds it): the facts and rejects of other orders stay as stored,
+    re-keyed to the newest dimension versions.  Reference tables (customers,
+    products, suppliers, carriers, staff, purchase orders) are always whole.
+    """
     spark = wh.spark
     tables = DIMENSIONS + (FACT,)
-    stamp = F.lit(run_ts).cast("timestamp")
     with step("refresh: count rows before"):
         before = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
     with Stage(spark, "refresh") as stage:
@@ -76,13 +82,13 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
         resolved = staged["resolved_lines"]
 
         stored_fact = wh.read(FACT)
-        new_ids = src.order_lines.select("id")
+        stored_rejects = wh.read(REJECTS)
         with step("refresh: fact and rejects"):
             put = run_all({
                 "fact": lambda: stage.put(FACT, refresh_fact(stored_fact, dims, resolved,
-                                                             new_ids, run_ts)),
-                "rejects": lambda: stage.put(REJECTS, FX.rejects_of(resolved)
-                                             .withColumn("last_update", stamp))})
+                                                             run_ts)),
+                "rejects": lambda: stage.put(REJECTS, refresh_rejects(stored_rejects, resolved,
+                                                                      run_ts))})
         fact = put["fact"]
         with step("refresh: changed lines"):
             changed = stage.put("changed_lines", fact_changes(stored_fact, fact))

@@ -47,14 +47,18 @@ FACT_VALUE_COLUMNS = ["order_id", "total_price", "quantity", "line_amount", "pre
 
 
 def refresh_fact(stored_fact: DataFrame, dims: dict[str, DataFrame], resolved: DataFrame,
-                 new_line_ids: DataFrame, run_ts: dt.datetime) -> DataFrame:
+                 run_ts: dt.datetime) -> DataFrame:
     """Upsert facts by line id against the refreshed dimensions.
 
+    ``resolved`` holds the lines to rebuild: every line of the new source, or
+    only the lines of the orders a change can affect.  Then:
+
     * stored facts are re-keyed to the newest dimension versions;
-    * every line the new source keeps gets the values the load would compute
-      now; an unchanged line keeps its stored row and stamp;
-    * a stored line whose line no longer exists stays as stored (re-keyed);
-    * a stored line the new source rejects is removed.
+    * every rebuilt line the load would keep gets the values it computes now;
+      an unchanged line keeps its stored row and stamp;
+    * a rebuilt line that is now rejected loses its stored fact;
+    * every other stored fact stays as stored (re-keyed): lines that left the
+      source, and lines outside the rebuilt orders.
     """
     rekeyed = rekey_all(stored_fact, dims, D.VERSIONED)
     candidates = FX.to_stored(FX.facts_of(resolved), dims, run_ts)
@@ -68,8 +72,16 @@ def refresh_fact(stored_fact: DataFrame, dims: dict[str, DataFrame], resolved: D
     kept = j.select(*[F.when(F.col("o_id").isNotNull() & same, F.col(f"o_{c}"))
                       .otherwise(F.col(c)).alias(c) for c in candidates.columns if c != "line_id"],
                     "line_id")
-    gone = rekeyed.join(new_line_ids.select(F.col("id").alias("line_id")), "line_id", "left_anti")
-    return kept.select(*stored_fact.columns).unionByName(gone.select(*stored_fact.columns))
+    untouched = rekeyed.join(resolved.select("line_id"), "line_id", "left_anti")
+    return kept.select(*stored_fact.columns).unionByName(untouched.select(*stored_fact.columns))
+
+
+def refresh_rejects(stored_rejects: DataFrame, resolved: DataFrame,
+                    run_ts: dt.datetime) -> DataFrame:
+    """Rejects of the rebuilt lines, plus stored rejects of lines not rebuilt."""
+    new = FX.rejects_of(resolved).withColumn("last_update", F.lit(run_ts).cast("timestamp"))
+    kept = stored_rejects.join(resolved.select("line_id"), "line_id", "left_anti")
+    return new.unionByName(kept.select(*new.columns))
 
 
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ class Warehouse:
         schema = WAREHOUSE_SCHEMAS.get(table)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        writer = df.write.mode(mode)
+        # A full write replaces every partition, including ones it leaves empty.
+        writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
         if table == FACT:
             writer = writer.partitionBy("order_year")
         writer.parquet(self.path(table))

@@ -8,15 +8,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: wall-clock timestamps in UTC, adaptive
+# Settings every job relies on: wall-clock timestamps in UTC and adaptive
 # execution (runtime broadcast conversion, partition coalescing and skew-join
-# splitting), and dynamic partition overwrite for fact partitions.
+# splitting).  Partition overwrite modes are set per write, never globally.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 

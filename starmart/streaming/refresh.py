@@ -6,9 +6,13 @@ Each micro-batch:
 1. sets malformed rows aside in a quarantine table;
 2. lands the other rows in one table per feed, skipping change_seq values
    already landed (so copies, replays and restarts add nothing);
-3. refreshes the warehouse from the base tables with every landed change
-   applied; the refresh is idempotent, so a replayed batch changes nothing.
+3. finds the orders the batch's changes can affect and refreshes the
+   warehouse for those orders only, from the base tables with every landed
+   change applied; dimensions are refreshed whole (they are reference data),
+   every stored fact is re-keyed to the newest versions.
 
+The refresh is idempotent, so a replayed batch changes nothing, and a
+batch's cost follows the orders it touches rather than the whole fact.
 Changes apply in change_seq order, never by event time.
 """
 
@@ -20,14 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.changes import apply_feeds
 from starmart.plans.refresh import incremental_refresh
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import FACT, REJECTS, Warehouse
 from starmart.schemas import FEED_SCHEMAS, FEEDS
 from starmart.session import path_exists
 from starmart.sources.streams import feed_stream
 from starmart.sources.tables import Feeds, Sources
 from starmart.streaming.quarantine import quarantine_reason
+from starmart.streaming.scope import affected_orders, scoped_sources
 
 
 class StreamRefresh:
@@ -60,18 +64,22 @@ class StreamRefresh:
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
+            valid = {}
             for feed in FEEDS:
                 cols = [F.col(f.name).cast(f.dataType) for f in FEED_SCHEMAS[feed].fields]
-                rows = batch.where(F.col("feed") == feed).select(*cols).dropDuplicates(["change_seq"])
-                reason = quarantine_reason(feed)
-                tagged = rows.withColumn("reason", reason)
+                rows = batch.where(F.col("feed") == feed).select(*cols) \
+                    .dropDuplicates(["change_seq"])
+                tagged = rows.withColumn("reason", quarantine_reason(feed))
                 self._land("quarantine", feed, tagged.where(F.col("reason").isNotNull()))
-                self._land("landed", feed, tagged.where(F.col("reason").isNull()).drop("reason"))
+                valid[feed] = tagged.where(F.col("reason").isNull()).drop("reason")
+                self._land("landed", feed, valid[feed])
+            landed = Feeds(**{feed: self._read("landed", feed) for feed in FEEDS})
+            scope = affected_orders(Feeds(**valid), self.base, landed,
+                                    self.wh.read(FACT), self.wh.read(REJECTS))
+            incremental_refresh(self.wh, scoped_sources(self.base, landed, scope),
+                                dt.datetime.now(dt.timezone.utc))
         finally:
             batch.unpersist()
-        landed = Feeds(**{feed: self._read("landed", feed) for feed in FEEDS})
-        incremental_refresh(self.wh, apply_feeds(self.base, landed),
-                            dt.datetime.now(dt.timezone.utc))
 
     def run(self, source_root: str, max_files_per_trigger: int | None = None) -> None:
         streams = [feed_stream(self.spark, source_root, feed, max_files_per_trigger)

@@ -154,3 +154,13 @@ def test_stored_keys_all_resolve(spark, tmp_path):
                                     "dim_employee", "dim_product")}
     assert fact_orphans(wh.read("fact_sales"), dims).count() == 0
     assert wh.read("fact_sales").where(F.col("supplier").isNull()).count() == 0
+
+
+def test_year_left_without_facts_is_emptied(spark, tmp_path):
+    wh = _loaded(spark, tmp_path)
+    # Line 4 is the only fact of 2006; moving it to a 2005 order empties 2006.
+    lines = fx.replace_row(fx.LINES, 4, order_id=11)
+    incremental_refresh(wh, fx.sources(spark, order_lines=lines), LATER)
+    fact = wh.read("fact_sales")
+    assert fact.where("line_id = 4").count() == 1
+    assert fact.where("order_year = 2006").count() == 0

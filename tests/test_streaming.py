@@ -109,3 +109,82 @@ def test_stream_refresh_equals_batch_refresh(spark, small_dir):
     present = {k for k in batch if k in final_lines}
     assert present
     assert {k: streamed.get(k) for k in present} == {k: batch[k] for k in present}
+
+
+ARROW_FEEDS = {
+    "master_changes": pa.schema([
+        ("change_seq", pa.int64()), ("changed_at", pa.timestamp("us")), ("op", pa.string()),
+        ("entity", pa.string()), ("entity_id", pa.int64()), ("company", pa.string()),
+        ("first_name", pa.string()), ("last_name", pa.string()), ("city", pa.string()),
+        ("state_province", pa.string()), ("country_region", pa.string()),
+        ("standard_cost", pa.decimal128(19, 4)), ("category", pa.string())]),
+    "order_changes": pa.schema([
+        ("change_seq", pa.int64()), ("changed_at", pa.timestamp("us")), ("op", pa.string()),
+        ("id", pa.int64()), ("customer_id", pa.int64()), ("employee_id", pa.int64()),
+        ("shipper_id", pa.int64()), ("order_date", pa.timestamp("us")),
+        ("shipped_date", pa.timestamp("us")), ("status_id", pa.int8())]),
+    "line_changes": ARROW_LINE_FEED,
+}
+
+# Made-up changes, one per file, so each arrives in its own micro-batch.
+MULTI = {
+    "master_changes": [
+        {"change_seq": 1, "changed_at": T0, "op": "upsert", "entity": "supplier", "entity_id": 1,
+         "company": "Acme Two"},
+        {"change_seq": 2, "changed_at": T0, "op": "delete", "entity": "product", "entity_id": 2},
+        {"change_seq": 3, "changed_at": T0, "op": "upsert", "entity": "customer", "entity_id": 2,
+         "city": "Porto", "state_province": "PO", "country_region": "PT"},
+    ],
+    "order_changes": [
+        {"change_seq": 1, "changed_at": T0, "op": "upsert", "id": 11, "customer_id": 2,
+         "employee_id": 1, "shipper_id": 1, "order_date": dt.datetime(2005, 1, 1),
+         "shipped_date": dt.datetime(2005, 1, 5)},
+    ],
+    "line_changes": [
+        {"change_seq": 1, "changed_at": T0, "op": "upsert", "id": 9, "order_id": 10,
+         "product_id": 1, "quantity": Decimal("1"), "unit_price": Decimal("2.00"), "discount": 0.0},
+        {"change_seq": 2, "changed_at": T0, "op": "upsert", "id": 4, "order_id": 11,
+         "product_id": 1, "quantity": Decimal("1"), "unit_price": Decimal("3.00"), "discount": 0.0,
+         "purchase_order_id": 50},
+    ],
+}
+
+
+def test_stream_refresh_in_many_batches_equals_batch_refresh(spark, tmp_path):
+    from starmart.jobs.common import changed_sources
+    from starmart.operators import facts as FX
+    from starmart.plans.load import initial_load
+    from starmart.plans.refresh import incremental_refresh
+    from starmart.plans.warehouse import Warehouse
+    from starmart.sources.tables import Feeds
+    from starmart.streaming.refresh import StreamRefresh
+    root = str(tmp_path / "src")
+    fx.write(spark, root, skip_feeds=tuple(MULTI))
+    for feed, rows in MULTI.items():
+        os.makedirs(f"{root}/{feed}.parquet")
+        for i, row in enumerate(rows):
+            full = {f.name: row.get(f.name) for f in ARROW_FEEDS[feed]}
+            pq.write_table(pa.Table.from_pylist([full], ARROW_FEEDS[feed]),
+                           f"{root}/{feed}.parquet/part-{i:03d}.parquet")
+    run = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    base = fx.sources(spark)
+
+    streamed = Warehouse(spark, str(tmp_path / "streamed"))
+    initial_load(streamed, base, run)
+    job = StreamRefresh(spark, streamed, base, str(tmp_path / "stream"))
+    job.run(root, max_files_per_trigger=1)
+    job.run(root, max_files_per_trigger=1)     # a restart finds nothing new
+
+    batch = Warehouse(spark, str(tmp_path / "batch"))
+    initial_load(batch, base, run)
+    incremental_refresh(batch, changed_sources(base, Feeds.read(spark, root)), run)
+
+    def natural(wh):
+        dims = {t: wh.read(t) for t in ("dim_time", "dim_local", "dim_supplier", "dim_shipper",
+                                        "dim_employee", "dim_product")}
+        return sorted(tuple(r) for r in FX.to_natural(wh.read("fact_sales"), dims).collect())
+
+    got, want = natural(streamed), natural(batch)
+    assert got == want
+    lines = {r[0]: r for r in got}
+    assert 2 not in lines and 9 in lines and lines[4][1] == 11
