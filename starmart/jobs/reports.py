@@ -120,7 +120,7 @@ def report_filter_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_distinct_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buying customers per country (HyperLogLog++, 2% standard error)."""
     src, facts = _facts(spark, source_dir)
-    x = R.with_customer(facts, src.sales_orders)
+    x = R.with_customer(facts.select("country", "order_id").distinct(), src.sales_orders)
     return x.groupBy("country").agg(
         F.approx_count_distinct("customer_id", 0.02).cast("double").alias("customers_estimate"))
 

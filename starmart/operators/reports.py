@@ -23,14 +23,31 @@ def measures() -> list[Column]:
             F.sum("line_amount").alias("revenue")]
 
 
+def pre_aggregate(facts: DataFrame, keys: list[str | Column]) -> DataFrame:
+    """The standard measures per ``keys``, before a join to a lookup.
+
+    Joining the fact to a lookup and then grouping moves every fact row;
+    grouping first (combined map-side) moves one row per key instead.
+    """
+    return facts.groupBy(*keys).agg(*measures())
+
+
+def roll_up(partial: DataFrame, keys: list[str]) -> DataFrame:
+    """Re-aggregate pre-aggregated measures; a sum stays NULL only if every part is."""
+    return partial.groupBy(*keys).agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("quantity").cast("decimal(28,4)").alias("quantity"),
+        F.sum("revenue").cast("decimal(29,4)").alias("revenue"))
+
+
 def _filtered(df: DataFrame, col: str, keep: list[str] | None) -> DataFrame:
     return df if keep is None else df.where(F.col(col).isin(list(keep)))
 
 
 def by_category(facts: DataFrame, products: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per product category of the dimension row the fact points at."""
-    x = facts.join(_categories(products), "product_id", "left")
-    return _filtered(x, "category_name", keep).groupBy("category_name").agg(*measures())
+    x = pre_aggregate(facts, ["product_id"]).join(_categories(products), "product_id", "left")
+    return roll_up(_filtered(x, "category_name", keep), ["category_name"])
 
 
 def _categories(products: DataFrame) -> DataFrame:
@@ -45,18 +62,18 @@ def by_country(facts: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def by_customer(facts: DataFrame, orders: DataFrame, customers: DataFrame,
                 keep: list[str] | None = None) -> DataFrame:
     """Per customer reached through the order; company NULL stays NULL."""
-    x = with_customer(facts, orders)
-    agg = x.groupBy("customer_id").agg(*measures())
+    per_order = pre_aggregate(facts, ["order_id"])
+    agg = roll_up(with_customer(per_order, orders), ["customer_id"])
     named = agg.join(customers.select(F.col("id").alias("customer_id"), "company"),
                      "customer_id", "left")
     return _filtered(named, "company", keep).select("customer_id", "company", "lines",
                                                     "quantity", "revenue")
 
 
-def with_customer(facts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Facts with their order's customer_id (the fact has no customer key)."""
-    return facts.join(orders.select(F.col("id").alias("order_id"), "customer_id"),
-                      "order_id", "left")
+def with_customer(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rows keyed by order_id with their order's customer_id (the fact has no customer key)."""
+    return rows.join(orders.select(F.col("id").alias("order_id"), "customer_id"),
+                     "order_id", "left")
 
 
 def by_employee(facts: DataFrame, employees: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -80,8 +97,10 @@ def with_calendar(facts: DataFrame) -> DataFrame:
 
 
 def by_category_quarter(facts: DataFrame, products: DataFrame) -> DataFrame:
-    x = with_calendar(facts.join(_categories(products), "product_id", "left"))
-    return x.groupBy("category_name", "year", "quarter").agg(*measures())
+    keys = ["product_id", F.year("order_date").alias("year"),
+            F.quarter("order_date").alias("quarter")]
+    x = pre_aggregate(facts, keys).join(_categories(products), "product_id", "left")
+    return roll_up(x, ["category_name", "year", "quarter"])
 
 
 def by_week(facts: DataFrame) -> DataFrame:
@@ -126,13 +145,15 @@ def top_products(facts: DataFrame, products: DataFrame, n: int = 10) -> DataFram
 def customer_ranking(facts: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers ranked by revenue within each country, with their share.
 
-    A customer whose facts carry several countries is ranked in each.  The
+    A customer whose facts carry several countries is ranked in each.  Facts
+    are summed per (country, order) before the join to the orders, and the
     rank comes from a distributed sort, not a per-country window, so a
     country holding most customers is still spread over many tasks.
     """
-    per = (with_customer(facts, orders).groupBy("country", "customer_id")
-           .agg(F.sum(F.coalesce(F.col("line_amount"), F.lit(0))).cast("decimal(29,4)")
-                .alias("revenue")))
+    per_order = facts.groupBy("country", "order_id").agg(
+        F.sum(F.coalesce(F.col("line_amount"), F.lit(0))).alias("revenue"))
+    per = (with_customer(per_order, orders).groupBy("country", "customer_id")
+           .agg(F.sum("revenue").cast("decimal(29,4)").alias("revenue")))
     ranked = rank_within(per, ["country"], [F.desc("revenue")], ["revenue"], ["customer_id"])
     totals = per.groupBy("country").agg(F.sum("revenue").alias("__total"))
     return ranked.join(totals, "country").select(
@@ -190,12 +211,18 @@ def preparation_by_shipper(facts: DataFrame, orders: DataFrame, shippers: DataFr
 
 
 def unshipped_backlog(facts: DataFrame, orders: DataFrame, employees: DataFrame) -> DataFrame:
-    """Per employee: unshipped orders with facts, their lines, revenue and oldest order."""
+    """Per employee: unshipped orders with facts, their lines, revenue and oldest order.
+
+    Facts are summed per order first; the per-order rows then meet the
+    unshipped orders and are grouped by employee.
+    """
+    per_order = facts.groupBy("order_id", "employee_id", "order_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("line_amount").alias("revenue"))
     unshipped = orders.where(F.col("shipped_date").isNull()).select(F.col("id").alias("order_id"))
-    f = facts.join(unshipped, "order_id", "left_semi")
-    agg = f.groupBy("employee_id").agg(
-        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
-        F.sum("line_amount").alias("revenue"), F.min("order_date").alias("oldest_order"))
+    agg = per_order.join(unshipped, "order_id", "left_semi").groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("revenue").cast("decimal(29,4)").alias("revenue"),
+        F.min("order_date").alias("oldest_order"))
     names = employees.select(F.col("id_e").alias("employee_id"), "name")
     return agg.join(names, "employee_id", "left").select(
         "employee_id", "name", "orders", "lines", "revenue", "oldest_order")
