@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.jobs.common import feeds, sources
 from starmart.operators import changes as C
-from starmart.plans.staging import Stage
 from starmart.schemas import ENTITY_TABLES, LINE_CHANGE_COLUMNS, ORDER_CHANGE_COLUMNS
 from starmart.session import scratch_path
 

@@ -9,11 +9,15 @@ from starmart.functions.expressions import full_name
 from starmart.jobs.common import run_start, sources
 from starmart.operators import dimensions as D
 from starmart.operators.keys import with_unknown_member
+from starmart.plans.load import load_dimension_table
+from starmart.plans.warehouse import Warehouse
+from starmart.session import scratch_path
 
 
 def _load(spec: D.DimensionSpec, spark: SparkSession, source_dir: str) -> DataFrame:
-    src = sources(spark, source_dir)
-    return D.load_dimension(spec, D.members(spec, src), run_start())
+    """Build the dimension, write it to a new warehouse folder and return the written table."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    return load_dimension_table(wh, spec.table, sources(spark, source_dir), run_start())
 
 
 def load_dim_shipper(spark: SparkSession, source_dir: str) -> DataFrame:

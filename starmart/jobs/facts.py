@@ -4,18 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs.common import sources
+from starmart.jobs.common import run_start, sources
 from starmart.operators import facts as FX
+from starmart.plans.load import initial_load
+from starmart.plans.warehouse import FACT, REJECTS, Warehouse
+from starmart.schemas import DIMENSIONS
+from starmart.session import scratch_path
+
+
+def _loaded(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A new warehouse folder holding the star loaded from the sources."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    initial_load(wh, sources(spark, source_dir), run_start())
+    return wh
 
 
 def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per valid order line with its measures and natural dimension keys."""
-    return FX.load_fact(sources(spark, source_dir))
+    """Load the star (dimensions first, then the fact by order year and its rejects).
+
+    Returns the written fact with its dimension keys shown by natural key.
+    """
+    wh = _loaded(spark, source_dir)
+    return FX.to_natural(wh.read(FACT), {t: wh.read(t) for t in DIMENSIONS})
 
 
 def fact_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order lines the fact leaves out, each with the first reason it fails."""
-    return FX.load_rejects(sources(spark, source_dir))
+    """Load the star and return the written rejects: lines left out, with the first reason."""
+    return _loaded(spark, source_dir).read(REJECTS).select("line_id", "order_id", "reason")
 
 
 def order_total_price(spark: SparkSession, source_dir: str) -> DataFrame:

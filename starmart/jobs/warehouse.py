@@ -19,10 +19,12 @@ from starmart.operators import changes as C
 from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
 from starmart.operators.keys import assign_ids, max_id
-from starmart.operators.rekey import FACT_KEY, rekey, rekey_all
+from starmart.operators.rekey import FACT_KEY, rekey_all
 from starmart.plans.checks import fact_orphans
 from starmart.plans.load import initial_load as load_star
-from starmart.plans.refresh import incremental_refresh as refresh_star, last_run_log
+from starmart.plans.load import load_dimension_table
+from starmart.plans.refresh import incremental_refresh as refresh_star
+from starmart.plans.refresh import last_run_log, refresh_dimension_table, rekey_fact_table
 from starmart.plans.star import build_dimensions
 from starmart.plans.warehouse import FACT, Warehouse
 from starmart.schemas import DIMENSIONS, ENTITY_COLUMNS, ENTITY_TABLES, MASTER_VALUE_COLUMNS
@@ -85,15 +87,17 @@ def check_warehouse_foreign_keys(spark: SparkSession, source_dir: str) -> DataFr
 
 def _refreshed_dimension(spec: D.DimensionSpec, spark: SparkSession, source_dir: str,
                          compare: str = "latest") -> DataFrame:
+    """Write the dimension loaded from the base tables, append what the changed source adds."""
     src, fd = sources(spark, source_dir), feeds(spark, source_dir)
-    if spec in (D.LOCAL,) or spec in D.VERSIONED:
-        new_src = _master_applied(src, fd.master_changes)
-    else:
+    if spec is D.TIME:
         new_src = src.with_tables(sales_orders=C.apply_order_changes(src.sales_orders,
                                                                      fd.order_changes))
-    ts = run_start()
-    stored = D.load_dimension(spec, D.members(spec, src), ts)
-    return D.refresh_dimension(spec, stored, D.members(spec, new_src), run_start(), compare)
+    else:
+        new_src = _master_applied(src, fd.master_changes)
+    wh = _new_warehouse(spark)
+    load_dimension_table(wh, spec.table, src, run_start())
+    refresh_dimension_table(wh, spec.table, new_src, run_start(), compare)
+    return wh.read(spec.table)
 
 
 def refresh_dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,18 +180,20 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 # Re-keying jobs (computed, not written) ----------------------------------------
 
 def _rekeyed(spec: D.DimensionSpec, spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star, append the dimension's new versions, re-key the stored fact.
+
+    Returns every fact's key after re-keying with the natural key it stands for.
+    """
     src, fd = sources(spark, source_dir), feeds(spark, source_dir)
-    ts = run_start()
-    dims = build_dimensions(src, ts)
-    stored = FX.to_stored(FX.load_fact(src), dims, ts)
-    new_src = _master_applied(src, fd.master_changes)
-    refreshed = D.refresh_dimension(spec, dims[spec.table], D.members(spec, new_src), run_start())
+    wh = _new_warehouse(spark)
+    load_star(wh, src, run_start())
+    refresh_dimension_table(wh, spec.table, _master_applied(src, fd.master_changes), run_start())
+    rekey_fact_table(wh, (spec.table,))
     col = FACT_KEY[spec.table]
-    natural = spec.natural_key[0]
-    out = rekey(stored, refreshed, spec)
-    names = refreshed.select(F.col("id").alias(col), F.col(natural).alias(f"{spec.entity}_id"))
-    return out.join(names, col, "left").select("line_id", f"{spec.entity}_id",
-                                               F.col(col).alias(f"{spec.entity}_key"))
+    names = wh.read(spec.table).select(F.col("id").alias(col),
+                                       F.col(spec.natural_key[0]).alias(f"{spec.entity}_id"))
+    return wh.read(FACT).join(names, col, "left").select(
+        "line_id", f"{spec.entity}_id", F.col(col).alias(f"{spec.entity}_key"))
 
 
 def rekey_supplier(spark: SparkSession, source_dir: str) -> DataFrame:

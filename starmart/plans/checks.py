@@ -32,7 +32,7 @@ def fact_orphans(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _dimension_problems(table: str, d: DataFrame) -> list[str]:
+def dimension_problems(table: str, d: DataFrame) -> list[str]:
     spec = SPECS[table]
     row = d.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids"),
                 F.count_distinct(*spec.natural_key).alias("keys"),
@@ -71,6 +71,6 @@ def star_violations(dims: dict[str, DataFrame], fact: DataFrame) -> list[str]:
 
     One aggregation per table, run side by side.
     """
-    tasks = {t: (lambda t=t: _dimension_problems(t, dims[t])) for t in SPECS}
+    tasks = {t: (lambda t=t: dimension_problems(t, dims[t])) for t in SPECS}
     tasks["fact_sales"] = lambda: _fact_problems(fact, dims)
     return [p for problems in run_all(tasks).values() for p in problems]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import facts as FX
-from starmart.plans.checks import CheckFailed, star_violations
+from starmart.plans.checks import CheckFailed, dimension_problems, star_violations
 from starmart.plans.parallel import run_all, step
 from starmart.plans.staging import Stage
 from starmart.plans.star import build_dimension
@@ -68,3 +68,17 @@ def initial_load(wh: Warehouse, src: Sources, run_ts: dt.datetime,
             counts = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
     return wh.spark.createDataFrame([(t, counts[t]) for t in tables],
                                     "table_name string, rows bigint")
+
+
+def load_dimension_table(wh: Warehouse, table: str, src: Sources, run_ts: dt.datetime,
+                         replace: bool = False) -> DataFrame:
+    """Build, check and write one dimension; refuses a non-empty target unless replacing."""
+    if not replace and not wh.is_empty(table):
+        raise TargetNotEmpty(f"{table} already holds rows")
+    with Stage(wh.spark, f"load-{table}") as stage:
+        dim = stage.put(table, build_dimension(table, src, run_ts))
+        problems = dimension_problems(table, dim)
+        if problems:
+            raise CheckFailed(problems)
+        wh.write(table, dim)
+    return wh.read(table)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import facts as FX
-from starmart.plans.checks import CheckFailed, star_violations
+from starmart.plans.checks import CheckFailed, dimension_problems, star_violations
 from starmart.plans.parallel import run_all, step
 from starmart.plans.staging import Stage
 from starmart.plans.star import fact_changes, refresh_dimension, refresh_fact, refresh_rejects
@@ -143,3 +143,38 @@ def last_run_log(wh: Warehouse) -> DataFrame:
     log = wh.spark.read.parquet(wh.path(RUN_LOG))
     latest = log.agg(F.max("run_at").alias("run_at"))
     return log.join(latest, "run_at").select("table_name", "appended", "updated", "removed")
+
+
+def refresh_dimension_table(wh: Warehouse, table: str, new_src: Sources, run_ts: dt.datetime,
+                            compare: str = "latest") -> int:
+    """Append new versions or members of one dimension; returns how many rows were appended."""
+    with Stage(wh.spark, f"refresh-{table}") as stage:
+        stored = wh.read(table)
+        refreshed = stage.put(table, refresh_dimension(table, stored, new_src, run_ts, compare))
+        problems = dimension_problems(table, refreshed)
+        if problems:
+            raise CheckFailed(problems)
+        added = stage.put("added", refreshed.join(stored.select("id"), "id", "left_anti"))
+        n = added.count()
+        if n:
+            wh.write(table, added, mode="append")
+    return n
+
+
+def rekey_fact_table(wh: Warehouse, tables: tuple[str, ...]) -> int:
+    """Point stored facts at the newest versions of the given dimensions.
+
+    Only the order-year partitions holding a re-keyed row are rewritten;
+    returns the number of re-keyed facts.
+    """
+    from starmart.operators.dimensions import SPECS
+    from starmart.operators.rekey import rekey_all
+    with Stage(wh.spark, "rekey") as stage:
+        stored = wh.read(FACT)
+        fact = stage.put(FACT, rekey_all(stored, {t: wh.read(t) for t in tables},
+                                         [SPECS[t] for t in tables]))
+        changed = stage.put("changed", fact_changes(stored, fact))
+        years = [r[0] for r in changed.select("new_year").distinct().collect()]
+        if years:
+            wh.overwrite_partitions(FACT, fact.where(F.col("order_year").isin(years)))
+        return changed.count()

@@ -2,14 +2,20 @@
 
 import pytest
 
-from starmart.jobs import facts, reports
+from starmart.jobs import reports
+from starmart.operators import facts as FX
+from starmart.sources.tables import Sources
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [facts.load_fact_sales, reports.sales_by_category,
+def fact_build(spark, source_dir):
+    return FX.load_fact(Sources.read(spark, source_dir))
+
+
+@pytest.mark.parametrize("job", [fact_build, reports.sales_by_category,
                                  reports.customer_sales_ranking, reports.top_products_by_revenue])
 def test_no_cartesian_product_or_python(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
@@ -19,7 +25,7 @@ def test_no_cartesian_product_or_python(spark, small_dir, job):
 
 
 def test_fact_scan_reads_only_needed_columns(spark, small_dir):
-    df = facts.load_fact_sales(spark, small_dir)
+    df = fact_build(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     # The line scan never reads status, allocation or inventory columns.
     assert "inventory_id" not in plan and "date_allocated" not in plan
@@ -31,7 +37,7 @@ def test_lines_are_shuffled_once_by_order(spark, small_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(facts.load_fact_sales(spark, small_dir))
+        plan = _plan(fact_build(spark, small_dir))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.changes import apply_line_changes
-from starmart.schemas import FEED_SCHEMAS
 from starmart.streaming.aggregates import ProductLineTotals
 from starmart.streaming.ingest import land_feeds, landed_summary
 from tests import fixture_data as fx
