@@ -6,12 +6,15 @@ Steps, all computed and staged before anything is written:
 2. append new versions to the four tracked dimensions and new members to
    location and time;
 3. re-key stored facts to the newest versions;
-4. rebuild the facts the new source yields, upsert them by line id, keep
-   lines that left the source, remove lines that became rejects;
+4. find the fact rows the refresh can change (rebuilt lines, and facts of
+   superseded versions) and their order years; rebuild only those years:
+   upsert facts by line id, keep lines that left the source, remove lines
+   that became rejects;
 5. check keys, required columns and foreign keys.
 
 Then dimensions get their new rows appended, and only the fact partitions
-(order years) holding a changed row are rewritten.  A failed check changes
+(order years) holding a changed row are rewritten.  Years no change can
+reach are neither read beyond the touched-row search nor staged.  A failed check changes
 no table.  Running it again with an unchanged source changes nothing.
 """
 
@@ -26,7 +29,8 @@ from starmart.operators import facts as FX
 from starmart.plans.checks import CheckFailed, dimension_problems, star_violations
 from starmart.plans.parallel import run_all, step
 from starmart.plans.staging import Stage
-from starmart.plans.star import fact_changes, refresh_dimension, refresh_fact, refresh_rejects
+from starmart.plans.star import (fact_changes, refresh_dimension, refresh_fact, refresh_rejects,
+                                 touched_lines)
 from starmart.plans.warehouse import FACT, REJECTS, RUN_LOG, Warehouse
 from starmart.schemas import DIMENSIONS, SOURCE_TABLES
 from starmart.sources.tables import Sources
@@ -83,15 +87,21 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
 
         stored_fact = wh.read(FACT)
         stored_rejects = wh.read(REJECTS)
+        with step("refresh: touched fact years"):
+            touched = stage.put("touched_lines", touched_lines(stored_fact, dims, resolved))
+            years = sorted(r[0] for r in touched.select("order_year").distinct().collect()
+                           if r[0] is not None)
+        # Only the order years holding a touched row are rebuilt, diffed and rewritten.
+        stored_years = stored_fact.where(F.col("order_year").isin(years))
         with step("refresh: fact and rejects"):
             put = run_all({
-                "fact": lambda: stage.put(FACT, refresh_fact(stored_fact, dims, resolved,
+                "fact": lambda: stage.put(FACT, refresh_fact(stored_years, dims, resolved,
                                                              run_ts)),
                 "rejects": lambda: stage.put(REJECTS, refresh_rejects(stored_rejects, resolved,
                                                                       run_ts))})
         fact = put["fact"]
         with step("refresh: changed lines"):
-            changed = stage.put("changed_lines", fact_changes(stored_fact, fact))
+            changed = stage.put("changed_lines", fact_changes(stored_years, fact))
             summary = changed.groupBy("kind", "old_year", "new_year") \
                 .agg(F.count(F.lit(1)).alias("n")).collect()
         with step("refresh: checks"):
@@ -111,13 +121,16 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
             appended = run_all({t: (lambda t=t: append_new(t)) for t in DIMENSIONS})
 
         with step("refresh: rewrite changed fact years"):
-            years = sorted({y for r in summary for y in (r["old_year"], r["new_year"])
-                            if y is not None})
-            if years:
-                rows = fact.where(F.col("order_year").isin(years))
+            changed_years = sorted({y for r in summary for y in (r["old_year"], r["new_year"])
+                                    if y is not None})
+            if changed_years:
+                rows = fact.where(F.col("order_year").isin(changed_years))
                 present = {r[0] for r in rows.select("order_year").distinct().collect()}
-                if set(years) - present:
-                    wh.write(FACT, fact)      # a year emptied out: rewrite the whole fact
+                if set(changed_years) - present:
+                    # A year emptied out: rewrite the whole fact so its partition goes.
+                    whole = stage.put("whole_fact", fact.unionByName(
+                        stored_fact.where(~F.col("order_year").isin(years))))
+                    wh.write(FACT, whole)
                 else:
                     wh.overwrite_partitions(FACT, rows)
         kinds = {}

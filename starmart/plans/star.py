@@ -62,8 +62,9 @@ def refresh_fact(stored_fact: DataFrame, dims: dict[str, DataFrame], resolved: D
     """
     rekeyed = rekey_all(stored_fact, dims, D.VERSIONED)
     candidates = FX.to_stored(FX.facts_of(resolved), dims, run_ts)
-    old = rekeyed.select("line_id", *[F.col(c).alias(f"o_{c}") for c in rekeyed.columns
-                                      if c != "line_id"])
+    rebuilt = resolved.select("line_id")
+    old = rekeyed.join(rebuilt, "line_id", "left_semi").select(
+        "line_id", *[F.col(c).alias(f"o_{c}") for c in rekeyed.columns if c != "line_id"])
     j = candidates.join(old, "line_id", "left")
     same = None
     for c in FACT_VALUE_COLUMNS:
@@ -72,10 +73,38 @@ def refresh_fact(stored_fact: DataFrame, dims: dict[str, DataFrame], resolved: D
     kept = j.select(*[F.when(F.col("o_id").isNotNull() & same, F.col(f"o_{c}"))
                       .otherwise(F.col(c)).alias(c) for c in candidates.columns if c != "line_id"],
                     "line_id")
-    untouched = rekeyed.join(resolved.select("line_id"), "line_id", "left_anti")
+    untouched = rekeyed.join(rebuilt, "line_id", "left_anti")
     return kept.select(*stored_fact.columns).unionByName(untouched.select(*stored_fact.columns))
 
 
+def touched_lines(stored_fact: DataFrame, dims: dict[str, DataFrame],
+                  resolved: DataFrame) -> DataFrame:
+    """(line_id, order_year) of every fact row a refresh can change.
+
+    That is a stored fact pointing at a superseded dimension version (it will
+    be re-keyed), the stored row of a rebuilt line (its old year), and the
+    new fact of a rebuilt line (its new year).  The superseded-id maps and
+    the rebuilt lines are usually small, so Spark can broadcast them and find
+    these rows without shuffling the stored fact.
+    """
+    from starmart.operators.rekey import FACT_KEY
+    keys = stored_fact.select("line_id", "order_year", *FACT_KEY.values())
+    superseded = None
+    for spec in D.VERSIONED:
+        col = FACT_KEY[spec.table]
+        old_ids = D.newest_id_map(dims[spec.table], spec).select(
+            F.col("id").alias(f"__old_{col}"))
+        keys = keys.join(old_ids.withColumn(f"__hit_{col}", F.lit(True)),
+                         keys[col] == old_ids[f"__old_{col}"], "left")
+        hit = F.col(f"__hit_{col}").isNotNull()
+        superseded = hit if superseded is None else superseded | hit
+    rebuilt = resolved.select("line_id")
+    return (keys.where(superseded).select("line_id", "order_year")
+            .unionByName(stored_fact.join(rebuilt, "line_id", "left_semi")
+                         .select("line_id", "order_year"))
+            .unionByName(FX.facts_of(resolved).select("line_id", "order_year")))
+
+
 def refresh_rejects(stored_rejects: DataFrame, resolved: DataFrame,
                     run_ts: dt.datetime) -> DataFrame:
     """Rejects of the rebuilt lines, plus stored rejects of lines not rebuilt."""
