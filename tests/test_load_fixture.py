@@ -82,3 +82,26 @@ def test_replace_gives_same_rows(spark, tmp_path):
     initial_load(wh, fx.sources(spark), RUN, replace=True)
     again = sorted(tuple(r) for r in wh.read("fact_sales").drop("last_update").collect())
     assert len(first) == 4 and [r[1:] for r in first] == [r[1:] for r in again]
+
+
+def test_deleted_dimension_row_shows_orphans(loaded):
+    from starmart.plans.checks import fact_orphans
+    wh, _ = loaded
+    tables = ("dim_time", "dim_local", "dim_supplier", "dim_shipper", "dim_employee",
+              "dim_product")
+    dims = {t: wh.read(t) for t in tables}
+    assert fact_orphans(wh.read("fact_sales"), dims).count() == 0
+    dims["dim_product"] = dims["dim_product"].where("id_p <> 1")
+    orphans = fact_orphans(wh.read("fact_sales"), dims).collect()
+    assert sorted(r["line_id"] for r in orphans) == [1, 3, 4]
+    assert {r["column_name"] for r in orphans} == {"product"}
+
+
+def test_report_filters_keep_listed_groups(spark):
+    from starmart.operators import reports as R
+    src = fx.sources(spark)
+    facts = FX.load_fact(src)
+    everything = {r["category_name"]: r for r in R.by_category(facts, src.catalog_products).collect()}
+    only_tea = R.by_category(facts, src.catalog_products, ["Tea"]).collect()
+    assert [tuple(r) for r in only_tea] == [tuple(everything["Tea"])]
+    assert everything["Tea"]["lines"] == 3 and everything["Jam"]["lines"] == 1
