@@ -67,9 +67,12 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
     refresh builds it): the facts and rejects of other orders stay as stored,
     re-keyed to the newest dimension versions.  Reference tables (customers,
     products, suppliers, carriers, staff, purchase orders) are always whole.
+    Missing warehouse tables are created empty first, so refreshing an empty
+    warehouse loads it.
     """
     spark = wh.spark
     tables = DIMENSIONS + (FACT,)
+    wh.create_missing()
     with step("refresh: count rows before"):
         before = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
     with Stage(spark, "refresh") as stage:

@@ -38,10 +38,20 @@ class Warehouse:
         return bool(fs.exists(p))
 
     def create_missing(self) -> None:
-        """Create every warehouse table that does not exist yet, empty and typed."""
+        """Create every warehouse table that does not exist yet, typed.
+
+        A new dimension that carries an unknown member starts with that row,
+        so facts without a shipper, supplier or employee always have a key.
+        """
+        from starmart.operators.dimensions import SPECS
+        from starmart.operators.keys import with_unknown_member
         for table, schema in WAREHOUSE_SCHEMAS.items():
             if not self.exists(table):
-                writer = self.spark.createDataFrame([], schema).write.mode("overwrite")
+                rows = self.spark.createDataFrame([], schema)
+                spec = SPECS.get(table)
+                if spec is not None and spec.unknown_member:
+                    rows = with_unknown_member(rows, spec.natural_key[0], spec.text_attributes)
+                writer = rows.write.mode("overwrite")
                 if table == FACT:
                     writer = writer.partitionBy("order_year")
                 writer.parquet(self.path(table))

@@ -164,3 +164,18 @@ def test_year_left_without_facts_is_emptied(spark, tmp_path):
     fact = wh.read("fact_sales")
     assert fact.where("line_id = 4").count() == 1
     assert fact.where("order_year = 2006").count() == 0
+
+
+def test_refresh_of_an_empty_warehouse_loads_it(spark, tmp_path):
+    loaded = _loaded(spark, tmp_path / "loaded")
+    empty = Warehouse(spark, str(tmp_path / "empty"))
+    incremental_refresh(empty, fx.sources(spark), RUN)
+
+    def rows(wh, table, drop=("id", "last_update")):
+        return sorted(tuple(r) for r in wh.read(table).drop(*drop).collect())
+    for table in ("dim_shipper", "dim_supplier", "dim_employee", "dim_product", "dim_local",
+                  "dim_time"):
+        assert rows(empty, table) == rows(loaded, table)
+    fact_cols = ("id", "last_update", "order_date", "client_local", "supplier", "shipper",
+                 "employee", "product")
+    assert rows(empty, "fact_sales", fact_cols) == rows(loaded, "fact_sales", fact_cols)
