@@ -74,7 +74,12 @@ def _exists(flag: str):
     return F.coalesce(F.col(flag), F.lit(False))
 
 
-def resolved_lines(src: Sources) -> DataFrame:
+def _current(dims: dict[str, DataFrame], spec: D.DimensionSpec, key: str, out: str) -> DataFrame:
+    return D.current_keys(dims[spec.table], spec).select(
+        F.col(spec.natural_key[0]).alias(key), F.col("key").alias(out))
+
+
+def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None) -> DataFrame:
     """Every distinct order line with everything the fact needs and its reject reason.
 
     Lines are shuffled once by order_id: the copy removal, the order-level
@@ -87,6 +92,12 @@ def resolved_lines(src: Sources) -> DataFrame:
     shuffled (adaptive execution splits a hot product).  Keys that are often
     NULL (the purchase order) are spread by line id instead of piling into
     one task.
+
+    With ``dims``, each line also carries the surrogate keys of the newest
+    dimension rows (``KEY_COLUMNS``).  They are resolved where the rows are
+    few: time, location, employee and shipper keys on the orders, the
+    supplier key on the purchase orders, the product key on the products, so
+    the lines pick them up through joins they make anyway.
     """
     lines = distinct_lines(src.order_lines).select(
         F.col("id").alias("line_id"), "order_id", "product_id", "quantity", "unit_price",
@@ -108,6 +119,18 @@ def resolved_lines(src: Sources) -> DataFrame:
         "order_date", "shipped_date", F.lit(True).alias("order_exists"))
     orders = left_join_nullable(orders, customers, "customer_id", "order_id")
     orders = orders.join(carriers, "shipper_id", "left").join(staff, "employee_id", "left")
+    if dims is not None:
+        time_keys = dims["dim_time"].select(F.col("date").alias("order_date"),
+                                            F.col("id").alias("t_key"))
+        local_keys = dims["dim_local"].select("city", "state", "country",
+                                              F.col("id").alias("l_key"))
+        orders = (orders.join(time_keys, "order_date", "left")
+                  .join(local_keys, ["city", "state", "country"], "left")
+                  .withColumn("__emp", or_none_key("employee_id"))
+                  .withColumn("__ship", or_none_key("shipper_id"))
+                  .join(_current(dims, D.EMPLOYEE, "__emp", "e_key"), "__emp", "left")
+                  .join(_current(dims, D.SHIPPER, "__ship", "sh_key"), "__ship", "left")
+                  .drop("__emp", "__ship"))
 
     # Likewise the supplier check runs on purchase orders before they meet lines.
     providers = src.providers.select(F.col("id").alias("po_supplier_id"),
@@ -118,6 +141,11 @@ def resolved_lines(src: Sources) -> DataFrame:
     pos = left_join_nullable(pos, providers, "po_supplier_id", "purchase_order_id")
     products = src.catalog_products.select(F.col("id").alias("product_id"),
                                            F.lit(True).alias("product_exists"))
+    if dims is not None:
+        pos = left_join_nullable(pos, _current(dims, D.SUPPLIER, "po_supplier_id", "s_key"),
+                                 "po_supplier_id", "purchase_order_id")
+        products = products.join(_current(dims, D.PRODUCT, "product_id", "p_key"),
+                                 "product_id", "left")
 
     x = lines.join(orders, "order_id", "left")
     x = left_join_nullable(x, products, "product_id", "line_id")
@@ -137,7 +165,14 @@ def resolved_lines(src: Sources) -> DataFrame:
               "employee_missing")
         .when(F.col("total_price").isNull(), "price_missing"))
 
+    keys = []
+    if dims is not None:
+        # Lines without a purchase order point at the unknown supplier (id -1).
+        keys = [F.col("t_key"), F.col("l_key"),
+                F.when(po_set, F.col("s_key")).otherwise(F.lit(-1).cast("bigint")).alias("s_key"),
+                F.col("sh_key"), F.col("e_key"), F.col("p_key")]
     return x.select(
+        *keys,
         "line_id", "order_id", "order_date",
         F.year("order_date").alias("order_year"),
         "total_price", "quantity",
@@ -152,9 +187,16 @@ def resolved_lines(src: Sources) -> DataFrame:
         reason.alias("reason"))
 
 
+KEY_COLUMNS = ["t_key", "l_key", "s_key", "sh_key", "e_key", "p_key"]
+
+
 def facts_of(resolved: DataFrame) -> DataFrame:
-    """Facts in natural form: dimension keys shown by natural key."""
-    return resolved.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
+    """Facts in natural form (dimension keys shown by natural key).
+
+    Surrogate keys resolved alongside (``KEY_COLUMNS``) are kept when present.
+    """
+    keys = [c for c in KEY_COLUMNS if c in resolved.columns]
+    return resolved.where(F.col("reason").isNull()).select(*FACT_COLUMNS, *keys)
 
 
 def rejects_of(resolved: DataFrame) -> DataFrame:
@@ -177,8 +219,17 @@ def to_stored(facts: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime)
     """Swap natural keys for the surrogate ids of the newest dimension versions.
 
     The fact's own id is its line id: unique, stable across refreshes, and
-    needing no global numbering pass over the largest table.
+    needing no global numbering pass over the largest table.  Facts that
+    already carry their surrogate keys (``KEY_COLUMNS``) need no join at all.
     """
+    if all(c in facts.columns for c in KEY_COLUMNS):
+        return facts.select(
+            F.col("line_id").alias("id"), "line_id", "order_id", "total_price", "quantity",
+            "line_amount", "preparation_time",
+            F.col("t_key").alias("order_date"), F.col("l_key").alias("client_local"),
+            F.col("s_key").alias("supplier"), F.col("sh_key").alias("shipper"),
+            F.col("e_key").alias("employee"), F.col("p_key").alias("product"),
+            F.lit(run_ts).cast("timestamp").alias("last_update"), "order_year")
     t = dims["dim_time"].select(F.col("date").alias("order_date"), F.col("id").alias("t_key"))
     loc = dims["dim_local"].select("city", "state", "country", F.col("id").alias("l_key"))
     x = facts.join(t, "order_date", "left").join(loc, ["city", "state", "country"], "left")

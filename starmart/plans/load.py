@@ -42,13 +42,11 @@ def initial_load(wh: Warehouse, src: Sources, run_ts: dt.datetime,
         if full:
             raise TargetNotEmpty(f"warehouse tables already hold rows: {', '.join(full)}")
     with Stage(wh.spark, "load") as stage:
-        tasks = {t: (lambda t=t: stage.put(t, build_dimension(t, src, run_ts)))
-                 for t in DIMENSIONS}
-        tasks["resolved_lines"] = lambda: stage.put("resolved_lines", FX.resolved_lines(src))
-        with step("load: dimensions and resolved lines"):
-            staged = run_all(tasks)
-        dims = {t: staged[t] for t in DIMENSIONS}
-        resolved = staged["resolved_lines"]
+        with step("load: dimensions"):
+            dims = run_all({t: (lambda t=t: stage.put(t, build_dimension(t, src, run_ts)))
+                            for t in DIMENSIONS})
+        with step("load: resolved lines with their keys"):
+            resolved = stage.put("resolved_lines", FX.resolved_lines(src, dims))
         with step("load: fact and rejects"):
             put = run_all({
                 FACT: lambda: stage.put(FACT, FX.to_stored(FX.facts_of(resolved), dims, run_ts)),

@@ -79,14 +79,11 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
         with step("refresh: stage changed sources"):
             src = _stage_sources(stage, new_src)
         stored = {t: wh.read(t) for t in DIMENSIONS}
-        tasks = {t: (lambda t=t: stage.put(t, refresh_dimension(t, stored[t], src, run_ts,
-                                                                compare)))
-                 for t in DIMENSIONS}
-        tasks["resolved_lines"] = lambda: stage.put("resolved_lines", FX.resolved_lines(src))
-        with step("refresh: dimensions and resolved lines"):
-            staged = run_all(tasks)
-        dims = {t: staged[t] for t in DIMENSIONS}
-        resolved = staged["resolved_lines"]
+        with step("refresh: dimensions"):
+            dims = run_all({t: (lambda t=t: stage.put(t, refresh_dimension(
+                t, stored[t], src, run_ts, compare))) for t in DIMENSIONS})
+        with step("refresh: resolved lines with their keys"):
+            resolved = stage.put("resolved_lines", FX.resolved_lines(src, dims))
 
         stored_fact = wh.read(FACT)
         stored_rejects = wh.read(REJECTS)
