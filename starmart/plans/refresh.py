@@ -59,13 +59,15 @@ def _stage_sources(stage: Stage, src: Sources) -> Sources:
 
 
 def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
-                        compare: str = "latest") -> DataFrame:
+                        compare: str = "latest", scoped: bool = False) -> DataFrame:
     """Refresh the star; returns (table_name, rows_before, rows_after).
 
-    ``new_src`` may hold the order lines and orders of only some orders (a
-    scope that covers every order a change can affect, as the streaming
-    refresh builds it): the facts and rejects of other orders stay as stored,
-    re-keyed to the newest dimension versions.  Reference tables (customers,
+    With ``scoped=True``, ``new_src`` may hold the order lines and orders of
+    only some orders (a scope that covers every order a change can affect, as
+    the streaming refresh builds it): the facts and rejects of other orders
+    stay as stored, re-keyed to the newest dimension versions, and only the
+    order years holding a touched row are rebuilt.  A whole new source
+    rebuilds every line, so every year is touched and no search is made.  Reference tables (customers,
     products, suppliers, carriers, staff, purchase orders) are always whole.
     Missing warehouse tables are created empty first, so refreshing an empty
     warehouse loads it.
@@ -87,12 +89,15 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
 
         stored_fact = wh.read(FACT)
         stored_rejects = wh.read(REJECTS)
-        with step("refresh: touched fact years"):
-            touched = stage.put("touched_lines", touched_lines(stored_fact, dims, resolved))
-            years = sorted(r[0] for r in touched.select("order_year").distinct().collect()
-                           if r[0] is not None)
-        # Only the order years holding a touched row are rebuilt, diffed and rewritten.
-        stored_years = stored_fact.where(F.col("order_year").isin(years))
+        if scoped:
+            with step("refresh: touched fact years"):
+                touched = stage.put("touched_lines", touched_lines(stored_fact, dims, resolved))
+                years = sorted(r[0] for r in touched.select("order_year").distinct().collect()
+                               if r[0] is not None)
+            # Only the order years holding a touched row are rebuilt, diffed and rewritten.
+            stored_years = stored_fact.where(F.col("order_year").isin(years))
+        else:
+            years, stored_years = None, stored_fact
         with step("refresh: fact and rejects"):
             put = run_all({
                 "fact": lambda: stage.put(FACT, refresh_fact(stored_years, dims, resolved,
@@ -128,8 +133,9 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
                 present = {r[0] for r in rows.select("order_year").distinct().collect()}
                 if set(changed_years) - present:
                     # A year emptied out: rewrite the whole fact so its partition goes.
-                    whole = stage.put("whole_fact", fact.unionByName(
-                        stored_fact.where(~F.col("order_year").isin(years))))
+                    rest = (stored_fact.where(~F.col("order_year").isin(years)) if scoped
+                            else stored_fact.limit(0))
+                    whole = stage.put("whole_fact", fact.unionByName(rest))
                     wh.write(FACT, whole)
                 else:
                     wh.overwrite_partitions(FACT, rows)

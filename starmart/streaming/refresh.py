@@ -77,7 +77,7 @@ class StreamRefresh:
             scope = affected_orders(Feeds(**valid), self.base, landed,
                                     self.wh.read(FACT), self.wh.read(REJECTS))
             incremental_refresh(self.wh, scoped_sources(self.base, landed, scope),
-                                dt.datetime.now(dt.timezone.utc))
+                                dt.datetime.now(dt.timezone.utc), scoped=True)
         finally:
             batch.unpersist()
 
