@@ -187,3 +187,25 @@ def test_stream_refresh_in_many_batches_equals_batch_refresh(spark, tmp_path):
     assert got == want
     lines = {r[0]: r for r in got}
     assert 2 not in lines and 9 in lines and lines[4][1] == 11
+
+
+def test_malformed_change_rows_are_quarantined(spark, tmp_path):
+    from starmart.streaming.ingest import quarantined
+    root = str(tmp_path / "src")
+    # Made-up, deliberately malformed change rows.
+    master = [{"change_seq": 1, "changed_at": T0, "op": "Upsert", "entity": "product",
+               "entity_id": 1},
+              {"change_seq": 2, "changed_at": T0, "op": "upsert", "entity": "warehouse",
+               "entity_id": 1},
+              {"change_seq": 3, "changed_at": T0, "op": "delete", "entity": "product",
+               "entity_id": 2}]
+    lines = [_line_change(1, "upsert", 1, None, 1, "1", "1.00"),
+             _line_change(2, "upsert", 2, 10, 1, None, "1.00"),
+             _line_change(3, "delete", 3),
+             _line_change(3, "delete", 3)]
+    fx.write(spark, root, feeds={"master_changes": master, "line_changes": lines})
+    target = str(tmp_path / "landing")
+    land_feeds(spark, root, target, quarantine=True)
+    got = sorted(tuple(r) for r in quarantined(spark, target).collect())
+    assert got == [("line_changes", 1, "missing_required"), ("line_changes", 2, "missing_required"),
+                   ("master_changes", 1, "bad_op"), ("master_changes", 2, "bad_entity")]
