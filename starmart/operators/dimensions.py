@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_parts
@@ -76,11 +76,35 @@ def product_members(products: DataFrame) -> DataFrame:
         or_unknown("category").alias("category_name"))
 
 
-def local_members(customers: DataFrame) -> DataFrame:
-    """Distinct (city, state, country) of all customers; binary comparison."""
-    return customers.select(or_unknown("city").alias("city"),
+LOCAL_PARTS = ("city", "state", "country")
+
+
+def local_members(customers: DataFrame, collation: str | None = None) -> DataFrame:
+    """Distinct (city, state, country) of all customers.
+
+    Comparison is binary unless a ``collation`` is named (for example
+    ``UNICODE_CI_AI_RTRIM``); then triples equal under it are one member,
+    spelled by its smallest triple in binary order.
+    """
+    rows = customers.select(or_unknown("city").alias("city"),
                             or_unknown("state_province").alias("state"),
-                            or_unknown("country_region").alias("country")).distinct()
+                            or_unknown("country_region").alias("country"))
+    if collation is None:
+        return rows.distinct()
+    keys = [F.collate(F.col(c), collation).alias(f"__k_{c}") for c in LOCAL_PARTS]
+    return rows.groupBy(*keys).agg(F.min(F.struct(*LOCAL_PARTS)).alias("s")).select("s.*")
+
+
+def same_location(left: DataFrame, right: DataFrame, right_prefix: str,
+                  collation: str | None) -> Column:
+    """Join condition: a location triple of ``left`` equals one of ``right``."""
+    cond = None
+    for c in LOCAL_PARTS:
+        lc, rc = left[c], right[f"{right_prefix}{c}"]
+        if collation is not None:
+            lc, rc = F.collate(lc, collation), F.collate(rc, collation)
+        cond = (lc == rc) if cond is None else cond & (lc == rc)
+    return cond
 
 
 def time_members(orders: DataFrame) -> DataFrame:
@@ -89,8 +113,8 @@ def time_members(orders: DataFrame) -> DataFrame:
     return dates.distinct().select("date", *calendar_parts(F.col("date")))
 
 
-def members(spec: DimensionSpec, sources) -> DataFrame:
-    """Member rows of ``spec`` from a ``Sources`` bundle."""
+def members(spec: DimensionSpec, sources, collation: str | None = None) -> DataFrame:
+    """Member rows of ``spec`` from a ``Sources`` bundle (``collation`` applies to locations)."""
     if spec is SHIPPER:
         return shipper_members(sources.carriers)
     if spec is SUPPLIER:
@@ -100,7 +124,7 @@ def members(spec: DimensionSpec, sources) -> DataFrame:
     if spec is PRODUCT:
         return product_members(sources.catalog_products)
     if spec is LOCAL:
-        return local_members(sources.customer_accounts)
+        return local_members(sources.customer_accounts, collation)
     return time_members(sources.sales_orders)
 
 
@@ -138,7 +162,7 @@ def _same(cols: list[str]):
 
 
 def changed_members(spec: DimensionSpec, stored: DataFrame, rows: DataFrame,
-                    compare: str = "latest") -> DataFrame:
+                    compare: str = "latest", collation: str | None = None) -> DataFrame:
     """Member rows that are new or differ from what is stored.
 
     ``compare="latest"`` compares with each key's newest version, so a value
@@ -146,6 +170,9 @@ def changed_members(spec: DimensionSpec, stored: DataFrame, rows: DataFrame,
     ``compare="history"`` compares with every stored version.
     Location and time only add unseen members.
     """
+    if spec is LOCAL and collation is not None:
+        known = stored.select(*[F.col(c).alias(f"__s_{c}") for c in LOCAL_PARTS])
+        return rows.join(known, same_location(rows, known, "__s_", collation), "left_anti")
     if not spec.versioned:
         return rows.join(stored.select(*spec.natural_key), list(spec.natural_key), "left_anti")
     target = latest_versions(stored, spec) if compare == "latest" else stored
@@ -158,9 +185,10 @@ def changed_members(spec: DimensionSpec, stored: DataFrame, rows: DataFrame,
 
 
 def refresh_dimension(spec: DimensionSpec, stored: DataFrame, rows: DataFrame,
-                      run_ts: dt.datetime, compare: str = "latest") -> DataFrame:
+                      run_ts: dt.datetime, compare: str = "latest",
+                      collation: str | None = None) -> DataFrame:
     """Stored rows plus one appended row per new or changed member."""
-    added = add_ids(spec, changed_members(spec, stored, rows, compare), run_ts,
+    added = add_ids(spec, changed_members(spec, stored, rows, compare, collation), run_ts,
                     start_after=max_id(stored))
     return stored.select(*spec.columns).unionByName(added)
 

@@ -79,7 +79,8 @@ def _current(dims: dict[str, DataFrame], spec: D.DimensionSpec, key: str, out: s
         F.col(spec.natural_key[0]).alias(key), F.col("key").alias(out))
 
 
-def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None) -> DataFrame:
+def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None,
+                   collation: str | None = None) -> DataFrame:
     """Every distinct order line with everything the fact needs and its reject reason.
 
     Lines are shuffled once by order_id: the copy removal, the order-level
@@ -94,7 +95,8 @@ def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None) -> Da
     one task.
 
     With ``dims``, each line also carries the surrogate keys of the newest
-    dimension rows (``KEY_COLUMNS``).  They are resolved where the rows are
+    dimension rows (``KEY_COLUMNS``); ``collation`` matches the customer's
+    location to the location dimension as the dimension was built.  They are resolved where the rows are
     few: time, location, employee and shipper keys on the orders, the
     supplier key on the purchase orders, the product key on the products, so
     the lines pick them up through joins they make anyway.
@@ -122,10 +124,12 @@ def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None) -> Da
     if dims is not None:
         time_keys = dims["dim_time"].select(F.col("date").alias("order_date"),
                                             F.col("id").alias("t_key"))
-        local_keys = dims["dim_local"].select("city", "state", "country",
+        local_keys = dims["dim_local"].select(*[F.col(c).alias(f"__d_{c}")
+                                                for c in D.LOCAL_PARTS],
                                               F.col("id").alias("l_key"))
         orders = (orders.join(time_keys, "order_date", "left")
-                  .join(local_keys, ["city", "state", "country"], "left")
+                  .join(local_keys, D.same_location(orders, local_keys, "__d_", collation), "left")
+                  .drop(*[f"__d_{c}" for c in D.LOCAL_PARTS])
                   .withColumn("__emp", or_none_key("employee_id"))
                   .withColumn("__ship", or_none_key("shipper_id"))
                   .join(_current(dims, D.EMPLOYEE, "__emp", "e_key"), "__emp", "left")

@@ -28,11 +28,13 @@ class TargetNotEmpty(RuntimeError):
 
 
 def initial_load(wh: Warehouse, src: Sources, run_ts: dt.datetime,
-                 replace: bool = False) -> DataFrame:
+                 replace: bool = False, collation: str | None = None) -> DataFrame:
     """Load the star; returns (table_name, rows) for every written table.
 
     Every warehouse table is written by the load, so missing ones are created
-    by it; the emptiness test runs only on tables that already exist.
+    by it; the emptiness test runs only on tables that already exist.  Text
+    is compared byte for byte unless a ``collation`` is named, which then
+    groups locations (see ``local_members``).
     """
     tables = DIMENSIONS + (FACT, REJECTS)
     if not replace:
@@ -43,10 +45,11 @@ def initial_load(wh: Warehouse, src: Sources, run_ts: dt.datetime,
             raise TargetNotEmpty(f"warehouse tables already hold rows: {', '.join(full)}")
     with Stage(wh.spark, "load") as stage:
         with step("load: dimensions"):
-            dims = run_all({t: (lambda t=t: stage.put(t, build_dimension(t, src, run_ts)))
+            dims = run_all({t: (lambda t=t: stage.put(t, build_dimension(t, src, run_ts,
+                                                                         collation)))
                             for t in DIMENSIONS})
         with step("load: resolved lines with their keys"):
-            resolved = stage.put("resolved_lines", FX.resolved_lines(src, dims))
+            resolved = stage.put("resolved_lines", FX.resolved_lines(src, dims, collation))
         with step("load: fact and rejects"):
             put = run_all({
                 FACT: lambda: stage.put(FACT, FX.to_stored(FX.facts_of(resolved), dims, run_ts)),

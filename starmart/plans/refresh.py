@@ -59,7 +59,8 @@ def _stage_sources(stage: Stage, src: Sources) -> Sources:
 
 
 def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
-                        compare: str = "latest", scoped: bool = False) -> DataFrame:
+                        compare: str = "latest", scoped: bool = False,
+                        collation: str | None = None) -> DataFrame:
     """Refresh the star; returns (table_name, rows_before, rows_after).
 
     With ``scoped=True``, ``new_src`` may hold the order lines and orders of
@@ -83,9 +84,9 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
         stored = {t: wh.read(t) for t in DIMENSIONS}
         with step("refresh: dimensions"):
             dims = run_all({t: (lambda t=t: stage.put(t, refresh_dimension(
-                t, stored[t], src, run_ts, compare))) for t in DIMENSIONS})
+                t, stored[t], src, run_ts, compare, collation))) for t in DIMENSIONS})
         with step("refresh: resolved lines with their keys"):
-            resolved = stage.put("resolved_lines", FX.resolved_lines(src, dims))
+            resolved = stage.put("resolved_lines", FX.resolved_lines(src, dims, collation))
 
         stored_fact = wh.read(FACT)
         stored_rejects = wh.read(REJECTS)

@@ -17,10 +17,11 @@ from starmart.plans.parallel import run_all
 from starmart.sources.tables import Sources
 
 
-def build_dimension(table: str, src: Sources, run_ts: dt.datetime) -> DataFrame:
+def build_dimension(table: str, src: Sources, run_ts: dt.datetime,
+                    collation: str | None = None) -> DataFrame:
     """One dimension loaded from the sources, with ids and its unknown row."""
     spec = D.SPECS[table]
-    return D.load_dimension(spec, D.members(spec, src), run_ts)
+    return D.load_dimension(spec, D.members(spec, src, collation), run_ts)
 
 
 def build_dimensions(src: Sources, run_ts: dt.datetime) -> dict[str, DataFrame]:
@@ -29,9 +30,10 @@ def build_dimensions(src: Sources, run_ts: dt.datetime) -> dict[str, DataFrame]:
 
 
 def refresh_dimension(table: str, stored: DataFrame, src: Sources, run_ts: dt.datetime,
-                      compare: str = "latest") -> DataFrame:
+                      compare: str = "latest", collation: str | None = None) -> DataFrame:
     spec = D.SPECS[table]
-    return D.refresh_dimension(spec, stored, D.members(spec, src), run_ts, compare)
+    return D.refresh_dimension(spec, stored, D.members(spec, src, collation), run_ts, compare,
+                               collation)
 
 
 def refresh_dimensions(stored: dict[str, DataFrame], src: Sources, run_ts: dt.datetime,

@@ -179,3 +179,25 @@ def test_refresh_of_an_empty_warehouse_loads_it(spark, tmp_path):
     fact_cols = ("id", "last_update", "order_date", "client_local", "supplier", "shipper",
                  "employee", "product")
     assert rows(empty, "fact_sales", fact_cols) == rows(loaded, "fact_sales", fact_cols)
+
+
+def test_collation_merges_location_spellings(spark, tmp_path):
+    loose = "UNICODE_CI_AI_RTRIM"
+    customers = fx.CUSTOMERS + [{"id": 3, "city": "BRAGA ", "state_province": "BR",
+                                 "country_region": "PT"}]
+    orders = fx.ORDERS + [{"id": 14, "customer_id": 3, "employee_id": 1, "shipper_id": 1,
+                           "order_date": dt.datetime(2005, 1, 1), "shipped_date": None}]
+    lines = fx.LINES + [fx._line(8, 14, 1, "1", "3.00", None)]
+    changed = fx.sources(spark, customer_accounts=customers, sales_orders=orders,
+                         order_lines=lines)
+
+    binary = _loaded(spark, tmp_path / "binary")
+    incremental_refresh(binary, changed, LATER)
+    assert binary.count("dim_local") == 2
+
+    collated = Warehouse(spark, str(tmp_path / "collated"))
+    initial_load(collated, fx.sources(spark), RUN, collation=loose)
+    incremental_refresh(collated, changed, LATER, collation=loose)
+    assert [r["city"] for r in collated.read("dim_local").collect()] == ["Braga"]
+    keys = _fact_keys(collated, "client_local")
+    assert keys[8] == keys[1]
