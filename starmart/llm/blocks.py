@@ -41,15 +41,21 @@ def document_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            step = max(1, int(batch.num_rows * min(1, block_bytes / max(batch.nbytes, 1))))
-            for start in range(0, batch.num_rows, step):
-                yield pa.RecordBatch.from_pydict({"block": [number], "docs": [_compressed(batch.slice(start, step))]})
-                number += 1
+        for part in sliced(batches, block_bytes):
+            yield pa.RecordBatch.from_pydict({"block": [number], "docs": [_compressed(part)]})
+            number += 1
 
     return stored(docs.mapInArrow(pack, "block bigint, docs binary"), "blocks")
 
 
+def sliced(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, so that work on whole texts stays small."""
+    for batch in batches:
+        step = max(1, int(batch.num_rows * min(1, size / max(batch.nbytes, 1))))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
 def _compressed(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
@@ -134,6 +140,6 @@ def answered(rows: pa.Table, column: str = "totals") -> np.ndarray:
     return np.concatenate([np.frombuffer(t.as_buffer(), "<u4") for t in rows[column]])
 
 
-def raw_texts(column: pa.ChunkedArray) -> list[bytes]:
+def raw_texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Texts as UTF-8, with null as empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
