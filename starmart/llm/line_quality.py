@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.blocks import sliced, stored
@@ -82,8 +82,8 @@ def _lines(raw: bytes, words: np.ndarray) -> tuple[int, list[dict]]:
 
 
 def line_statistics(docs: DataFrame) -> DataFrame:
-    """Counts and lines of every row of ``docs`` (doc_id, text, host), stored with a row number."""
-    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("host", pa.string()),
+    """Counts and lines of every row of ``docs`` (digest, doc_id, text, host), stored with a row number."""
+    schema = pa.schema([("row", pa.int64()), ("digest", pa.int64()), ("doc_id", pa.int64()), ("host", pa.string()),
                         *((c, pa.int64()) for c in _COUNTS),
                         ("lines", pa.list_(pa.struct([("line", pa.int64()), ("place", pa.int32()),
                                                       ("words", pa.int32()), ("setting", pa.int64()),
@@ -96,17 +96,18 @@ def line_statistics(docs: DataFrame) -> DataFrame:
             raw = [t.encode() for t in texts]
             words, cuts = words_of(raw)
             rows = []
-            for i, (text, doc_id, host) in enumerate(zip(texts, batch["doc_id"].to_pylist(), batch["host"].to_pylist())):
+            for i, (text, *known) in enumerate(zip(texts, *(batch[c].to_pylist() for c in ("digest", "doc_id", "host")))):
                 own = words[cuts[i]:cuts[i + 1]]
                 repeats, lines = _lines(raw[i], own)
-                rows.append({"row": number, "doc_id": doc_id, "host": host, "n_words": len(own),
+                rows.append(dict(zip(("digest", "doc_id", "host"), known)) | {
+                             "row": number, "n_words": len(own),
                              "word_chars": len(text) - sum(map(text.count, _SPACES)),
                              "n_symbols": sum(map(text.count, _SYMBOLS)), "n_dup_lines": repeats,
                              "n_repeat_words": repeated_words(own), "lines": lines})
                 number += 1
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return stored(docs.mapInArrow(count, "row bigint, doc_id bigint, host string, " + ", ".join(f"{c} bigint" for c in _COUNTS)
+    return stored(docs.mapInArrow(count, "row bigint, digest bigint, doc_id bigint, host string, " + ", ".join(f"{c} bigint" for c in _COUNTS)
                   + ", lines array<struct<line: bigint, place: int, words: int, setting: bigint, first: boolean>>"), "lines")
 
 
@@ -122,8 +123,22 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", h
     and fails; rows without a host are one host of their own.  Repeated rows
     are documents; other columns are ignored, whatever their names.
     """
-    rows = line_statistics(docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"),
-                                       F.col(host).cast("string").alias("host")))
+    return _verdicts(_statistics(docs, key, text, host), max_documents, max_removed).select(
+        F.col("doc_id").alias(key), F.col("host").alias(host), *_COUNTS, "base_failed", "kept",
+        "removed_words", "removed_lines")
+
+
+def _statistics(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
+    return line_statistics(docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"),
+                                       F.col(host).cast("string").alias("host"),
+                                       _digest(key, text, host).alias("digest")))
+
+
+def _digest(key: str, text: str, host: str) -> Column:
+    return F.xxhash64(F.col(key).cast("bigint"), F.col(text), F.col(host).cast("string"))
+
+
+def _verdicts(rows: DataFrame, max_documents: int, max_removed: int) -> DataFrame:
     lines = rows.select("row", "host", F.explode("lines").alias("l")) \
         .select("row", "l.place", "l.words", "l.setting", "l.first",
                 F.xxhash64(F.coalesce("host", F.lit("")), F.col("host").isNull(), "l.line").alias("line"))
@@ -136,9 +151,17 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", h
     return rows.drop("lines").join(removed, "row", "left") \
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0))) \
         .withColumn("base_failed", (n < MIN_WORDS) | (F.col("n_repeat_words") * 100 > n * MAX_REPEATED)) \
-        .withColumn("kept", ~F.col("base_failed") & (F.col("removed_words") * 100 < n * max_removed)) \
-        .select(F.col("doc_id").alias(key), F.col("host").alias(host), *_COUNTS, "base_failed", "kept",
-                "removed_words", "removed_lines")
+        .withColumn("kept", ~F.col("base_failed") & (F.col("removed_words") * 100 < n * max_removed))
+
+
+def kept_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
+    """The documents that pass, without the lines above the limit; all columns stay."""
+    verdicts = _verdicts(_statistics(docs, key, text, host), MAX_DOCUMENTS, MAX_REMOVED) \
+        .where("kept").select(F.col("digest").alias("__digest"), F.col("removed_lines").alias("__removed")) \
+        .dropDuplicates(["__digest"])  # equal rows have equal verdicts
+    left = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("__removed", i)), "\n")
+    return docs.withColumn("__digest", _digest(key, text, host)).join(verdicts, "__digest") \
+        .withColumn(text, F.when(F.col("__removed").isNull(), F.col(text)).otherwise(left)).select(docs.columns)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -202,6 +202,19 @@ def _overlap(x: np.ndarray, y: np.ndarray, similarity: int) -> int:
     return common if common * (100 + similarity) >= n * similarity else 0
 
 
+def distinct_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest key; all columns stay.
+
+    Of repeated rows one stays.  Rows without a key stay only where no row of
+    their group has one.
+    """
+    late = F.shiftrightunsigned(F.xxhash64(F.col(text)), 2) + F.lit(1 << 61)  # after all usual keys
+    keyed = docs.withColumn("__key", F.coalesce(F.col(key).cast("bigint"), late))
+    kept = near_duplicates(keyed, "__key", text).where("__key = component_id").select("__key").distinct()
+    return keyed.join(kept, "__key", "left_semi").withColumn("__text", F.xxhash64(text)) \
+        .dropDuplicates(["__key", "__text"]).select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(spark.read.parquet(table_path(source_dir, "documents")))
