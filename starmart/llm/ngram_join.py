@@ -14,7 +14,7 @@ comparing all pairs:
   compared range by range (*suffix filter*) and then in full, once per pair.
 
 Large groups of near copies would make a pair of every two members.  So each
-shingle's members are first compared with one common member; after that only
+shingle's members are first compared with a few common members; after that only
 pairs that are still in different groups are compared, which loses no link
 between groups.
 """
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.blocks import KeySpace, answered, ask_totals, document_blocks, raw_texts, stored, unpacked
@@ -36,6 +36,8 @@ from starmart.session import table_path
 SHINGLE_WORDS = 5
 #: Links need a similarity of at least this many hundredths.
 SIMILARITY = 75
+#: Members of a shingle that all others are compared with at first.
+COMMON_MEMBERS = 16
 _SET_BYTES = 5
 
 _SETS = """doc_id bigint, n_shingles bigint, class bigint, grams binary,
@@ -130,15 +132,20 @@ def linked_classes(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     one = stored(one, "shingle-classes")
     posts = one.select("class", F.col("n_shingles").alias("n"), F.explode("prefix").alias("p")) \
         .select("class", "n", "p.gram", "p.place")
-    first = posts.groupBy("gram").agg(F.min(F.struct("class", "n", "place")).alias("o"), F.count("*").alias("members")) \
-        .where("members > 1").select("gram", "o")
-    posts = stored(posts.join(first, "gram"), "shingle-members")
+    firsts = posts.groupBy("gram", F.pmod("class", F.lit(COMMON_MEMBERS))) \
+        .agg(F.min(F.struct("class", "n", "place")).alias("o"), F.count("*").alias("members")) \
+        .groupBy("gram").agg(F.collect_list("o").alias("firsts"), F.sum("members").alias("members")) \
+        .where("members > 1").drop("members")
+    near = F.filter("firsts", lambda o: (o["class"] != F.col("class"))
+                    & _close(F.col("n"), F.col("place"), o["n"], o["place"], similarity))
+    posts = stored(posts.join(firsts, "gram").select("gram", "class", "n", "place", near["class"].alias("near")),
+                   "shingle-members")
     whole = one.select("class", "grams")
 
-    pairs = _close(posts.where("class <> o.class").select(
-        F.col("class").alias("a"), F.col("n").alias("an"), F.col("place").alias("ap"),
-        F.col("o.class").alias("b"), F.col("o.n").alias("bn"), F.col("o.place").alias("bp")), similarity)
-    links = stored(verified(pairs, whole, similarity), "links")
+    pairs = posts.where(F.size("near") > 0).groupBy("class") \
+        .agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")) \
+        .select(F.col("class").alias("x"), F.explode("near").alias("y"))
+    links = stored(verified(_once(pairs), whole, similarity), "links")
     groups = connected_components(links)
 
     # what is still apart: members outside the largest group of their shingle, against all others
@@ -149,20 +156,21 @@ def linked_classes(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         .where("parts > 1").select("gram", F.col("m.part").alias("main"))
     apart = stored(apart.join(main, "gram"), "apart")
     x, y = apart.where("part <> main").alias("x"), apart.alias("y")
-    pairs = _close(x.join(y, F.expr("x.gram = y.gram and x.part <> y.part and "
-                                    "(y.part = y.main or x.class < y.class)"))
-                   .selectExpr("x.class a", "x.n an", "x.place ap", "y.class b", "y.n bn", "y.place bp"),
-                   similarity)
-    more = verified(pairs, whole, similarity)
+    pairs = x.join(y, F.expr("x.gram = y.gram and x.part <> y.part and (y.part = y.main or x.class < y.class)")
+                   & _close(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), similarity)) \
+        .select(F.col("x.class").alias("x"), F.col("y.class").alias("y"))
+    more = verified(_once(pairs), whole, similarity)
     return connected_components(links.select("a", "b").union(more.select("a", "b")))
 
 
-def _close(pairs: DataFrame, similarity: int) -> DataFrame:
-    """Distinct pairs that pass the length filter and the positional filter."""
-    room = F.least(F.col("an") - F.col("ap"), F.col("bn") - F.col("bp"))
-    return pairs.where((F.least("an", "bn") * 100 >= F.greatest("an", "bn") * similarity)
-                       & (room * (100 + similarity) >= (F.col("an") + F.col("bn")) * similarity)) \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _close(n: Column, place: Column, other_n: Column, other_place: Column, similarity: int) -> Column:
+    """Length filter and positional filter for two sets that share a shingle at these places."""
+    return ((F.least(n, other_n) * 100 >= F.greatest(n, other_n) * similarity)
+            & (F.least(n - place, other_n - other_place) * (100 + similarity) >= (n + other_n) * similarity))
+
+
+def _once(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
