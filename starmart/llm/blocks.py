@@ -23,7 +23,7 @@ from starmart.session import scratch_path
 
 BLOCK_BYTES = 12_000_000
 REQUESTS = "block bigint, bucket int, keys binary, counts binary"
-TOTALS = "block bigint, bucket int, totals binary"
+TOTALS = "block bigint, bucket int, totals binary, kinds bigint, mass bigint"
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -100,7 +100,10 @@ class KeySpace:
 
 def ask_totals(blocks: DataFrame, space: KeySpace,
                digests: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Corpus totals of every block's digests, as rows (block, bucket, totals).
+    """Corpus totals of every block's digests, as rows (block, bucket, totals, kinds, mass).
+
+    ``kinds`` (distinct keys that were counted) and ``mass`` (the sum of their
+    counts) stand in one row of each bucket and are 0 in the others.
 
     ``digests(docs)`` gives a block's sorted distinct keys and their counts.
     """
@@ -117,10 +120,14 @@ def ask_totals(blocks: DataFrame, space: KeySpace,
         keys = [_widened(k.as_buffer(), space.width) for k in rows["keys"]]
         counts = np.concatenate([np.frombuffer(c.as_buffer(), "<u4") for c in rows["counts"]])
         found, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(place, counts, len(found)).clip(max=2 ** 32 - 1).astype("<u4")[place]
+        totals = np.bincount(place, counts, len(found))
+        once = np.zeros((2, len(keys)), np.int64)
+        once[:, 0] = np.count_nonzero(totals), totals.sum()
+        totals = totals.clip(max=2 ** 32 - 1).astype("<u4")[place]
         parts = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({"block": rows["block"], "bucket": rows["bucket"],
-                         "totals": pa.array([p.tobytes() for p in parts], pa.binary())})
+                         "totals": pa.array([p.tobytes() for p in parts], pa.binary()),
+                         "kinds": once[0], "mass": once[1]})
 
     return blocks.mapInArrow(ask, REQUESTS).groupBy("bucket").applyInArrow(answer, TOTALS)
 
