@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from starmart.session import scratch_path
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 6_000_000
 REQUESTS = "block bigint, bucket int, keys binary, counts binary"
 TOTALS = "block bigint, bucket int, totals binary, kinds bigint, mass bigint"
 
