@@ -48,7 +48,8 @@ class _Passages:
         first = np.flatnonzero(change & inside)
         ends = np.append(np.flatnonzero(change | ~inside), len(least))
         self.first, self.windows = first, ends[np.searchsorted(ends, first, "right")] - first
-        self.owner, self.anchor = owner[first], least[first]
+        # least digests are small numbers; mixed again, they spread evenly over the shards
+        self.owner, self.anchor = owner[first], mix(least[first])
 
     def keep(self, chosen: np.ndarray) -> None:
         for name in ("first", "windows", "owner", "anchor"):
