@@ -37,7 +37,7 @@ def main() -> None:
     parser.add_argument("source_dir")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="by default the one of spark-submit")
     args = parser.parse_args()
     spark = build_session(master=args.master)
     df = known[args.job](spark, args.source_dir)

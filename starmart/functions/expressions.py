@@ -28,13 +28,14 @@ def line_amount(quantity: Column | str, unit_price: Column | str,
                 discount: Column | str) -> Column:
     """quantity x unit_price x (1 - discount), rounded half-up to 4 places.
 
-    Computed in exact decimals: the discount double is converted through its
-    shortest decimal text, and the operands are narrowed so the product keeps
-    every digit (decimal(37,12)) before the single rounding step.
+    Computed in exact decimals over the whole range of the source columns:
+    quantity x price keeps every digit (decimal(38,8)), the discount double is
+    converted through its shortest decimal text with 12 places, and only the
+    final product is rounded.  Any amount that fits the result is exact.
     """
-    factor = F.lit(1) - _col(discount).cast("decimal(5,4)")
-    exact = (_col(quantity).cast("decimal(14,4)") * _col(unit_price).cast("decimal(15,4)")
-             * factor)
+    factor = (F.lit(1) - _col(discount).cast("decimal(13,12)")).cast("decimal(13,12)")
+    gross = _col(quantity).cast("decimal(18,4)") * _col(unit_price).cast("decimal(19,4)")
+    exact = gross.cast("decimal(24,8)") * factor
     return F.round(exact, 4).cast("decimal(19,4)")
 
 

@@ -89,7 +89,7 @@ joined AS (
 resolved AS (
   SELECT line_id, order_id, order_date, CAST(year(order_date) AS INTEGER) AS order_year,
          total_price, quantity,
-         CAST(round(quantity * unit_price * (1 - CAST(discount AS DECIMAL(5,4))), 4)
+         CAST(round(CAST(quantity * unit_price AS DECIMAL(24,8)) * CAST(1 - CAST(discount AS DECIMAL(13,12)) AS DECIMAL(13,12)), 4)
               AS DECIMAL(19,4)) AS line_amount,
          CAST(coalesce(date_diff('day', CAST(order_date AS DATE), CAST(shipped_date AS DATE)), -1)
               AS INTEGER) AS preparation_time,

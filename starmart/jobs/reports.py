@@ -53,6 +53,19 @@ def sales_by_employee(spark: SparkSession, source_dir: str,
     return R.by_employee(facts, _members_with_unknown(D.EMPLOYEE, src), names)
 
 
+def sales_by_shipper(spark: SparkSession, source_dir: str,
+                     companies: list[str] | None = None) -> DataFrame:
+    """Lines, quantity, revenue and mean preparation time per shipper, the unknown one included."""
+    src, facts = _facts(spark, source_dir)
+    return R.by_shipper(facts, _members_with_unknown(D.SHIPPER, src), companies)
+
+
+def gross_margin_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each product's sales earned over its standard cost."""
+    src, facts = _facts(spark, source_dir)
+    return R.margin_by_product(facts, src.catalog_products)
+
+
 def sales_by_product(spark: SparkSession, source_dir: str,
                      product_names: list[str] | None = None) -> DataFrame:
     """Lines, quantity and revenue per product with its name (the default report)."""
@@ -180,6 +193,22 @@ SELECT f.employee_id AS id_e,
        {_MEASURES}
 FROM facts f LEFT JOIN staff s ON s.id = f.employee_id GROUP BY 1, 2"""
 
+SALES_BY_SHIPPER_SQL = f"""{_FACTS}
+SELECT f.shipper_id, coalesce(any_value(c.company), 'Unknown') AS company, {_MEASURES},
+       avg(CASE WHEN preparation_time <> -1 THEN preparation_time END) AS avg_preparation_days
+FROM facts f LEFT JOIN carriers c ON c.id = f.shipper_id GROUP BY f.shipper_id"""
+
+GROSS_MARGIN_BY_PRODUCT_SQL = f"""{_FACTS},
+sums AS (
+  SELECT f.product_id, any_value(p.product_name) AS product_name, sum(line_amount) AS revenue,
+         CASE WHEN coalesce(any_value(p.standard_cost), 0) <> 0
+              THEN sum(round(quantity * p.standard_cost, 4)) END AS cost
+  FROM facts f JOIN catalog_products p ON p.id = f.product_id
+  WHERE line_amount IS NOT NULL GROUP BY f.product_id)
+SELECT *, revenue - cost AS margin,
+       CASE WHEN revenue <> 0 THEN CAST(revenue - cost AS DOUBLE) / CAST(revenue AS DOUBLE) END AS margin_rate
+FROM sums"""
+
 SALES_BY_PRODUCT_SQL = f"""{_FACTS}
 SELECT f.product_id, p.product_name, {_MEASURES}
 FROM facts f LEFT JOIN catalog_products p ON p.id = f.product_id GROUP BY 1, 2"""

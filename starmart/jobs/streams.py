@@ -91,7 +91,7 @@ cur AS (
          CASE WHEN ch.op = 'upsert' THEN ch.discount ELSE b.discount END AS discount
   FROM b FULL OUTER JOIN ch ON b.id = ch.k WHERE ch.op IS NULL OR ch.op = 'upsert')
 SELECT product_id, count(*) AS lines, CAST(sum(quantity) AS DECIMAL(28,4)) AS quantity,
-       CAST(sum(round(quantity * unit_price * (1 - CAST(discount AS DECIMAL(5,4))), 4))
+       CAST(sum(round(CAST(quantity * unit_price AS DECIMAL(24,8)) * CAST(1 - CAST(discount AS DECIMAL(13,12)) AS DECIMAL(13,12)), 4))
             AS DECIMAL(29,4)) AS gross
 FROM cur WHERE product_id IS NOT NULL GROUP BY product_id"""
 

@@ -33,23 +33,25 @@ def merge_changes(base: DataFrame, latest: DataFrame, key: str, value_cols: list
     """Apply winning changes to ``base`` (all of its columns kept).
 
     Upserts overwrite ``value_cols`` and add unseen keys (other columns NULL);
-    deletes remove the row; untouched rows pass through.
+    deletes remove the row; untouched rows and rows with an unknown operation
+    pass through.  The base is only probed with the changes, so a small feed
+    does not shuffle it; new keys are found among its keys alone.
     """
-    schema = base.schema
     ch = latest.withColumnRenamed(key, "__key").select(
         "__key", F.col("op").alias("__op"), *[F.col(c).alias(f"__v_{c}") for c in value_cols])
-    j = base.join(ch, base[base_key] == ch["__key"], "full_outer")
-    out = []
-    for f in schema.fields:
-        if f.name == base_key:
-            out.append(F.coalesce(F.col(base_key), F.col("__key")).cast(f.dataType).alias(f.name))
-        elif f.name in value_cols:
-            out.append(F.when(F.col("__op") == "upsert", F.col(f"__v_{f.name}").cast(f.dataType))
-                       .otherwise(F.col(f.name)).alias(f.name))
-        else:
-            out.append(F.col(f.name))
-    kept = (F.col("__op").isNull() | (F.col("__op") == "upsert"))
-    return j.where(kept).select(*out)
+    upsert = F.col("__op").eqNullSafe("upsert")
+    changed = base.join(ch, base[base_key] == ch["__key"], "left") \
+        .where(~F.col("__op").eqNullSafe("delete"))
+    merged = changed.select(*[
+        F.when(upsert, F.col(f"__v_{f.name}").cast(f.dataType)).otherwise(base[f.name]).alias(f.name)
+        if f.name in value_cols and f.name != base_key else base[f.name] for f in base.schema.fields])
+    known = base.select(F.col(base_key).alias("__known"))
+    added = ch.where(upsert & F.col("__key").isNotNull()) \
+        .join(known, F.col("__key") == F.col("__known"), "left_anti") \
+        .select(*[(F.col("__key") if f.name == base_key else
+                   F.col(f"__v_{f.name}") if f.name in value_cols else F.lit(None))
+                  .cast(f.dataType).alias(f.name) for f in base.schema.fields])
+    return merged.unionByName(added)
 
 
 def apply_order_changes(orders: DataFrame, order_changes: DataFrame) -> DataFrame:

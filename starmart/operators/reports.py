@@ -83,6 +83,30 @@ def by_employee(facts: DataFrame, employees: DataFrame, keep: list[str] | None =
     return _filtered(named, "name", keep).select("id_e", "name", "lines", "quantity", "revenue")
 
 
+def by_shipper(facts: DataFrame, shippers: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per shipper, with its mean preparation time; unknown times (-1) are left out of the mean."""
+    known = F.when(F.col("preparation_time") != -1, F.col("preparation_time"))
+    agg = facts.groupBy("shipper_id").agg(*measures(), F.avg(known).alias("avg_preparation_days"))
+    named = agg.join(shippers.select(F.col("id_sh").alias("shipper_id"), "company"), "shipper_id", "left")
+    return _filtered(named, "company", keep).select("shipper_id", "company", "lines", "quantity", "revenue",
+                                                    "avg_preparation_days")
+
+
+def margin_by_product(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product, revenue over standard cost; unknown (NULL or 0) costs give no margin."""
+    costs = products.select(F.col("id").alias("product_id"), "product_name",
+                            F.coalesce("standard_cost", F.lit(0)).cast("decimal(19,4)").alias("unit_cost"))
+    cost = F.round(F.col("quantity") * F.col("unit_cost"), 4).cast("decimal(19,4)")
+    sums = facts.where("line_amount is not null").select("product_id", "quantity", "line_amount") \
+        .join(costs, "product_id").groupBy("product_id") \
+        .agg(F.first("product_name").alias("product_name"), F.sum("line_amount").alias("revenue"),
+             F.when(F.first("unit_cost") != 0, F.sum(cost)).alias("cost"))
+    margin = (F.col("revenue") - F.col("cost")).cast("decimal(30,4)")
+    return sums.select("product_id", "product_name", "revenue", "cost", margin.alias("margin"),
+                       F.when(F.col("revenue") != 0, margin.cast("double") / F.col("revenue").cast("double"))
+                       .alias("margin_rate"))
+
+
 def by_product(facts: DataFrame, products: DataFrame, keep: list[str] | None = None) -> DataFrame:
     agg = facts.groupBy("product_id").agg(*measures())
     named = agg.join(products.select(F.col("id").alias("product_id"), "product_name"),

@@ -13,7 +13,8 @@ Steps, all computed and staged before anything is written:
 5. check keys, required columns and foreign keys.
 
 Then dimensions get their new rows appended, and only the fact partitions
-(order years) holding a changed row are rewritten.  Years no change can
+(order years) holding a changed row are rewritten.  A write that fails is
+finished from its staged rows by the next refresh.  Years no change can
 reach are neither read beyond the touched-row search nor staged.  A failed check changes
 no table.  Running it again with an unchanged source changes nothing.
 """
@@ -76,6 +77,7 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
     spark = wh.spark
     tables = DIMENSIONS + (FACT,)
     wh.create_missing()
+    wh.finish_writes()
     with step("refresh: count rows before"):
         before = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
     with Stage(spark, "refresh") as stage:
@@ -116,8 +118,8 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
             raise CheckFailed(problems)
 
         def append_new(t: str) -> int:
-            added = stage.put(f"added_{t}", dims[t].join(stored[t].select("id"), "id",
-                                                         "left_anti"))
+            last = stored[t].agg(F.max("id")).first()[0]  # new rows are numbered after all stored ones
+            added = stage.put(f"added_{t}", dims[t] if last is None else dims[t].where(F.col("id") > last))
             n = added.count()
             if n:
                 wh.write(t, added, mode="append")
@@ -130,16 +132,8 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
             changed_years = sorted({y for r in summary for y in (r["old_year"], r["new_year"])
                                     if y is not None})
             if changed_years:
-                rows = fact.where(F.col("order_year").isin(changed_years))
-                present = {r[0] for r in rows.select("order_year").distinct().collect()}
-                if set(changed_years) - present:
-                    # A year emptied out: rewrite the whole fact so its partition goes.
-                    rest = (stored_fact.where(~F.col("order_year").isin(years)) if scoped
-                            else stored_fact.limit(0))
-                    whole = stage.put("whole_fact", fact.unionByName(rest))
-                    wh.write(FACT, whole)
-                else:
-                    wh.overwrite_partitions(FACT, rows)
+                stage.keep = True  # until the write has ended, its rows must outlive a failure
+                wh.replace(FACT, stage.path(FACT), changed_years)
         kinds = {}
         for r in summary:
             kinds[r["kind"]] = kinds.get(r["kind"], 0) + r["n"]
@@ -147,10 +141,14 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
         log.append((FACT, kinds.get("appended", 0), kinds.get("updated", 0),
                     kinds.get("removed", 0)))
         with step("refresh: rejects and run log"):
-            run_all({
-                "rejects": lambda: wh.write(REJECTS, put["rejects"]),
-                "log": lambda: spark.createDataFrame([(run_ts, *e) for e in log], LOG_SCHEMA)
-                .write.mode("append").parquet(wh.path(RUN_LOG))})
+            rejects = put["rejects"]
+            new = rejects.where(F.col("last_update") == F.lit(run_ts).cast("timestamp"))
+            if rejects.count() != stored_rejects.count() or not new.isEmpty():
+                stage.keep = True
+                wh.replace(REJECTS, stage.path(REJECTS))
+            stage.keep = False
+            spark.createDataFrame([(run_ts, *e) for e in log], LOG_SCHEMA) \
+                .write.mode("append").parquet(wh.path(RUN_LOG))
 
     after = {t: before[t] + (appended[t] if t in appended else 0) for t in DIMENSIONS}
     after[FACT] = before[FACT] + kinds.get("appended", 0) - kinds.get("removed", 0)
@@ -189,6 +187,7 @@ def rekey_fact_table(wh: Warehouse, tables: tuple[str, ...]) -> int:
     """
     from starmart.operators.dimensions import SPECS
     from starmart.operators.rekey import rekey_all
+    wh.finish_writes()
     with Stage(wh.spark, "rekey") as stage:
         stored = wh.read(FACT)
         fact = stage.put(FACT, rekey_all(stored, {t: wh.read(t) for t in tables},
@@ -196,5 +195,7 @@ def rekey_fact_table(wh: Warehouse, tables: tuple[str, ...]) -> int:
         changed = stage.put("changed", fact_changes(stored, fact))
         years = [r[0] for r in changed.select("new_year").distinct().collect()]
         if years:
-            wh.overwrite_partitions(FACT, fact.where(F.col("order_year").isin(years)))
+            stage.keep = True
+            wh.replace(FACT, stage.path(FACT), years)
+            stage.keep = False
         return changed.count()

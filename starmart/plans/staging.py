@@ -19,8 +19,11 @@ class Stage:
         self.root = scratch_path(spark, f"stage-{label}")
         self.keep = keep
 
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
     def put(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{name}"
+        path = self.path(name)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

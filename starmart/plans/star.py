@@ -109,8 +109,16 @@ def touched_lines(stored_fact: DataFrame, dims: dict[str, DataFrame],
 
 def refresh_rejects(stored_rejects: DataFrame, resolved: DataFrame,
                     run_ts: dt.datetime) -> DataFrame:
-    """Rejects of the rebuilt lines, plus stored rejects of lines not rebuilt."""
-    new = FX.rejects_of(resolved).withColumn("last_update", F.lit(run_ts).cast("timestamp"))
+    """Rejects of the rebuilt lines, plus stored rejects of lines not rebuilt.
+
+    A line rejected for the same reason as before keeps its time stamp.
+    """
+    known = stored_rejects.select("line_id", F.col("order_id").alias("__order"),
+                                  F.col("reason").alias("__reason"), F.col("last_update").alias("__at"))
+    same = F.col("order_id").eqNullSafe(F.col("__order")) & F.col("reason").eqNullSafe(F.col("__reason"))
+    new = FX.rejects_of(resolved).join(known, "line_id", "left") \
+        .withColumn("last_update", F.when(same & F.col("__at").isNotNull(), F.col("__at"))
+                    .otherwise(F.lit(run_ts).cast("timestamp"))).drop("__order", "__reason", "__at")
     kept = stored_rejects.join(resolved.select("line_id"), "line_id", "left_anti")
     return new.unionByName(kept.select(*new.columns))
 

@@ -8,6 +8,7 @@ are staged to a separate folder and copied from there.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from starmart.schemas import WAREHOUSE_SCHEMAS
 FACT = "fact_sales"
 REJECTS = "fact_rejects"
 RUN_LOG = "refresh_log"
+WRITE_LOG = "write_log"
+WRITE_LOG_SCHEMA = "staged string, table_name string, years array<int>, done boolean, at timestamp"
 
 
 @dataclass
@@ -83,5 +86,43 @@ class Warehouse:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("order_year").parquet(self.path(table)))
 
+    def replace(self, table: str, staged: str, years: list[int] | None = None) -> None:
+        """Replace a table, or some years of the fact, by rows staged at ``staged``.
+
+        The write is noted before it begins and after it ends.  If it stops in
+        between, :meth:`finish_writes` repeats it from the staged rows.
+        """
+        self._note(table, staged, years, False)
+        self._replace(table, staged, years)
+        self._note(table, staged, years, True)
+
+    def finish_writes(self) -> None:
+        """Repeat the writes that an earlier run began and did not end."""
+        if self.exists(WRITE_LOG):
+            log = self.spark.read.schema(WRITE_LOG_SCHEMA).parquet(self.path(WRITE_LOG))
+            begun = log.groupBy("staged", "table_name", "years").agg(F.max("done").alias("done"), F.min("at").alias("at")) \
+                .where("not done").orderBy("at").collect()
+            for w in begun:
+                self._replace(w.table_name, w.staged, w.years)
+                self._note(w.table_name, w.staged, w.years, True)
+
+    def _note(self, table: str, staged: str, years: list[int] | None, done: bool) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        self.spark.createDataFrame([(staged, table, years, done, now)], WRITE_LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self.path(WRITE_LOG))
+
+    def _replace(self, table: str, staged: str, years: list[int] | None) -> None:
+        rows = self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(staged)
+        if years is None:
+            self.write(table, rows)
+            return
+        rows = rows.where(F.col("order_year").isin(years))
+        present = {r[0] for r in rows.select("order_year").distinct().collect()}
+        if present:
+            self.overwrite_partitions(table, rows)
+        for year in set(years) - present:  # nothing is left of it: an empty file takes the place of its rows
+            rows.limit(0).drop("order_year").write.mode("overwrite") \
+                .parquet(f"{self.path(table)}/order_year={year}")
+
     def count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0

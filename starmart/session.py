@@ -20,12 +20,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "starmart",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session for local runs and tests; on a cluster use the cluster's own."""
-    builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false")
+def build_session(master: str | None = None, app: str = "starmart",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with the settings the jobs rely on.
+
+    The master and the number of shuffle partitions are set only where they are
+    named: otherwise those of spark-submit and the cluster hold.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = (builder.config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**DEFAULT_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)

@@ -100,8 +100,12 @@ class ProductLineTotals:
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
 
     def seed(self, base_lines: DataFrame) -> None:
-        """Write the base lines (copies once) as epoch -1, once."""
-        if path_exists(self.spark, self.lines_path):
+        """Write the base lines (copies once) as epoch -1, once.
+
+        Deltas come last, so a seed that was stopped before they were complete is
+        written again.
+        """
+        if path_exists(self.spark, f"{self.deltas_path}/_SUCCESS"):
             return
         state = base_lines.dropDuplicates(["id"]).select(
             "id", "product_id", "quantity", "unit_price", "discount",
@@ -114,7 +118,7 @@ class ProductLineTotals:
                                 list(LINE_CHANGE_COLUMNS))
         touched = latest.select("id")
         prior = (self.spark.read.parquet(self.lines_path).where(F.col("epoch") < epoch_id)
-                 .join(F.broadcast(touched), "id", "left_semi"))
+                 .join(touched, "id", "left_semi"))
         current = prior.groupBy("id").agg(F.max_by(F.struct(*_STATE[1:]), "change_seq").alias("s")) \
             .select("id", "s.*")
         newer = latest.join(current.select("id", F.col("change_seq").alias("old_seq")), "id", "left") \

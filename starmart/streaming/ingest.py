@@ -33,6 +33,8 @@ def land_feed(spark: SparkSession, source_root: str, feed: str, out_path: str,
     use_rocksdb_state(spark)
     distinct = feed_stream(spark, source_root, feed, max_files_per_trigger) \
         .dropDuplicates(["change_seq"])
+    if quarantine_path:  # malformed rows are set aside, the rest flow on
+        distinct = distinct.where(quarantine_reason(feed).isNull())
     q = (distinct.writeStream.format("parquet").option("path", out_path)
          .option("checkpointLocation", f"{checkpoint}/landed")
          .trigger(availableNow=True).start())

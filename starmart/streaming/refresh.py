@@ -56,7 +56,7 @@ class StreamRefresh:
     def _land(self, kind: str, feed: str, rows: DataFrame) -> None:
         """Append rows whose change_seq is not stored yet."""
         keys = rows.select("change_seq").distinct()
-        stored = self._read(kind, feed).join(F.broadcast(keys), "change_seq", "left_semi") \
+        stored = self._read(kind, feed).join(keys, "change_seq", "left_semi") \
             .select("change_seq")
         fresh = rows.join(stored, "change_seq", "left_anti")
         fresh.write.mode("append").parquet(self._path(kind, feed))

@@ -25,7 +25,7 @@ def _loaded(spark, tmp_path):
 def _snapshot(wh):
     return {t: sorted(tuple(r) for r in wh.read(t).collect())
             for t in ("dim_shipper", "dim_supplier", "dim_employee", "dim_product", "dim_local",
-                      "dim_time", "fact_sales")}
+                      "dim_time", "fact_sales", "fact_rejects")}
 
 
 def _fact_keys(wh, column):
