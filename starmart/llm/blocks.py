@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from starmart.plans.staging import Stage
 from starmart.session import scratch_path
 
 BLOCK_BYTES = 6_000_000
@@ -33,11 +34,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def document_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def document_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, stage: Stage | None = None) -> DataFrame:
     """Store (block, docs): compressed Arrow streams of about ``block_bytes`` each.
 
     ``docs`` keeps all its columns; the blocks are written once to the shared
     folder, so their numbers and contents stay the same in every later step.
+    With a ``stage`` they are removed when it ends.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -45,7 +47,8 @@ def document_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
             yield pa.RecordBatch.from_pydict({"block": [number], "docs": [_compressed(part)]})
             number += 1
 
-    return stored(docs.mapInArrow(pack, "block bigint, docs binary"), "blocks")
+    blocks = docs.mapInArrow(pack, "block bigint, docs binary")
+    return stage.put("blocks", blocks) if stage else stored(blocks, "blocks")
 
 
 def sliced(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from starmart.llm.blocks import KeySpace, answered, ask_totals, document_blocks, raw_texts, stored, unpacked
 from starmart.llm.components import connected_components
 from starmart.llm.hashing import gram_digests, mix, words_of
+from starmart.plans.staging import Stage
 from starmart.session import table_path
 
 SHINGLE_WORDS = 5
@@ -88,7 +89,11 @@ def shingle_sets(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     ``grams`` (the whole set) is kept only where the prefix holds a shingle
     that another document has too: all other documents cannot link.
     """
-    blocks = document_blocks(docs)
+    with Stage(docs.sparkSession, "shingles") as stage:
+        return stored(_shingle_sets(document_blocks(docs, stage=stage), similarity), "shingle-sets")
+
+
+def _shingle_sets(blocks: DataFrame, similarity: int) -> DataFrame:
     space = KeySpace.of(blocks, 4)
 
     def frequencies(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -121,15 +126,19 @@ def shingle_sets(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
                         ("grams", pa.binary()),
                         ("prefix", pa.list_(pa.struct([("gram", pa.int64()), ("place", pa.int32())])))])
     totals = ask_totals(blocks, space, frequencies)
-    return stored(blocks.groupBy("block").cogroup(totals.groupBy("block"))
-                  .applyInArrow(prefixes, _SETS), "shingle-sets")
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(prefixes, _SETS)
 
 
 def linked_classes(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """(node, component) of all classes that link with another class."""
+    with Stage(sets.sparkSession, "links") as stage:
+        return _linked_classes(sets, similarity, stage)
+
+
+def _linked_classes(sets: DataFrame, similarity: int, stage: Stage) -> DataFrame:
     one = sets.where("grams is not null").groupBy("class", "n_shingles") \
         .agg(F.any_value("grams").alias("grams"), F.any_value("prefix").alias("prefix"))
-    one = stored(one, "shingle-classes")
+    one = stage.put("classes", one)
     posts = one.select("class", F.col("n_shingles").alias("n"), F.explode("prefix").alias("p")) \
         .select("class", "n", "p.gram", "p.place")
     firsts = posts.groupBy("gram", F.pmod("class", F.lit(COMMON_MEMBERS))) \
@@ -138,14 +147,14 @@ def linked_classes(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         .where("members > 1").drop("members")
     near = F.filter("firsts", lambda o: (o["class"] != F.col("class"))
                     & _close(F.col("n"), F.col("place"), o["n"], o["place"], similarity))
-    posts = stored(posts.join(firsts, "gram").select("gram", "class", "n", "place", near["class"].alias("near")),
-                   "shingle-members")
+    posts = stage.put("members", posts.join(firsts, "gram")
+                      .select("gram", "class", "n", "place", near["class"].alias("near")))
     whole = one.select("class", "grams")
 
     pairs = posts.where(F.size("near") > 0).groupBy("class") \
         .agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")) \
         .select(F.col("class").alias("x"), F.explode("near").alias("y"))
-    links = stored(verified(_once(pairs), whole, similarity), "links")
+    links = stage.put("links", verified(_once(pairs), whole, similarity))
     groups = connected_components(links)
 
     # what is still apart: members outside the largest group of their shingle, against all others
@@ -154,7 +163,7 @@ def linked_classes(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     sizes = apart.groupBy("gram", "part").count()
     main = sizes.groupBy("gram").agg(F.max(F.struct("count", "part")).alias("m"), F.count("*").alias("parts")) \
         .where("parts > 1").select("gram", F.col("m.part").alias("main"))
-    apart = stored(apart.join(main, "gram"), "apart")
+    apart = stage.put("apart", apart.join(main, "gram"))
     x, y = apart.where("part <> main").alias("x"), apart.alias("y")
     pairs = x.join(y, F.expr("x.gram = y.gram and x.part <> y.part and (y.part = y.main or x.class < y.class)")
                    & _close(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), similarity)) \
