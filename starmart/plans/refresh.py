@@ -61,9 +61,12 @@ def _stage_sources(stage: Stage, src: Sources) -> Sources:
 
 def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
                         compare: str = "latest", scoped: bool = False,
-                        collation: str | None = None) -> DataFrame:
+                        collation: str | None = None, changes_path: str | None = None) -> DataFrame:
     """Refresh the star; returns (table_name, rows_before, rows_after).
 
+    At ``changes_path``, if named, the facts that the refresh changes are
+    written as they were before, each with its kind of change.
+
     With ``scoped=True``, ``new_src`` may hold the order lines and orders of
     only some orders (a scope that covers every order a change can affect, as
     the streaming refresh builds it): the facts and rejects of other orders
@@ -116,6 +119,8 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
             problems = star_violations(dims, fact)
         if problems:
             raise CheckFailed(problems)
+        if changes_path:
+            changed.select("line_id", "kind").join(stored_years, "line_id", "left").write.parquet(changes_path)
 
         def append_new(t: str) -> int:
             last = stored[t].agg(F.max("id")).first()[0]  # new rows are numbered after all stored ones
