@@ -160,10 +160,9 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     share of the total fact count.
     """
     _, facts = _facts(spark, source_dir)
-    per = facts.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = facts.agg(F.count(F.lit(1)).alias("n")).first()["n"] or 0
-    return per.where(F.col("n") >= F.lit(0.01 * total)).select(
-        "product_id", F.col("n").cast("double").alias("lines_estimate"))
+    per, total = R.counted_groups(facts, "product_id")
+    return per.where(F.col("lines") >= F.lit(0.01 * total)).select(
+        "product_id", F.col("lines").cast("double").alias("lines_estimate"))
 
 
 # Reference SQL (DuckDB) ----------------------------------------------------------

@@ -22,12 +22,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def duplicate_keys(rows: DataFrame, table: str, key: str = "id") -> DataFrame:
     """Key values on two or more rows: rows, and how many different contents they have.
 
-    Grouping by the key and the whole row first collapses exact copies
+    Rows of one key are told apart by a 64-bit digest of their contents, so no
+    text is shuffled.  Grouping by key and digest first collapses exact copies
     map-side, so a key repeated on very many rows costs one partial aggregate.
     """
+    # the digest passes over NULLs, so it also takes which columns are NULL
+    contents = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])
     per_content = (rows.where(F.col(key).isNotNull())
-                   .groupBy(F.col(key).alias("id"), *[
-                       F.col(c).alias(f"__c{i}") for i, c in enumerate(rows.columns)])
+                   .groupBy(F.col(key).alias("id"), contents.alias("contents"))
                    .agg(F.count(F.lit(1)).alias("n")))
     return (per_content.groupBy("id")
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import calendar_parts
 from starmart.functions.expressions import full_name, or_unknown
 from starmart.operators.ranking import rank_within
+from starmart.session import shared_dir
 
 
 def measures() -> list[Column]:
@@ -179,7 +180,7 @@ def customer_ranking(facts: DataFrame, orders: DataFrame) -> DataFrame:
     per = (with_customer(per_order, orders).groupBy("country", "customer_id")
            .agg(F.sum("revenue").cast("decimal(29,4)").alias("revenue")))
     ranked = rank_within(per, ["country"], [F.desc("revenue")], ["revenue"], ["customer_id"])
-    totals = per.groupBy("country").agg(F.sum("revenue").alias("__total"))
+    totals = ranked.groupBy("country").agg(F.sum("revenue").alias("__total"))  # from the stored ranks
     return ranked.join(totals, "country").select(
         "country", "customer_id", "revenue", "rank",
         F.when(F.col("__total") == 0, F.lit(None).cast("double"))
@@ -187,11 +188,19 @@ def customer_ranking(facts: DataFrame, orders: DataFrame) -> DataFrame:
          .alias("share"))
 
 
+def counted_groups(facts: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Lines and quantity per ``key``, and the number of all lines.
+
+    The groups are stored first, so the total comes from them and the fact is built once.
+    """
+    shared_dir(facts.sparkSession)
+    per = facts.groupBy(key).agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity")).checkpoint()
+    return per, per.agg(F.sum("lines").alias("n")).first()["n"] or 0
+
+
 def supplier_share(facts: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Per supplier (the unknown one included): lines, quantity, share of all lines."""
-    per = facts.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("lines"),
-                                           F.sum("quantity").alias("quantity"))
-    total = facts.agg(F.count(F.lit(1)).alias("n")).first()["n"] or 0
+    per, total = counted_groups(facts, "supplier_id")
     named = per.join(suppliers.select(F.col("id_su").alias("supplier_id"), "company"),
                      "supplier_id", "left")
     return named.select("supplier_id", F.coalesce("company", F.lit("Unknown")).alias("company"),

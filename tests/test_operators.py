@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import calendar_parts
 from starmart.functions.expressions import line_amount
 from starmart.operators.collation import collated_locations
+from starmart.operators.constraints import duplicate_keys
 from starmart.operators.keys import assign_ids, with_unknown_member
 from starmart.operators.ranking import rank_within
+from starmart.operators.reports import counted_groups
 from starmart.operators.sequence import max_before
 
 
@@ -94,3 +96,20 @@ def test_collated_locations(spark):
     df = spark.createDataFrame(rows, "id long, city string, state_province string, country_region string")
     got = sorted(tuple(r) for r in collated_locations(df).collect())
     assert got == [(" Braga", "BR", "PT", 1), ("BRAGA ", "BR", "PT", 3), ("Unknown", "BR", "PT", 1)]
+
+
+def test_duplicate_keys_tell_contents_apart_by_value_and_null(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", None), (1, None, "a"), (2, "b", "c"), (2, "b", "c"), (2, "b", "d"), (3, "e", None), (None, "f", "g"),
+         (None, "f", "g"), (4, None, None), (4, None, None)], "id long, x string, y string")
+    got = {(r.id, r.rows, r.distinct_rows) for r in duplicate_keys(rows, "t").collect()}
+    assert got == {(1, 2, 2), (2, 3, 2), (4, 2, 1)}
+
+
+def test_counted_groups_read_the_facts_once(spark):
+    facts = spark.createDataFrame([(1, 2), (1, 3), (None, 4)], "product_id long, quantity int")
+    per, total = counted_groups(facts, "product_id")
+    assert total == 3
+    assert {tuple(r) for r in per.collect()} == {(1, 2, 5), (None, 1, 4)}
+    assert counted_groups(facts.limit(0), "product_id")[1] == 0
+    assert "Scan ExistingRDD" in per._jdf.queryExecution().executedPlan().toString()
