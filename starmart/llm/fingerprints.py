@@ -119,7 +119,7 @@ def with_next_text(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
                                                   pa.array([True] * len(heads)), part["id"], part["text"]], names)
 
     return docs.mapInArrow(route, "slice int, carried boolean, id bigint, text string") \
-        .repartition(len(heads), "slice").sortWithinPartitions("slice", "carried", F.desc("id"), "text")
+        .repartitionById(len(cuts) + 1, "slice").sortWithinPartitions("slice", "carried", F.desc("id"), "text")
 
 
 def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
