@@ -1,12 +1,11 @@
 """Quality rules: counts within each document, and lines that a host repeats across documents.
 
 A host's menus, notices and footers are lines that stand in many of its
-documents, each time between other lines.  Every normalised line is counted by
-the distinct documents of its host; lines above the limit are removed, and a
-document that loses most of its words with them is rejected.  Copies of a
-document, edited or not, also share their lines, but mostly between the same
-neighbours: such lines are left alone, since finding copies is the work of the
-similarity join.
+documents.  Every normalised line is counted by the distinct documents of its
+host; lines above the limit are removed, and a document that loses most of its
+words with them is rejected.  Copies of a document, edited or not, also share
+their lines.  So near duplicates, as the similarity join finds them, count as
+one document; only documents with a line that could pass the limit are joined.
 """
 
 from __future__ import annotations
@@ -22,13 +21,14 @@ from pyspark.sql import functions as F
 
 from starmart.llm.blocks import sliced, stored
 from starmart.llm.hashing import gram_digests, words_of
+from starmart.llm.ngram_join import near_duplicates
 from starmart.session import table_path
 
 MIN_WORDS = 20
 #: Highest percentage of words that may lie in repeated windows of eight words.
 MAX_REPEATED = 30
 WINDOW = 8
-#: A line may stand in this many documents of a host.
+#: A line may stand in this many documents of a host, near duplicates counted once.
 MAX_DOCUMENTS = 20
 #: A document is rejected when it loses at least this percentage of its words.
 MAX_REMOVED = 67
@@ -54,30 +54,17 @@ def repeated_words(words: np.ndarray, window: int = WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edge)))
 
 
-def _lines(raw: bytes, words: np.ndarray) -> tuple[int, list[dict]]:
-    """Number of lines equal to an earlier one, and every normalised line with its setting.
-
-    The setting tells which lines stand before and after it.  It is the least
-    digest of their word pairs, which mostly stays the same when a few words
-    are edited.
-    """
-    seen, repeats, found = set(), 0, []
+def _lines(raw: bytes) -> tuple[int, list[dict]]:
+    """Number of lines equal to an earlier one, and every normalised line."""
+    seen, known, repeats, lines = set(), set(), 0, []
     for place, line in enumerate(raw.split(b"\n")):
         own = line.translate(_NORMAL).split()
         if own:
             repeats += line in seen
             seen.add(line)
-            found.append((xxhash.xxh3_64_intdigest(b" ".join(own)) >> 1, place, len(own)))
-    if not found:
-        return 0, []
-    pairs = np.append(gram_digests(words, 2), words[-1])
-    starts = np.cumsum([0, *(n for _, _, n in found)])[:-1]
-    around = [0, *(np.minimum.reduceat(pairs, starts) >> np.uint64(2)).tolist(), 0]
-    known, lines = set(), []
-    for i, (digest, place, n) in enumerate(found):
-        lines.append({"line": digest, "place": place, "words": n, "first": digest not in known,
-                      "setting": around[i] ^ around[i + 2] << 1})
-        known.add(digest)
+            digest = xxhash.xxh3_64_intdigest(b" ".join(own)) >> 1
+            lines.append({"line": digest, "place": place, "words": len(own), "first": digest not in known})
+            known.add(digest)
     return repeats, lines
 
 
@@ -86,8 +73,7 @@ def line_statistics(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("row", pa.int64()), ("digest", pa.int64()), ("doc_id", pa.int64()), ("host", pa.string()),
                         *((c, pa.int64()) for c in _COUNTS),
                         ("lines", pa.list_(pa.struct([("line", pa.int64()), ("place", pa.int32()),
-                                                      ("words", pa.int32()), ("setting", pa.int64()),
-                                                      ("first", pa.bool_())])))])
+                                                      ("words", pa.int32()), ("first", pa.bool_())])))])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 36
@@ -98,7 +84,7 @@ def line_statistics(docs: DataFrame) -> DataFrame:
             rows = []
             for i, (text, *known) in enumerate(zip(texts, *(batch[c].to_pylist() for c in ("digest", "doc_id", "host")))):
                 own = words[cuts[i]:cuts[i + 1]]
-                repeats, lines = _lines(raw[i], own)
+                repeats, lines = _lines(raw[i])
                 rows.append(dict(zip(("digest", "doc_id", "host"), known)) | {
                              "row": number, "n_words": len(own),
                              "word_chars": len(text) - sum(map(text.count, _SPACES)),
@@ -108,7 +94,7 @@ def line_statistics(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return stored(docs.mapInArrow(count, "row bigint, digest bigint, doc_id bigint, host string, " + ", ".join(f"{c} bigint" for c in _COUNTS)
-                  + ", lines array<struct<line: bigint, place: int, words: int, setting: bigint, first: boolean>>"), "lines")
+                  + ", lines array<struct<line: bigint, place: int, words: int, first: boolean>>"), "lines")
 
 
 def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
@@ -116,36 +102,44 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", h
     """One row per row of ``docs``: key, counts, removed lines and whether the document is kept.
 
     ``removed_lines`` holds the places (from 0, split at \\n) of lines that more
-    than ``max_documents`` documents of the host have between other
-    neighbours; ``removed_words`` are the words in them.  A document is kept if
+    than ``max_documents`` documents of the host have, near duplicates counted
+    once; ``removed_words`` are the words in them.  A document is kept if
     it has at least 20 words, at most 30 % of them in repeated windows of eight
     words, and loses less than ``max_removed`` % of them.  A null text is empty
     and fails; rows without a host are one host of their own.  Repeated rows
-    are documents; other columns are ignored, whatever their names.
+    get a row each; other columns are ignored, whatever their names.
     """
-    return _verdicts(_statistics(docs, key, text, host), max_documents, max_removed).select(
+    return _verdicts(_keyed(docs, key, text, host), max_documents, max_removed).select(
         F.col("doc_id").alias(key), F.col("host").alias(host), *_COUNTS, "base_failed", "kept",
         "removed_words", "removed_lines")
 
 
-def _statistics(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
-    return line_statistics(docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"),
-                                       F.col(host).cast("string").alias("host"),
-                                       _digest(key, text, host).alias("digest")))
+def _keyed(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
+    return docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"),
+                       F.col(host).cast("string").alias("host"), _digest(key, text, host).alias("digest"))
 
 
 def _digest(key: str, text: str, host: str) -> Column:
     return F.xxhash64(F.col(key).cast("bigint"), F.col(text), F.col(host).cast("string"))
 
 
-def _verdicts(rows: DataFrame, max_documents: int, max_removed: int) -> DataFrame:
-    lines = rows.select("row", "host", F.explode("lines").alias("l")) \
-        .select("row", "l.place", "l.words", "l.setting", "l.first",
+def _repeated_lines(lines: DataFrame, docs: DataFrame, max_documents: int) -> DataFrame:
+    """(line) of the lines that stand in more than ``max_documents`` documents, near duplicates counted once."""
+    lines = lines.where("first").select("line", "digest")
+    often = lines.groupBy("line").count().where(F.col("count") > max_documents).select("line")
+    held = stored(lines.join(often, "line"), "frequent-lines")
+    holders = docs.select("digest", "text").join(held.select("digest").distinct(), "digest", "left_semi")
+    groups = near_duplicates(holders, "digest").groupBy("digest").agg(F.min("component_id").alias("document"))
+    return held.join(groups, "digest").select("line", "document").distinct() \
+        .groupBy("line").count().where(F.col("count") > max_documents).select("line")
+
+
+def _verdicts(docs: DataFrame, max_documents: int, max_removed: int) -> DataFrame:
+    rows = line_statistics(docs)
+    lines = rows.select("row", "digest", "host", F.explode("lines").alias("l")) \
+        .select("row", "digest", "l.place", "l.words", "l.first",
                 F.xxhash64(F.coalesce("host", F.lit("")), F.col("host").isNull(), "l.line").alias("line"))
-    often = lines.where("first").groupBy("line", "setting").agg(F.count("*").alias("n")) \
-        .groupBy("line").agg(F.sum("n").alias("documents"), F.count("*").alias("settings")) \
-        .where((F.col("documents") > max_documents) & (F.col("settings") * 2 >= F.col("documents"))).select("line")
-    removed = lines.join(often, "line").groupBy("row") \
+    removed = lines.join(_repeated_lines(lines, docs, max_documents), "line").groupBy("row") \
         .agg(F.sort_array(F.collect_list("place")).alias("removed_lines"), F.sum("words").alias("removed_words"))
     n = F.col("n_words")
     return rows.drop("lines").join(removed, "row", "left") \
@@ -156,7 +150,7 @@ def _verdicts(rows: DataFrame, max_documents: int, max_removed: int) -> DataFram
 
 def kept_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """The documents that pass, without the lines above the limit; all columns stay."""
-    verdicts = _verdicts(_statistics(docs, key, text, host), MAX_DOCUMENTS, MAX_REMOVED) \
+    verdicts = _verdicts(_keyed(docs, key, text, host), MAX_DOCUMENTS, MAX_REMOVED) \
         .where("kept").select(F.col("digest").alias("__digest"), F.col("removed_lines").alias("__removed")) \
         .dropDuplicates(["__digest"])  # equal rows have equal verdicts
     left = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("__removed", i)), "\n")

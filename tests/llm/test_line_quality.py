@@ -57,6 +57,26 @@ def test_menu_lines_go_and_copies_stay(spark):
     assert all(got[i].removed_words == 0 and got[i].kept for i in got if i >= 200)
 
 
+def test_every_line_of_a_block_goes(spark):
+    """Made-up pages with a menu of five lines at the top, in the middle or at the end, and many copies of one page."""
+    rng = random.Random(5)
+    menu = [sentence(rng, 6) for _ in range(5)]
+    rows, places = [], {}
+    for i in range(45):
+        own = [sentence(rng, 15) for _ in range(4)]
+        at = (0, 2, 4)[i % 3]
+        rows.append((i, "\n".join(own[:at] + menu + own[at:]), "s"))
+        places[i] = [*range(at, at + 5)]
+    rows += [(100 + i, "\n".join([sentence(rng, 7), *menu, sentence(rng, 7)]), "s") for i in range(5)]
+    copied = "\n".join([sentence(rng, 50), menu[2], sentence(rng, 50)])
+    rows += [(200 + i, copied, "s") for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    got = {r.doc_id: r for r in quality_verdicts(docs).collect()}
+    assert all(got[i].removed_lines == places[i] and got[i].kept for i in places)
+    assert all(got[100 + i].removed_lines == [1, 2, 3, 4, 5] and not got[100 + i].kept for i in range(5))
+    assert all(got[200 + i].removed_lines == [1] and got[200 + i].kept for i in range(150))
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b", "s"), (1, "a b", "s"), (None, None, None)],
                                  "doc_id long, text string, source string")
