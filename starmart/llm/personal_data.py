@@ -149,7 +149,7 @@ def discovered_values(found: DataFrame, min_values: int = MIN_VALUES, min_score:
     """
     shared_dir(found.sparkSession)
     edges = found.select("value", "kind", F.explode("patterns").alias("pattern")).distinct() \
-        .withColumn("belief", F.when(F.col("kind") >= 0, 1.0).otherwise(0.0)).checkpoint()
+        .withColumn("seed", F.col("kind") >= 0).withColumn("belief", F.when(F.col("seed"), 1.0).otherwise(0.0)).checkpoint()
     values = None
     for _ in range(turns):
         good = edges.groupBy("pattern", "kind").agg(F.sum("belief").alias("belief"), F.count("*").alias("n")) \
@@ -158,14 +158,15 @@ def discovered_values(found: DataFrame, min_values: int = MIN_VALUES, min_score:
                    & (F.col("best.kind") >= 0)) \
             .select("pattern", F.col("best.kind").alias("as_kind"),
                     (F.col("best.belief") / (F.col("n") + 1)).alias("score"))
-        values = edges.where("kind < 0 or belief < 1").select("value", "pattern").join(good, "pattern") \
-            .groupBy("value", "as_kind").agg((1 - F.exp(F.sum(F.log(1 - F.col("score"))))).alias("score")) \
-            .groupBy("value").agg(F.max(F.struct("score", "as_kind")).alias("b")) \
-            .where(F.col("b.score") >= min_score).select("value", F.col("b.as_kind").alias("as_kind"), "b.score") \
-            .checkpoint()
+        # many good patterns round a score to 1, so kinds are compared by the sum behind it
+        values = edges.where("not seed").select("value", "pattern").join(good, "pattern") \
+            .groupBy("value", "as_kind").agg((-F.sum(F.log(1 - F.col("score")))).alias("support")) \
+            .groupBy("value").agg(F.max(F.struct("support", "as_kind")).alias("b")) \
+            .select("value", F.col("b.as_kind").alias("as_kind"), (1 - F.exp(-F.col("b.support"))).alias("score")) \
+            .where(F.col("score") >= min_score).checkpoint()
         edges = edges.join(values, "value", "left") \
-            .select("value", "pattern", F.when(F.col("belief") == 1, F.col("kind")).otherwise(F.coalesce("as_kind", F.lit(-1))).alias("kind"),
-                    F.when(F.col("belief") == 1, 1.0).otherwise(F.coalesce("score", F.lit(0.0))).alias("belief"))
+            .select("value", "pattern", "seed", F.when(F.col("seed"), F.col("kind")).otherwise(F.coalesce("as_kind", F.lit(-1))).alias("kind"),
+                    F.when(F.col("seed"), 1.0).otherwise(F.coalesce("score", F.lit(0.0))).alias("belief"))
     return values.select("value", F.col("as_kind").alias("kind"))
 
 

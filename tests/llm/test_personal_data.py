@@ -66,6 +66,15 @@ def test_contexts_find_other_forms(spark):
     assert all(clean[i].text == texts[i] and clean[i].base == "other" for i in range(80, 90))
 
 
+def test_values_in_many_good_contexts_stay(spark):
+    """Made-up numbers: a hotline without country code stands in twenty contexts that are full of phone numbers."""
+    texts = [f"office{c} call +1 {200 + c}-555-{1000 + i} now" for c in range(20) for i in range(10)]
+    texts += [f"office{c} call 212-555-0199 now" for c in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    spans = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data(docs).collect()}
+    assert all(spans[i] == [(3, texts[i].index("212"), texts[i].index(" now"))] for i in range(200, 220))
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a@b.c"), (1, "a@b.c"), (None, "a@b.c")], "doc_id long, text string")
     assert [len(r.spans) for r in personal_data(docs).collect()] == [1, 1, 1]
