@@ -60,20 +60,32 @@ SPELLINGS = [
     ("per cent", "percent"),
 ]
 
-_COPYRIGHT = r"^(portions )?(copyright( c)?|c) ([0-9]{4}|by )|^all rights reserved$"
+_RESERVED = r"^(portions )?(copyright( c)?|c) ([0-9]{4}|by )|^all rights reserved$"
+#: Words after "copyright" in the wording of licences themselves, where no holder is named.
+_WORDING = ("notices?|holders?|holdership|doctrines?|if|owners?|owned|licen[sc]es?|licensed|laws?|acts?|treaty|treaties|statements?|interests?|rights?|"
+            "permissions?|disclaimers?|claims?|infringement|protections?|status|on|in|to|for|and|or|is|are|as|that|the software|"
+            "the program|the library|the work|under|with|does|resulting|applicable|patents?")
+#: A copyright word or sign at the start of a line, and a holder after it.
+_HOLDER = (r"^[\s#*/;%.\-]*(?i:portions\s+)?(?:"
+           r"(?i:©|&copy;|copyright\s*(?:©|&copy;|\(c\)))(?!\s*(?i:<?(?:year|19xx|19yy)>?(?:\s+<?name(?:\s+of\b|$)|$)))"
+           rf"|(?i:copyright):?\s+(?!(?i:{_WORDING})(?![\p{{L}}\p{{N}}]))[\p{{L}}\p{{N}}<\[{{]"
+           r"|\([cC]\)\s*(?!(?:You|Contributor|If|Each|Any|An?|In|For|It|This|All|No|To|Under)\s)\p{Lu})")
+
+
+def _spelled(plain: Column) -> Column:
+    return reduce(lambda t, s: F.replace(t, F.lit(s[0]), F.lit(s[1])), SPELLINGS, plain)
 
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines in canonical form; copyright lines and lines without words are empty."""
     def canonical(line: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
-        plain = reduce(lambda t, s: F.replace(t, F.lit(s[0]), F.lit(s[1])), SPELLINGS, plain)
-        return F.when(plain.rlike(_COPYRIGHT), "").otherwise(plain)
+        plain = _spelled(F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")))
+        return F.when(plain.rlike(_RESERVED) | line.rlike(_HOLDER), "").otherwise(plain)
     return F.transform(F.split(text, "\n", -1), canonical)
 
 
 def _whole(lines: Column) -> Column:
-    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    return _spelled(F.array_join(F.filter(lines, lambda line: line != ""), " "))  # spellings broken over lines
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]] = KNOWN) -> DataFrame:

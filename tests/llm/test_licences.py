@@ -11,3 +11,14 @@ def test_variants_match_and_other_texts_do_not(spark):
     got = sorted(map(tuple, licence_matches(docs).collect()), key=str)
     assert got == sorted([(0, None, "MIT"), (2, 1, "Apache-2.0"), (2, 1, "Apache-2.0"), (7, None, "MIT"), (7, 0, "MIT")], key=str)
     assert licence_matches(docs.limit(0)).collect() == []
+
+
+def test_copyright_lines_in_any_form(spark):
+    """Made-up holders; the licence's own lines about copyright count, wherever they are broken."""
+    mit = KNOWN[0][1]
+    lines = ["Copyright (c) Microsoft Corporation.", "Copyright The Authors", "(c) Jane Doe", "© 2020 Jane Doe", "© Jane Doe",
+             "# Copyright: Élan Ltd", "Copyright (c) [year] [fullname]"]
+    texts = [f"{line}\n\n{mit}" for line in lines]
+    texts += [mit.replace(" copyright", "\ncopyright").replace(" COPYRIGHT", "\nCOPYRIGHT"), mit.replace("The above copyright notice", "")]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in licence_matches(docs).collect() if r.line is None) == [*range(len(lines) + 1)]
