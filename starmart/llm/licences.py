@@ -8,6 +8,7 @@ their digests are joined to those of known licences.
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,25 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
+_UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or
+authors of this software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software under
+copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 #: Licence and text: whole licences, with and without their title, and usual one-line notices.
 KNOWN = [
     ("MIT", _MIT),
     ("MIT", "MIT License " + _MIT),
     ("MIT", "The MIT License (MIT) " + _MIT),
+    ("Unlicense", _UNLICENSE),
+    ("Unlicense", _UNLICENSE + " For more information, please refer to <http://unlicense.org/>"),
+    ("Unlicense", _UNLICENSE + " For more information, please refer to <https://unlicense.org>"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
@@ -50,6 +65,9 @@ KNOWN = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 ]
 
+#: Licence and digest of whole texts in canonical form, with and without title or appendix.
+_DIGESTS = Path(__file__).with_name("licence_digests.tsv")
+
 #: Spellings that mean the same, after case and punctuation are gone.
 SPELLINGS = [
     ("licence", "license"),
@@ -62,14 +80,14 @@ SPELLINGS = [
 
 _RESERVED = r"^(portions )?(copyright( c)?|c) ([0-9]{4}|by )|^all rights reserved$"
 #: Words after "copyright" in the wording of licences themselves, where no holder is named.
-_WORDING = ("notices?|holders?|holdership|doctrines?|if|owners?|owned|licen[sc]es?|licensed|laws?|acts?|treaty|treaties|statements?|interests?|rights?|"
+_WORDING = ("notices?|holders?|ownership|doctrines?|if|owners?|owned|licen[sc]es?|licensed|laws?|acts?|treaty|treaties|statements?|interests?|rights?|"
             "permissions?|disclaimers?|claims?|infringement|protections?|status|on|in|to|for|and|or|is|are|as|that|the software|"
             "the program|the library|the work|under|with|does|resulting|applicable|patents?")
 #: A copyright word or sign at the start of a line, and a holder after it.
 _HOLDER = (r"^[\s#*/;%.\-]*(?i:portions\s+)?(?:"
            r"(?i:©|&copy;|copyright\s*(?:©|&copy;|\(c\)))(?!\s*(?i:<?(?:year|19xx|19yy)>?(?:\s+<?name(?:\s+of\b|$)|$)))"
            rf"|(?i:copyright):?\s+(?!(?i:{_WORDING})(?![\p{{L}}\p{{N}}]))[\p{{L}}\p{{N}}<\[{{]"
-           r"|\([cC]\)\s*(?!(?:You|Contributor|If|Each|Any|An?|In|For|It|This|All|No|To|Under)\s)\p{Lu})")
+           r"|\([cC]\)\s*(?!(?:You|Contributor|Representations|If|Each|Any|An?|In|For|It|This|All|No|To|Under)[\s.])\p{Lu})")
 
 
 def _spelled(plain: Column) -> Column:
@@ -88,15 +106,20 @@ def _whole(lines: Column) -> Column:
     return _spelled(F.array_join(F.filter(lines, lambda line: line != ""), " "))  # spellings broken over lines
 
 
-def known_digests(spark: SparkSession, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
-    """(licence, digest) of the known texts: a table of fixed size."""
-    texts = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in known])
-    return spark.range(1).select(F.explode(texts).alias("k")) \
-        .select("k.licence", F.sha2(_whole(canonical_lines(F.col("k.text"))), 256).alias("digest")).distinct()
+def known_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
+    """(licence, digest) of the known texts, or of KNOWN and the stored digests: a table of fixed size."""
+    texts = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in known or KNOWN])
+    digests = spark.range(1).select(F.explode(texts).alias("k")) \
+        .select("k.licence", F.sha2(_whole(canonical_lines(F.col("k.text"))), 256).alias("digest"))
+    if known is None:
+        stored = F.split(F.lit(_DIGESTS.read_text().strip()), "\n")
+        digests = digests.union(spark.range(1).select(F.explode(stored).alias("k"))
+                                .select(F.split_part("k", F.lit("\t"), F.lit(1)), F.split_part("k", F.lit("\t"), F.lit(2))))
+    return digests.distinct()
 
 
 def licence_matches(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                    known: list[tuple[str, str]] = KNOWN) -> DataFrame:
+                    known: list[tuple[str, str]] | None = None) -> DataFrame:
     """(key, line, licence) for every text, and every line of a text, that is a known licence.
 
     ``line`` counts from 0; it is null where the whole text is the licence.
