@@ -1,17 +1,20 @@
 """Words and n-grams of texts as 64-bit digests, computed in bulk with numpy.
 
-Words are runs of bytes other than blank and the controls 0x09-0x0D.  The same
-word has the same digest in every process, so digests can be joined and
-counted by Spark instead of the words themselves.
+Words are runs of bytes other than separators, by default blank and the
+controls 0x09-0x0D.  The same word has the same digest in every process, so
+digests can be joined and counted by Spark instead of the words themselves.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 
-_SPACE = re.compile(rb"[ \t-\r]")
+SPACES = b" \t\n\x0b\x0c\r"
+#: All ASCII characters but letters and digits.
+NOT_ALPHANUMERIC = bytes(i for i in range(128) if not chr(i).isalnum())
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _U = np.uint64
@@ -27,13 +30,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _byte_codes() -> np.ndarray:
+@lru_cache
+def _byte_codes(separators: bytes) -> tuple[np.ndarray, re.Pattern]:
+    """A code for every byte, 0 for separators, and a pattern that finds one of these."""
     codes = mix(np.arange(1, 257, dtype=_U) * _U(_BASE))
-    codes[[9, 10, 11, 12, 13, 32]] = 0
-    return codes
+    codes[list(separators)] = 0
+    return codes, re.compile(b"[" + re.escape(separators) + b"]")
 
 
-_CODES = _byte_codes()
 _POWERS = {"n": 0}
 
 
@@ -48,19 +52,20 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def word_digests(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_digests(data: bytes, separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """Digest and byte offset of every word of ``data``.
 
-    Works through blocks cut at white space, so memory does not follow the
+    Works through blocks cut at separators, so memory does not follow the
     length of the text.
     """
+    table, separator = _byte_codes(separators)
     digests, offsets, pos = [], [], 0
     while pos < len(data):
         end = min(len(data), pos + _BLOCK)
         if end < len(data):
-            cut = _SPACE.search(data, end)
+            cut = separator.search(data, end)
             end = cut.start() if cut else len(data)
-        codes = _CODES[np.frombuffer(data, np.uint8, end - pos, pos)]
+        codes = table[np.frombuffer(data, np.uint8, end - pos, pos)]
         word = codes != 0
         first = np.flatnonzero(word[1:] & ~word[:-1]) + 1
         if word[0]:
@@ -76,12 +81,12 @@ def word_digests(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(digests), np.concatenate(offsets)
 
 
-def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def words_of(texts: list[bytes], separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """Word digests of all texts in one array, and where each text's words begin.
 
     Text i has the digests ``[bounds[i]:bounds[i + 1]]``.
     """
-    digests, offsets = word_digests(b"\n".join(texts))
+    digests, offsets = word_digests(b"\n".join(texts), separators)
     ends = np.cumsum([len(t) + 1 for t in texts]) if texts else np.empty(0, np.int64)
     return digests, np.concatenate([[0], np.searchsorted(offsets, ends)]).astype(np.int64)
 
