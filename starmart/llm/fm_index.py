@@ -30,6 +30,17 @@ class WaveletMatrix:
             place = np.where((symbol >> level) & 1 == 1, zeros + ones, place - ones)
         return place
 
+    def read(self, place: np.ndarray) -> np.ndarray:
+        """The symbols at these places."""
+        symbol = np.zeros(len(place), np.int64)
+        for level, words, before, zeros in self.levels:
+            word, at = place >> 6, (place & 63).astype(_U)
+            one = (words[word] >> at) & _U(1) == 1
+            ones = before[word] + np.bitwise_count(words[word] & ((_U(1) << at) - _U(1)))
+            symbol |= one.astype(np.int64) << level
+            place = np.where(one, zeros + ones, place - ones)
+        return symbol
+
 
 class PassageIndex:
     """Index of passages that answers which passages hold each run of ``window`` words.
