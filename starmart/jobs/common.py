@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
+from starmart.operators.changes import apply_feeds
+from starmart.operators.quarantine import applicable
 from starmart.session import apply_defaults
 from starmart.sources.tables import Feeds, Sources
 
@@ -25,8 +27,9 @@ def feeds(spark: SparkSession, source_dir: str) -> Feeds:
     return Feeds.read(spark, source_dir)
 
 
-
 def changed_sources(src: Sources, fd: Feeds) -> Sources:
-    """The sources after all three change feeds (highest change_seq wins per key)."""
-    from starmart.operators.changes import apply_feeds
-    return apply_feeds(src, fd)
+    """The sources after all three change feeds (highest change_seq wins per key).
+
+    Malformed changes are left out, so their rows stay as earlier changes made them.
+    """
+    return apply_feeds(src, applicable(fd))

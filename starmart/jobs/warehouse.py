@@ -19,6 +19,7 @@ from starmart.operators import changes as C
 from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
 from starmart.operators.keys import assign_ids, max_id
+from starmart.operators.quarantine import quarantined_changes
 from starmart.operators.rekey import FACT_KEY, rekey_all
 from starmart.plans.checks import fact_orphans
 from starmart.plans.load import initial_load as load_star
@@ -51,10 +52,11 @@ def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _loaded_and_refreshed(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame]:
-    src = sources(spark, source_dir)
+    src, fd = sources(spark, source_dir), feeds(spark, source_dir)
     wh = _new_warehouse(spark)
     load_star(wh, src, run_start())
-    summary = refresh_star(wh, changed_sources(src, feeds(spark, source_dir)), run_start())
+    wh.set_aside(quarantined_changes(fd))
+    summary = refresh_star(wh, changed_sources(src, fd), run_start())
     return wh, summary
 
 
@@ -295,7 +297,9 @@ new_providers AS (SELECT entity_id AS id FROM new_master WHERE entity = 'supplie
 new_staff AS (SELECT entity_id AS id FROM new_master WHERE entity = 'employee'),
 new_carriers AS (SELECT entity_id AS id FROM new_master WHERE entity = 'shipper'),
 new_orders AS ({APPLY_ORDER_CHANGES_SQL}),
-new_lines AS ({APPLY_LINE_CHANGES_SQL})"""
+valid_line_changes AS (SELECT * FROM line_changes
+                       WHERE op <> 'upsert' OR (order_id IS NOT NULL AND quantity IS NOT NULL AND discount IS NOT NULL)),
+new_lines AS ({APPLY_LINE_CHANGES_SQL.replace("line_changes", "valid_line_changes")})"""
 
 REFRESH_FACT_SALES_SQL = f"""WITH {_NEW_SOURCE_TABLES},
 {resolved_lines_sql("new_lines", "new_orders", "new_customers", "new_products", "purchase_orders",

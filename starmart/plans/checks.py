@@ -50,9 +50,7 @@ def dimension_problems(table: str, d: DataFrame) -> list[str]:
 
 def _fact_problems(fact: DataFrame, dims: dict[str, DataFrame]) -> list[str]:
     """NULL keys and keys without a dimension row, in one pass over the fact."""
-    # Measures copied from the source line may be NULL when the source gives
-    # NULL (a line change without quantity); every key and id is required.
-    required = [c for c in fact.columns if c not in ("line_amount", "quantity")]
+    required = [c for c in fact.columns if c != "line_amount"]  # unknown where a line has no price
     x = fact
     for col, table in FACT_KEYS.items():
         ids = dims[table].select(F.col("id").alias(f"__{col}"), F.lit(True).alias(f"__has_{col}"))

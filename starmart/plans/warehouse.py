@@ -18,6 +18,7 @@ from starmart.schemas import WAREHOUSE_SCHEMAS
 
 FACT = "fact_sales"
 REJECTS = "fact_rejects"
+QUARANTINE = "change_quarantine"
 RUN_LOG = "refresh_log"
 WRITE_LOG = "write_log"
 WRITE_LOG_SCHEMA = "staged string, table_name string, years array<int>, done boolean, at timestamp"
@@ -124,5 +125,12 @@ class Warehouse:
             rows.limit(0).drop("order_year").write.mode("overwrite") \
                 .parquet(f"{self.path(table)}/order_year={year}")
 
+    def set_aside(self, changes: DataFrame) -> None:
+        """Keep malformed changes (feed, change_seq, reason) that are not in the quarantine table yet."""
+        if self.exists(QUARANTINE):
+            known = self.spark.read.schema(changes.schema).parquet(self.path(QUARANTINE))
+            changes = changes.join(known, ["feed", "change_seq"], "left_anti")
+        changes.write.mode("append").parquet(self.path(QUARANTINE))
+
     def count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from starmart.schemas import FEED_SCHEMAS, FEEDS
 from starmart.sources.streams import feed_stream
-from starmart.streaming.quarantine import quarantine_reason
+from starmart.operators.quarantine import quarantine_reason
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

@@ -30,7 +30,7 @@ from starmart.schemas import FEED_SCHEMAS, FEEDS
 from starmart.session import path_exists
 from starmart.sources.streams import feed_stream
 from starmart.sources.tables import Feeds, Sources
-from starmart.streaming.quarantine import quarantine_reason
+from starmart.operators.quarantine import quarantine_reason
 from starmart.streaming.scope import affected_orders, scoped_sources
 
 
