@@ -79,6 +79,12 @@ def sales_by_category_quarter(spark: SparkSession, source_dir: str) -> DataFrame
     return R.by_category_quarter(facts, src.catalog_products)
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by order year, customer country and product category, with every subtotal."""
+    src, facts = _facts(spark, source_dir)
+    return R.cube(facts, src.catalog_products)
+
+
 def sales_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, quantity and revenue per year and Sunday-based week."""
     return R.by_week(_facts(spark, source_dir)[1])
@@ -217,6 +223,11 @@ SELECT {_CATEGORY} AS category_name, CAST(year(order_date) AS INTEGER) AS year,
        CAST(quarter(order_date) AS INTEGER) AS quarter, {_MEASURES}
 FROM facts f LEFT JOIN catalog_products p ON p.id = f.product_id GROUP BY 1, 2, 3"""
 
+SALES_CUBE_SQL = f"""{_FACTS}
+SELECT order_year, country, {_CATEGORY} AS category_name, {_MEASURES}, count(DISTINCT order_id) AS orders
+FROM facts f LEFT JOIN catalog_products p ON p.id = f.product_id
+GROUP BY CUBE (order_year, country, {_CATEGORY})"""
+
 SALES_BY_WEEK_SQL = f"""{_FACTS}
 SELECT CAST(year(order_date) AS INTEGER) AS year,
        CAST(strftime(order_date, '%U') AS INTEGER) AS week, {_MEASURES}

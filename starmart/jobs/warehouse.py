@@ -21,6 +21,7 @@ from starmart.operators import facts as FX
 from starmart.operators.keys import assign_ids, max_id
 from starmart.operators.quarantine import quarantined_changes
 from starmart.operators.rekey import FACT_KEY, rekey_all
+from starmart.plans.catalog import filled_columns, publish_star
 from starmart.plans.checks import fact_orphans
 from starmart.plans.load import initial_load as load_star
 from starmart.plans.load import load_dimension_table
@@ -51,6 +52,19 @@ def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_star(wh, sources(spark, source_dir), run_start())
 
 
+def catalog_star(spark: SparkSession, source_dir: str, namespace: str | None = None,
+                 replace: bool = False) -> DataFrame:
+    """Load the star and publish it under table names; the non-null values of every column, by name.
+
+    Without a ``namespace`` the star gets a new one of its own.
+    """
+    wh = _new_warehouse(spark)
+    load_star(wh, sources(spark, source_dir), run_start())
+    namespace = namespace or f"star_{wh.root.rsplit('-', 1)[-1]}"
+    publish_star(wh, namespace, replace)
+    return filled_columns(spark, namespace)
+
+
 def _loaded_and_refreshed(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame]:
     src, fd = sources(spark, source_dir), feeds(spark, source_dir)
     wh = _new_warehouse(spark)

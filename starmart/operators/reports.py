@@ -128,6 +128,26 @@ def by_category_quarter(facts: DataFrame, products: DataFrame) -> DataFrame:
     return roll_up(x, ["category_name", "year", "quarter"])
 
 
+def cube(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales by order year, country and category with every subtotal; NULL marks a column totalled over.
+
+    An order has one year and one country but any number of categories.  So
+    facts are summed per order and category first, and one row of each order is
+    marked: totals over all categories count the marked rows, the others count
+    all rows.  Distinct orders then add up like the other measures, and every
+    task combines all levels before the shuffle.
+    """
+    facts = facts.select("order_id", "order_year", "country", "product_id", "quantity", "line_amount")
+    per_order = facts.join(_categories(products), "product_id", "left").repartition("order_id") \
+        .groupBy("order_id", "order_year", "country", "category_name").agg(*measures())
+    one = F.row_number().over(Window.partitionBy("order_id").orderBy("category_name")) == 1
+    orders = F.when(F.grouping("category_name") == 1, F.count_if("one")).otherwise(F.count(F.lit(1)))
+    return per_order.withColumn("one", one).cube("order_year", "country", "category_name").agg(
+        F.sum("lines").cast("bigint").alias("lines"), orders.alias("orders"),
+        F.sum("quantity").cast("decimal(28,4)").alias("quantity"),
+        F.sum("revenue").cast("decimal(29,4)").alias("revenue"))
+
+
 def by_week(facts: DataFrame) -> DataFrame:
     return with_calendar(facts).groupBy("year", "week").agg(*measures())
 
