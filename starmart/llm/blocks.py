@@ -24,6 +24,7 @@ from starmart.session import scratch_path
 
 BLOCK_BYTES = 6_000_000
 REQUESTS = "block bigint, bucket int, keys binary, counts binary"
+REQUEST_SCHEMA = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 TOTALS = "block bigint, bucket int, totals binary, kinds bigint, mass bigint"
 
 
@@ -75,16 +76,18 @@ def unpacked(data: bytes) -> pa.Table:
 class KeySpace:
     """How digests are cut into ranges (buckets) and keys of ``width`` bytes within them.
 
-    The number of buckets follows the number of blocks, so a bucket holds
-    about as many keys at every size of corpus.
+    There is a bucket for every few blocks, so a bucket holds about as many
+    keys at every size of corpus.  Keys get narrower where there are so many
+    buckets that both would not fit 64 bits.
     """
 
     bits: int
     width: int
 
     @classmethod
-    def of(cls, blocks: DataFrame, width: int) -> "KeySpace":
-        return cls(max(4, min(64 - 8 * width, blocks.count().bit_length())), width)
+    def of(cls, blocks: DataFrame, width: int, blocks_per_bucket: int = 2) -> "KeySpace":
+        bits = max(4, (blocks.count() // blocks_per_bucket).bit_length())
+        return cls(bits, min(width, (64 - bits) // 8))
 
     def keys(self, digests: np.ndarray) -> np.ndarray:
         return digests >> np.uint64(64 - self.bits - 8 * self.width)
@@ -94,11 +97,23 @@ class KeySpace:
         edges = np.arange((1 << self.bits) + 1, dtype=np.float64) * 2.0 ** (8 * self.width)
         cuts = np.searchsorted(keys, edges[:-1].astype(np.uint64)).tolist() + [len(keys)]
         raw = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :self.width]
-        counts = counts.astype("<u4")
         for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
                 yield {"block": block, "bucket": bucket, "keys": raw[a:b].tobytes(),
-                       "counts": counts[a:b].tobytes()}
+                       "counts": packed(counts[a:b])}
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 with no more bytes each than the greatest needs, after one byte that says how many."""
+    most = int(numbers.max(initial=0))
+    width = next(w for w in (1, 2, 4, 8) if most < 1 << 8 * w)
+    return bytes([width]) + numbers.astype(f"<u{width}").tobytes()
+
+
+def numbers_of(data: pa.Buffer) -> np.ndarray:
+    """What ``packed`` was given."""
+    width = data[0]
+    return np.frombuffer(data, f"<u{width}", offset=1).astype(np.int64)
 
 
 def ask_totals(blocks: DataFrame, space: KeySpace,
@@ -110,29 +125,30 @@ def ask_totals(blocks: DataFrame, space: KeySpace,
 
     ``digests(docs)`` gives a block's sorted distinct keys and their counts.
     """
-    schema = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("keys", pa.binary()),
-                        ("counts", pa.binary())])
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, data in zip(batch["block"].to_pylist(), batch["docs"]):
                 keys, counts = digests(unpacked(data.as_buffer()))
-                yield pa.RecordBatch.from_pylist(list(space.ask(block, keys, counts)), schema)
+                yield pa.RecordBatch.from_pylist(list(space.ask(block, keys, counts)), REQUEST_SCHEMA)
+
+    return totalled(blocks.mapInArrow(ask, REQUESTS), space)
+
 
+def totalled(requests: DataFrame, space: KeySpace) -> DataFrame:
+    """The answers to all requests, bucket by bucket."""
     def answer(rows: pa.Table) -> pa.Table:
         keys = [_widened(k.as_buffer(), space.width) for k in rows["keys"]]
-        counts = np.concatenate([np.frombuffer(c.as_buffer(), "<u4") for c in rows["counts"]])
         found, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(place, counts, len(found))
+        totals = np.zeros(len(found), np.int64)
+        np.add.at(totals, place, np.concatenate([numbers_of(c.as_buffer()) for c in rows["counts"]]))
         once = np.zeros((2, len(keys)), np.int64)
         once[:, 0] = np.count_nonzero(totals), totals.sum()
-        totals = totals.clip(max=2 ** 32 - 1).astype("<u4")[place]
-        parts = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+        parts = np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({"block": rows["block"], "bucket": rows["bucket"],
-                         "totals": pa.array([p.tobytes() for p in parts], pa.binary()),
+                         "totals": pa.array([packed(p) for p in parts], pa.binary()),
                          "kinds": once[0], "mass": once[1]})
 
-    return blocks.mapInArrow(ask, REQUESTS).groupBy("bucket").applyInArrow(answer, TOTALS)
+    return requests.groupBy("bucket").applyInArrow(answer, TOTALS)
 
 
 def _widened(data: pa.Buffer, width: int) -> np.ndarray:
@@ -145,9 +161,9 @@ def _widened(data: pa.Buffer, width: int) -> np.ndarray:
 def answered(rows: pa.Table, column: str = "totals") -> np.ndarray:
     """A block's totals in the order of its sorted distinct keys."""
     if not rows.num_rows:
-        return np.empty(0, np.uint32)
+        return np.empty(0, np.int64)
     rows = rows.sort_by("bucket")
-    return np.concatenate([np.frombuffer(t.as_buffer(), "<u4") for t in rows[column]])
+    return np.concatenate([numbers_of(t.as_buffer()) for t in rows[column]])
 
 
 def raw_texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:

@@ -91,6 +91,13 @@ def words_of(texts: list[bytes], separators: bytes = SPACES) -> tuple[np.ndarray
     return digests, np.concatenate([[0], np.searchsorted(offsets, ends)]).astype(np.int64)
 
 
+def run_digests(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Digest of each run ``words[start:start + length]``, of any length, in its order."""
+    up, down = _powers(len(words) + 1)
+    sums = np.concatenate([np.zeros(1, _U), np.cumsum(words * up[:len(words)])])
+    return mix((sums[starts + lengths] - sums[starts]) * down[starts] + lengths.astype(_U))
+
+
 def gram_digests(words: np.ndarray, n: int) -> np.ndarray:
     """Digest of every run of n consecutive words."""
     if len(words) < n:

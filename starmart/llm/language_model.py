@@ -25,7 +25,7 @@ _END = mix(np.array([0xE2D], _U))[0]
 #: Single tokens have digests in the upper half of the key space, pairs in the lower half.
 _TOP = _U(1 << 63)
 #: Steps for each doubling when chances are grouped to learn the weights.
-_GRAIN = 8
+_GRAIN = 4
 TURNS = 100
 
 
@@ -114,8 +114,8 @@ def language_model_scores(docs: DataFrame, held_out: str, key: str = "doc_id", t
         return pa.table({"cell": found, "n": often})
 
     # cells are 64 buckets by some hundred steps for each chance, however large the corpus
-    cells = np.array(together.applyInArrow(group, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect(),
-                     np.int64).reshape(-1, 2)
+    found = together.applyInArrow(group, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = np.column_stack([found["cell"].to_numpy(), found["n"].to_numpy()])
     steps = np.stack([(cells[:, 0] >> 13) & 8191, cells[:, 0] & 8191], axis=1)
     chances = np.where(steps > 0, 2.0 ** ((steps - 2000) / _GRAIN), 0)
     weights = mixture_weights(np.column_stack([cells[:, 0] >> 26, chances, cells[:, 1]]))

@@ -2,10 +2,10 @@
 
 A host's menus, notices and footers are lines that stand in many of its
 documents.  Every normalised line is counted by the distinct documents of its
-host; lines above the limit are removed, and a document that loses most of its
-words with them is rejected.  Copies of a document, edited or not, also share
-their lines.  So near duplicates, as the similarity join finds them, count as
-one document; only documents with a line that could pass the limit are joined.
+host, exact copies of a text as one.  Lines above the limit are removed from all
+documents but the first that has them, and a document that loses most of its
+words is rejected.  So a page that a host repeats with small changes is still
+kept once.
 """
 
 from __future__ import annotations
@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 
 from starmart.llm.blocks import sliced, stored
 from starmart.llm.hashing import gram_digests, words_of
-from starmart.llm.ngram_join import near_duplicates
 from starmart.session import table_path
 
 MIN_WORDS = 20
 #: Highest percentage of words that may lie in repeated windows of eight words.
 MAX_REPEATED = 30
 WINDOW = 8
-#: A line may stand in this many documents of a host, near duplicates counted once.
+#: A line may stand in this many distinct documents of a host.
 MAX_DOCUMENTS = 20
 #: A document is rejected when it loses at least this percentage of its words.
 MAX_REMOVED = 67
@@ -102,9 +101,9 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", h
     """One row per row of ``docs``: key, counts, removed lines and whether the document is kept.
 
     ``removed_lines`` holds the places (from 0, split at \\n) of lines that more
-    than ``max_documents`` documents of the host have, near duplicates counted
-    once; ``removed_words`` are the words in them.  A document is kept if
-    it has at least 20 words, at most 30 % of them in repeated windows of eight
+    than ``max_documents`` distinct texts of the host have; ``removed_words`` are
+    the words in them.  The document with the smallest key keeps such a line,
+    and so do its exact copies.  A document is kept if it has at least 20 words, at most 30 % of them in repeated windows of eight
     words, and loses less than ``max_removed`` % of them.  A null text is empty
     and fails; rows without a host are one host of their own.  Repeated rows
     get a row each; other columns are ignored, whatever their names.
@@ -116,30 +115,23 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", h
 
 def _keyed(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
     return docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"),
-                       F.col(host).cast("string").alias("host"), _digest(key, text, host).alias("digest"))
+                       F.col(host).cast("string").alias("host"), F.xxhash64(F.col(text)).alias("digest"))
 
 
-def _digest(key: str, text: str, host: str) -> Column:
-    return F.xxhash64(F.col(key).cast("bigint"), F.col(text), F.col(host).cast("string"))
-
-
-def _repeated_lines(lines: DataFrame, docs: DataFrame, max_documents: int) -> DataFrame:
-    """(line) of the lines that stand in more than ``max_documents`` documents, near duplicates counted once."""
-    lines = lines.where("first").select("line", "digest")
-    often = lines.groupBy("line").count().where(F.col("count") > max_documents).select("line")
-    held = stored(lines.join(often, "line"), "frequent-lines")
-    holders = docs.select("digest", "text").join(held.select("digest").distinct(), "digest", "left_semi")
-    groups = near_duplicates(holders, "digest").groupBy("digest").agg(F.min("component_id").alias("document"))
-    return held.join(groups, "digest").select("line", "document").distinct() \
-        .groupBy("line").count().where(F.col("count") > max_documents).select("line")
+def _repeated_lines(lines: DataFrame, max_documents: int) -> DataFrame:
+    """(line, keeper): lines in more than ``max_documents`` distinct texts, and the text that keeps each."""
+    texts = lines.where("first").groupBy("line", "digest").agg(F.min("doc_id").alias("doc_id"))
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("digest"))
+    return texts.groupBy("line").agg(F.count("*").alias("n"), F.min_by("digest", order).alias("keeper")) \
+        .where(F.col("n") > max_documents).select("line", "keeper")
 
 
 def _verdicts(docs: DataFrame, max_documents: int, max_removed: int) -> DataFrame:
     rows = line_statistics(docs)
-    lines = rows.select("row", "digest", "host", F.explode("lines").alias("l")) \
-        .select("row", "digest", "l.place", "l.words", "l.first",
+    lines = rows.select("row", "digest", "doc_id", "host", F.explode("lines").alias("l")) \
+        .select("row", "digest", "doc_id", "l.place", "l.words", "l.first",
                 F.xxhash64(F.coalesce("host", F.lit("")), F.col("host").isNull(), "l.line").alias("line"))
-    removed = lines.join(_repeated_lines(lines, docs, max_documents), "line").groupBy("row") \
+    removed = lines.join(_repeated_lines(lines, max_documents), "line").where("digest <> keeper").groupBy("row") \
         .agg(F.sort_array(F.collect_list("place")).alias("removed_lines"), F.sum("words").alias("removed_words"))
     n = F.col("n_words")
     return rows.drop("lines").join(removed, "row", "left") \
@@ -150,12 +142,25 @@ def _verdicts(docs: DataFrame, max_documents: int, max_removed: int) -> DataFram
 
 def kept_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """The documents that pass, without the lines above the limit; all columns stay."""
-    verdicts = _verdicts(_keyed(docs, key, text, host), MAX_DOCUMENTS, MAX_REMOVED) \
-        .where("kept").select(F.col("digest").alias("__digest"), F.col("removed_lines").alias("__removed")) \
+    def digest(key: Column, text: Column, host: Column) -> Column:
+        return F.xxhash64(key, text, host).alias("__digest")
+
+    verdicts = _verdicts(_keyed(docs, key, text, host), MAX_DOCUMENTS, MAX_REMOVED).where("kept") \
+        .select(digest(F.col("doc_id"), F.col("digest"), F.col("host")), F.col("removed_lines").alias("__removed")) \
         .dropDuplicates(["__digest"])  # equal rows have equal verdicts
-    left = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("__removed", i)), "\n")
-    return docs.withColumn("__digest", _digest(key, text, host)).join(verdicts, "__digest") \
-        .withColumn(text, F.when(F.col("__removed").isNull(), F.col(text)).otherwise(left)).select(docs.columns)
+    own = digest(F.col(key).cast("bigint"), F.xxhash64(F.col(text)), F.col(host).cast("string"))
+    passed, names = docs.select("*", own).join(verdicts, "__digest").drop("__digest"), docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            texts = batch[text].to_pylist()
+            for i, gone in enumerate(batch["__removed"].to_pylist()):
+                if gone:
+                    gone = set(gone)
+                    texts[i] = "\n".join(line for place, line in enumerate(texts[i].split("\n")) if place not in gone)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == text else batch[c] for c in names], names)
+
+    return passed.mapInArrow(cut, docs.schema)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -104,27 +104,30 @@ def _shingle_sets(blocks: DataFrame, similarity: int) -> DataFrame:
         part = unpacked(block["docs"][0].as_buffer())
         found = [*_shingles(raw_texts(part["text"]))]
         keys, totals = np.unique(space.keys(np.concatenate(found))), answered(totals)
-        out = []
-        for doc_id, grams in zip(part["doc_id"].to_pylist(), found):
-            n = len(grams)
-            row = {"doc_id": doc_id, "n_shingles": n, "class": None, "grams": None, "prefix": []}
+        classes, sets, firsts, places = [], [], [], []
+        for grams in found:
+            n, own, rare = len(grams), None, np.empty(0, np.uint64)
+            shared = np.empty(0, np.int64)
             if n:
-                row["class"] = int((np.add.reduce(mix(grams)) ^ np.uint64(n)).view(np.int64))
                 often = totals[np.searchsorted(keys, space.keys(grams))]
                 order = (np.minimum(often, 65535).astype(np.uint64) << np.uint64(47)) | (grams >> np.uint64(17))
                 order.sort()
                 order = order[:n - (similarity * n + 99) // 100 + 1]
                 shared = np.flatnonzero(order >> np.uint64(47) > 1)
+                rare = order[shared]
                 if len(shared):
-                    row["prefix"] = [{"gram": g, "place": p} for g, p in zip(order[shared].tolist(), shared.tolist())]
-                    row["grams"] = (grams >> np.uint64(64 - 8 * _SET_BYTES)).astype("<u8").view(np.uint8) \
+                    own = (grams >> np.uint64(64 - 8 * _SET_BYTES)).astype("<u8").view(np.uint8) \
                         .reshape(-1, 8)[:, :_SET_BYTES].tobytes()
-            out.append(row)
-        return pa.Table.from_pylist(out, schema)
+            classes.append(int((np.add.reduce(mix(grams)) ^ np.uint64(n)).view(np.int64)) if n else None)
+            sets.append(own)
+            firsts.append(rare.view(np.int64))
+            places.append(shared.astype(np.int32))
+        prefix = pa.StructArray.from_arrays([pa.array(np.concatenate(firsts)), pa.array(np.concatenate(places))], ["gram", "place"])
+        cuts = np.concatenate([[0], np.cumsum([len(p) for p in places])]).astype(np.int32)
+        return pa.table({"doc_id": part["doc_id"], "n_shingles": pa.array([len(g) for g in found], pa.int64()),
+                         "class": pa.array(classes, pa.int64()), "grams": pa.array(sets, pa.binary()),
+                         "prefix": pa.ListArray.from_arrays(cuts, prefix)})
 
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.int64()),
-                        ("grams", pa.binary()),
-                        ("prefix", pa.list_(pa.struct([("gram", pa.int64()), ("place", pa.int32())])))])
     totals = ask_totals(blocks, space, frequencies)
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(prefixes, _SETS)
 
@@ -157,21 +160,27 @@ def _linked_classes(sets: DataFrame, similarity: int, stage: Stage) -> DataFrame
     links = stage.put("links", verified(_once(pairs), whole, similarity))
     groups = connected_components(links)
 
-    # what is still apart: members outside the largest group of their shingle, against all others
+    # what is still apart: members of different groups, the smaller set against sets as large as its filters allow
     apart = posts.join(groups, posts["class"] == groups["node"], "left") \
         .select("gram", "class", "n", "place", F.coalesce("component", "class").alias("part"))
-    sizes = apart.groupBy("gram", "part").count()
-    main = sizes.groupBy("gram").agg(F.max(F.struct("count", "part")).alias("m"), F.count("*").alias("parts")) \
-        .where("parts > 1").select("gram", F.col("m.part").alias("main"))
-    apart = stage.put("apart", apart.join(main, "gram"))
-    x, y = apart.where("part <> main").alias("x"), apart.alias("y")
-    pairs = x.join(y, F.expr("x.gram = y.gram and x.part <> y.part and (y.part = y.main or x.class < y.class)")
+    several = apart.groupBy("gram").agg(F.min("part").alias("least"), F.max("part").alias("most")) \
+        .where("least <> most").select("gram")
+    apart = stage.put("apart", apart.join(several, "gram"))
+    largest = F.floor((F.col("n") - F.col("place")) * (100 + similarity) / similarity) - F.col("n")
+    x = apart.where(largest >= F.col("n")).withColumn("size", F.explode(F.sequence(_size(F.col("n")), _size(largest)))).alias("x")
+    y = apart.withColumn("size", _size(F.col("n"))).alias("y")
+    pairs = x.join(y, F.expr("x.gram = y.gram and x.size = y.size and x.part <> y.part and x.n <= y.n")
                    & _close(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), similarity)) \
         .select(F.col("x.class").alias("x"), F.col("y.class").alias("y"))
     more = verified(_once(pairs), whole, similarity)
     return connected_components(links.select("a", "b").union(more.select("a", "b")))
 
 
+def _size(n: Column) -> Column:
+    """A number that sets of about equal size share; it rises by one with every twentieth more."""
+    return F.floor(F.log(n.cast("double")) * 20)
+
+
 def _close(n: Column, place: Column, other_n: Column, other_place: Column, similarity: int) -> Column:
     """Length filter and positional filter for two sets that share a shingle at these places."""
     return ((F.least(n, other_n) * 100 >= F.greatest(n, other_n) * similarity)

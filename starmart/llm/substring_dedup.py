@@ -1,9 +1,12 @@
 """Remove passages of fifty words and more that an earlier document already has.
 
 Two documents that share fifty words in a row also share the rarest-looking
-eight words among them (the least digest), so passages are sent to shards by
-that digest, and only those whose digest occurs in several documents.  Each
-shard builds a compressed full-text index of its passages and reads them
+eight words among them (the least digest).  Where that digest occurs in several
+documents, the windows of fifty words around it are counted too, and only those
+that occur more than once are left.  So a passage that very many documents have
+is the same in all of them, whatever stands around it, and is sent once per
+block of documents.  Passages go to shards by their least digest.  Each shard
+builds a compressed full-text index of its passages and reads them
 against it, which tells for every window of fifty words the smallest document
 that has it.  The answers go back to the documents, where every word that such
 a window covers is removed.
@@ -19,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.blocks import KeySpace, answered, ask_totals, document_blocks, raw_texts, stored, unpacked
+from starmart.llm.blocks import (REQUEST_SCHEMA, REQUESTS, KeySpace, answered, ask_totals, document_blocks, raw_texts, stored, totalled,
+                                 unpacked)
 from starmart.llm.fm_index import PassageIndex
-from starmart.llm.hashing import gram_digests, mix, words_of
+from starmart.llm.hashing import gram_digests, mix, run_digests, words_of
 from starmart.session import table_path
 
 WINDOW = 50
@@ -55,14 +59,22 @@ class _Passages:
         for name in ("first", "windows", "owner", "anchor"):
             setattr(self, name, getattr(self, name)[chosen])
 
+    def window_digests(self) -> np.ndarray:
+        """A digest of the words of every window of every passage."""
+        at = _gathered(self.first, self.windows)
+        return run_digests(self.words, at, np.full(len(at), WINDOW))
+
+    def narrow(self, shared: np.ndarray) -> None:
+        """Leave only these windows, given one by one; a gap splits a passage."""
+        passage = np.repeat(np.arange(len(self.first)), self.windows)[shared]
+        at = _gathered(self.first, self.windows)[shared]
+        begin = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(passage, prepend=-1) != 0))
+        self.first, self.windows = at[begin], np.diff(begin, append=len(at))
+        self.owner, self.anchor = self.owner[passage[begin]], self.anchor[passage[begin]]
+
     def distinct(self, space: KeySpace, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Equal passages once: an example of each by shard, its least document, and each passage's place."""
-        lengths = self.windows + WINDOW - 1
-        digest = self.anchor ^ lengths.astype(_U)
-        for k in (0, 1, 2, 4):  # samples of the words, then all of them through their running sums
-            digest = mix(digest + self.words[self.first + np.minimum(lengths - 1, k * lengths // 5)])
-        sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix(gram_digests(self.words, 2)))])
-        digest = mix(digest ^ (sums[self.first + lengths - 1] - sums[self.first]))
+        digest = run_digests(self.words, self.first, self.windows + WINDOW - 1)
         shard = (self.anchor >> _U(64 - space.bits)).astype(np.int64)
         order = np.lexsort((doc_ids[self.owner], digest, shard))
         new = np.ones(len(order), bool)
@@ -121,13 +133,29 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
         once[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
         return np.unique(space.keys(anchor[once]), return_counts=True)
 
-    totals = stored(ask_totals(blocks, space, ask).select("block", "bucket", "totals"), "anchor-totals")
+    def often(digests: np.ndarray, totals: pa.Table) -> np.ndarray:
+        """Which of the digests that were asked for occur more than once."""
+        keys = space.keys(digests)
+        return answered(totals)[np.searchsorted(np.unique(keys), keys)] > 1 if len(keys) else np.empty(0, bool)
 
-    def shared(part: pa.Table, totals: pa.Table) -> tuple[_Passages, np.ndarray]:
+    def around_shared(part: pa.Table, totals: pa.Table) -> _Passages:
         found = _Passages(raw_texts(part["text"]))
-        keys = space.keys(found.anchor)
-        often = answered(totals)
-        found.keep(often[np.searchsorted(np.unique(keys), keys)] > 1 if len(keys) else np.empty(0, bool))
+        found.keep(often(found.anchor, totals))
+        return found
+
+    def ask_windows(block: pa.Table, totals: pa.Table) -> pa.Table:
+        found = around_shared(unpacked(block["docs"][0].as_buffer()), totals)
+        keys, counts = np.unique(space.keys(found.window_digests()), return_counts=True)
+        return pa.Table.from_pylist([*space.ask(block["block"][0].as_py(), keys, counts)], REQUEST_SCHEMA)
+
+    anchors = stored(ask_totals(blocks, space, ask).select("block", "bucket", "totals", F.lit(True).alias("anchors")), "anchor-totals")
+    windows = totalled(blocks.groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(ask_windows, REQUESTS), space)
+    windows = stored(windows.select("block", "bucket", "totals", F.lit(False).alias("anchors")), "window-totals")
+    totals = anchors.unionByName(windows)
+
+    def shared(part: pa.Table, totals: pa.Table) -> tuple[_Passages, np.ndarray]:
+        found = around_shared(part, totals.filter(totals["anchors"]))
+        found.narrow(often(found.window_digests(), totals.filter(pc.invert(totals["anchors"]))))
         return found, part["key"].fill_null(_LAST).to_numpy()
 
     def send(block: pa.Table, totals: pa.Table) -> pa.Table:
@@ -146,7 +174,7 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     asked = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         send, "block bigint, bucket int, lengths binary, docs binary, words binary")
     answers = asked.groupBy("bucket").applyInArrow(_answer_shard, "block bigint, bucket int, least binary")
-    back = answers.select("block", "bucket", "least", F.lit(None).cast("binary").alias("totals")) \
+    back = answers.select("block", "bucket", "least", F.lit(None).cast("binary").alias("totals"), F.lit(None).cast("boolean").alias("anchors")) \
         .unionByName(totals.withColumn("least", F.lit(None).cast("binary")))
 
     def remove(block: pa.Table, rows: pa.Table) -> pa.Table:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starmart.llm.blocks import REQUESTS, KeySpace, answered, packed, totalled
 from starmart.llm.language_model import language_model_scores, mixture_weights
 
 
@@ -63,3 +64,21 @@ def test_without_training_or_rows(spark):
     assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in got) == [(1, 0, 0), (3, 0, 0), (3, 0, 0)]
     assert all(math.isfinite(r.score) for r in got)
     assert language_model_scores(docs.limit(0), "held").collect() == []
+
+
+class Blocks:
+    """Stands in for a table of which only the number of rows matters."""
+
+    def __init__(self, n):
+        self.count = lambda: n
+
+
+def test_totals_have_no_upper_limit(spark):
+    """Made-up requests of two blocks whose counts add up to more than 32 bits hold."""
+    rows = [(b, 0, (7).to_bytes(6, "little") + (9).to_bytes(6, "little"), packed(np.array([2 ** 32 - 1 - b, 1]))) for b in range(2)]
+    answers = totalled(spark.createDataFrame(rows, REQUESTS), KeySpace(4, 6)).toArrow()
+    assert answered(answers.slice(0, 1)).tolist() == [2 ** 33 - 3, 2] and sum(answers["mass"].to_pylist()) == 2 ** 33 - 1
+
+
+def test_keys_and_buckets_fit_one_digest():
+    assert [KeySpace.of(Blocks(n), 6) for n in (1, 160, 10 ** 6)] == [KeySpace(4, 6), KeySpace(7, 6), KeySpace(19, 5)]

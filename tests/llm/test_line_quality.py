@@ -1,7 +1,7 @@
 import random
 import re
 
-from starmart.llm.line_quality import quality_verdicts
+from starmart.llm.line_quality import kept_documents, quality_verdicts
 
 WORD = re.compile("[^ \t-\r]+")
 
@@ -38,43 +38,54 @@ def test_counts_equal_plain_python(spark):
     assert got[len(texts) - 1].n_words == 27_000 and got[len(texts) - 1].kept
 
 
-def test_menu_lines_go_and_copies_stay(spark):
-    """Made-up pages: a host's menu around short texts, one host with copies, one without a name."""
-    rng = random.Random(4)
-    menu = sentence(rng, 40).replace("é", "e")
-    rows = [(i, f"{sentence(rng, 30)}\n{menu}\n{sentence(rng, 30)}", "menus") for i in range(30)]
-    rows += [(100 + i, f"{sentence(rng, 8)}\n{menu.upper()}\n{sentence(rng, 8)}", "menus") for i in range(5)]
-    long = [sentence(rng, 40).split() for _ in range(5)]
-    for i in range(60):
-        copy = [list(x) for x in long]
-        copy[i % 5][rng.randrange(40)] = "edited"
-        rows.append((200 + i, "\n".join(map(" ".join, copy)), "copies"))
-    rows += [(300 + i, f"{sentence(rng, 30)}\n{menu}", None) for i in range(3)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
-    got = {r.doc_id: r for r in quality_verdicts(docs).collect()}
-    assert all(got[i].removed_lines == [1] and got[i].removed_words == 40 and got[i].kept for i in range(30))
-    assert all(got[100 + i].removed_lines == [1] and not got[100 + i].kept for i in range(5))
-    assert all(got[i].removed_words == 0 and got[i].kept for i in got if i >= 200)
+def removed_by_plain_counting(rows, limit=20):
+    """Places of the lines that more than ``limit`` distinct texts of a host have, but for the first one's."""
+    def normal(line):
+        return " ".join(WORD.findall(re.sub("[1-9]", "0", re.sub("[A-Z]", lambda m: m.group().lower(), line))))
+    holders = {}
+    for key, text, host in rows:
+        for line in text.split("\n"):
+            first = holders.setdefault((host, normal(line)), {})
+            first[text] = min(key, first.get(text, key))
+    out = {}
+    for key, text, host in rows:
+        found = ((i, holders[host, normal(line)]) for i, line in enumerate(text.split("\n")) if normal(line))
+        out[key] = [i for i, first in found if len(first) > limit and min(first, key=first.get) != text]
+    return out
 
 
-def test_every_line_of_a_block_goes(spark):
-    """Made-up pages with a menu of five lines at the top, in the middle or at the end, and many copies of one page."""
+def test_lines_of_many_documents_go(spark):
+    """Made-up pages: menus at any place, look-alike pages through a long menu, edited and exact copies."""
     rng = random.Random(5)
-    menu = [sentence(rng, 6) for _ in range(5)]
-    rows, places = [], {}
+    menu, long_menu = ([sentence(rng, 6).replace("é", "e") for _ in range(n)] for n in (5, 30))
+    rows = []
     for i in range(45):
         own = [sentence(rng, 15) for _ in range(4)]
         at = (0, 2, 4)[i % 3]
-        rows.append((i, "\n".join(own[:at] + menu + own[at:]), "s"))
-        places[i] = [*range(at, at + 5)]
-    rows += [(100 + i, "\n".join([sentence(rng, 7), *menu, sentence(rng, 7)]), "s") for i in range(5)]
+        rows.append((i, "\n".join(own[:at] + (menu if i % 2 else [m.upper() for m in menu]) + own[at:]), "menus"))
+    rows += [(100 + i, "\n".join([sentence(rng, 20), *long_menu, sentence(rng, 5)]), "alike") for i in range(40)]
+    edited = [sentence(rng, 40).split() for _ in range(5)]
+    for i in range(60):
+        copy = [list(x) for x in edited]
+        copy[i % 5][rng.randrange(40)] = f"e{chr(97 + i % 26)}{chr(97 + i // 26)}"
+        rows.append((260 - i, "\n".join(map(" ".join, copy)), "copies"))
     copied = "\n".join([sentence(rng, 50), menu[2], sentence(rng, 50)])
-    rows += [(200 + i, copied, "s") for i in range(150)]
+    rows += [(300 + i, copied, "menus") for i in range(150)]
+    rows += [(500 + i, f"{sentence(rng, 30)}\n{menu[0]}", None) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
     got = {r.doc_id: r for r in quality_verdicts(docs).collect()}
-    assert all(got[i].removed_lines == places[i] and got[i].kept for i in places)
-    assert all(got[100 + i].removed_lines == [1, 2, 3, 4, 5] and not got[100 + i].kept for i in range(5))
-    assert all(got[200 + i].removed_lines == [1] and got[200 + i].kept for i in range(150))
+    expected = removed_by_plain_counting(rows)
+    for key, text, _ in rows:
+        lost = sum(len(WORD.findall(text.split("\n")[i])) for i in expected[key])
+        assert (got[key].removed_lines or [], got[key].removed_words) == (expected[key], lost), key
+        assert got[key].kept == (100 * lost < 67 * got[key].n_words)
+    assert all(got[i].kept for i in range(45)) and all(got[300 + i].kept for i in range(150))
+    assert [i for i in range(100, 140) if got[i].kept] == [100]
+    assert any(got[i].kept for i in range(201, 261))
+
+    texts = {r.doc_id: r.text for r in kept_documents(docs).collect()}
+    assert texts == {key: "\n".join(line for i, line in enumerate(text.split("\n")) if i not in expected[key])
+                     for key, text, _ in rows if got[key].kept}
 
 
 def test_repeated_rows_and_empty_table(spark):

@@ -59,6 +59,21 @@ def test_equals_comparison_of_all_pairs(spark):
     assert got == brute_force(rows)
 
 
+def test_template_pages_and_chains_link_as_all_pairs_do(spark):
+    """Made-up pages from two templates with one or two own words, some of them alike, in several lengths."""
+    rng = random.Random(7)
+    rows = []
+    for words in (20, 30, 44, 45, 46, 60):
+        template = [f"t{words % 2}x{k}" for k in range(words)]
+        for i in range(40):
+            page = list(template)
+            for at in rng.sample(range(words), rng.choice([1, 1, 2])):
+                page[at] = f"own{rng.randrange(60)}"
+            rows.append((len(rows), " ".join(page[rng.choice([0, 0, 1]):])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r[0]: (r[1], r[2]) for r in near_duplicates(docs).collect()} == brute_force(rows)
+
+
 def test_rows_without_key_repeated_rows_and_empty_table(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(None, text), (4, text), (4, text), (None, "alone"), (None, None)],

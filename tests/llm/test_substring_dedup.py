@@ -43,6 +43,25 @@ def test_equals_table_of_all_windows(spark):
     assert got == brute_force(rows)
 
 
+def test_order_counts_and_a_passage_of_most_documents_is_found_at_any_edge(spark):
+    """Made-up lists with two items swapped between equal separators, and one passage in most documents."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(40):
+        items = [f"i{i}x{k}" for k in range(26)]
+        rows.append((2 * i, " | ".join(items)))
+        a, b = rng.sample(range(26), 2)
+        items[a], items[b] = items[b], items[a]
+        rows.append((2 * i + 1, " | ".join(items)))
+    hot = [f"h{k}" for k in range(60)]
+    for i in range(300):
+        edges = [[f"w{rng.randrange(50)}" for _ in range(rng.randrange(40))] for _ in range(2)]
+        rows.append((100 + i, " ".join(edges[0] + hot + edges[1])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in without_repeated_passages(docs).collect()}
+    assert got == brute_force(rows)
+
+
 def test_equal_missing_keys_and_no_rows(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(3, text), (3, text), (None, text), (None, None)], "doc_id long, text string")
