@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import facts as FX
+from starmart.plans import digests
 from starmart.plans.checks import CheckFailed, dimension_problems, star_violations
 from starmart.plans.parallel import run_all, step
 from starmart.plans.staging import Stage
@@ -60,11 +61,15 @@ def initial_load(wh: Warehouse, src: Sources, run_ts: dt.datetime,
             problems = star_violations(dims, fact)
         if problems:
             raise CheckFailed(problems)
+        digests.forget(wh)
         with step("load: write dimensions"):
             run_all({t: (lambda t=t: wh.write(t, dims[t])) for t in DIMENSIONS})
         with step("load: write fact and rejects"):
-            run_all({FACT: lambda: wh.write(FACT, fact),
+            buckets = digests.bucket_count(fact.count())
+            run_all({"digests": lambda: stage.put("digests", digests.source_digests(src, buckets, collation)),
+                     FACT: lambda: wh.write(FACT, fact),
                      REJECTS: lambda: wh.write(REJECTS, rejects)})
+        digests.remember(wh, wh.spark.read.schema(digests.SCHEMA).parquet(stage.path("digests")))
         with step("load: count rows"):
             counts = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
     return wh.spark.createDataFrame([(t, counts[t]) for t in tables],

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import facts as FX
+from starmart.plans import digests
+from starmart.plans.digests import STAR_COLUMNS
 from starmart.plans.checks import CheckFailed, dimension_problems, star_violations
 from starmart.plans.parallel import run_all, step
 from starmart.plans.staging import Stage
@@ -38,20 +40,6 @@ from starmart.sources.tables import Sources
 
 LOG_SCHEMA = "run_at timestamp, table_name string, appended bigint, updated bigint, removed bigint"
 
-# Source columns the star reads, per table (the staged copy keeps only these).
-STAR_COLUMNS = {
-    "order_lines": ["id", "order_id", "product_id", "quantity", "unit_price", "discount",
-                    "purchase_order_id"],
-    "sales_orders": ["id", "customer_id", "employee_id", "shipper_id", "order_date",
-                     "shipped_date"],
-    "customer_accounts": ["id", "city", "state_province", "country_region"],
-    "staff": ["id", "first_name", "last_name", "company"],
-    "carriers": ["id", "company"],
-    "providers": ["id", "company"],
-    "catalog_products": ["id", "standard_cost", "category"],
-    "purchase_orders": ["id", "supplier_id"],
-}
-
 
 def _stage_sources(stage: Stage, src: Sources) -> Sources:
     tables = run_all({t: (lambda t=t: stage.put(f"source_{t}", src.table(t).select(*STAR_COLUMNS[t])))
@@ -71,14 +59,55 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
     only some orders (a scope that covers every order a change can affect, as
     the streaming refresh builds it): the facts and rejects of other orders
     stay as stored, re-keyed to the newest dimension versions, and only the
-    order years holding a touched row are rebuilt.  A whole new source
-    rebuilds every line, so every year is touched and no search is made.  Reference tables (customers,
+    order years holding a touched row are rebuilt.  A whole new source is
+    compared with the digests that the warehouse keeps of the last one: if
+    nothing changed, no table is read or written, and otherwise only the orders
+    that a change can affect are rebuilt.  Reference tables (customers,
     products, suppliers, carriers, staff, purchase orders) are always whole.
     Missing warehouse tables are created empty first, so refreshing an empty
     warehouse loads it.
     """
-    spark = wh.spark
     tables = DIMENSIONS + (FACT,)
+    if scoped or changes_path:
+        digests.forget(wh)
+        return _refresh(wh, new_src, run_ts, compare, scoped, collation, changes_path)
+    if not all(wh.exists(t) for t in tables):
+        digests.forget(wh)
+    wh.create_missing()
+    wh.finish_writes()
+    known = digests.stored_digests(wh, collation)
+    buckets = known.first()["buckets"] if known is not None else digests.bucket_count(wh.count(FACT))
+    with Stage(wh.spark, "digests") as stage:
+        with step("refresh: compare digests of the source"):
+            now = stage.put("now", digests.source_digests(new_src, buckets, collation))
+            changed = None if known is None else stage.put("changed", digests.changed_buckets(known, now))
+            found = -1 if changed is None else changed.count()
+        if found == 0:
+            rows = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
+            _log(wh, run_ts, [(t, 0, 0, 0) for t in tables])
+            return _summary(wh, rows, rows)
+        if changed is not None:
+            orders = changed.where(F.col("table_name").isin("order_lines", "sales_orders")).select("bucket").distinct().count()
+            scoped = orders <= digests.MOST * buckets
+        digests.forget(wh)
+        src = digests.sources_to_rebuild(new_src, changed, buckets) if scoped else new_src
+        summary = _refresh(wh, src, run_ts, compare, scoped, collation, None)
+        digests.remember(wh, now)
+    return summary
+
+
+def _log(wh: Warehouse, run_ts: dt.datetime, counts: list[tuple]) -> None:
+    wh.spark.createDataFrame([(run_ts, *c) for c in counts], LOG_SCHEMA).write.mode("append").parquet(wh.path(RUN_LOG))
+
+
+def _summary(wh: Warehouse, before: dict[str, int], after: dict[str, int]) -> DataFrame:
+    return wh.spark.createDataFrame([(t, before[t], after[t]) for t in before],
+                                    "table_name string, rows_before bigint, rows_after bigint")
+
+
+def _refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime, compare: str, scoped: bool,
+             collation: str | None, changes_path: str | None) -> DataFrame:
+    spark, tables = wh.spark, DIMENSIONS + (FACT,)
     wh.create_missing()
     wh.finish_writes()
     with step("refresh: count rows before"):
@@ -152,13 +181,11 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
                 stage.keep = True
                 wh.replace(REJECTS, stage.path(REJECTS))
             stage.keep = False
-            spark.createDataFrame([(run_ts, *e) for e in log], LOG_SCHEMA) \
-                .write.mode("append").parquet(wh.path(RUN_LOG))
+            _log(wh, run_ts, log)
 
     after = {t: before[t] + (appended[t] if t in appended else 0) for t in DIMENSIONS}
     after[FACT] = before[FACT] + kinds.get("appended", 0) - kinds.get("removed", 0)
-    return spark.createDataFrame([(t, before[t], after[t]) for t in tables],
-                                 "table_name string, rows_before bigint, rows_after bigint")
+    return _summary(wh, before, after)
 
 
 def last_run_log(wh: Warehouse) -> DataFrame:
@@ -171,6 +198,7 @@ def last_run_log(wh: Warehouse) -> DataFrame:
 def refresh_dimension_table(wh: Warehouse, table: str, new_src: Sources, run_ts: dt.datetime,
                             compare: str = "latest") -> int:
     """Append new versions or members of one dimension; returns how many rows were appended."""
+    digests.forget(wh)
     with Stage(wh.spark, f"refresh-{table}") as stage:
         stored = wh.read(table)
         refreshed = stage.put(table, refresh_dimension(table, stored, new_src, run_ts, compare))
@@ -192,6 +220,7 @@ def rekey_fact_table(wh: Warehouse, tables: tuple[str, ...]) -> int:
     """
     from starmart.operators.dimensions import SPECS
     from starmart.operators.rekey import rekey_all
+    digests.forget(wh)
     wh.finish_writes()
     with Stage(wh.spark, "rekey") as stage:
         stored = wh.read(FACT)
