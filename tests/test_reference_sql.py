@@ -2,11 +2,11 @@
 
 import pytest
 
-from starmart.jobs import changes, checks, dimensions, facts, feeds, reports, sources, streams
+from starmart.jobs import changes, checks, dimensions, facts, feeds, insights, reports, sources, streams
 from starmart.jobs import warehouse
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 
-MODULES = (changes, checks, dimensions, facts, feeds, reports, sources, streams, warehouse)
+MODULES = (changes, checks, dimensions, facts, feeds, insights, reports, sources, streams, warehouse)
 
 
 def _pairs():
