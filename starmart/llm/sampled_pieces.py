@@ -8,7 +8,9 @@ is cut the same way in every run, and differently under another seed.
 
 Pieces never span the start of a blank or a line end, so the lattice falls
 into short stretches; each distinct stretch of a batch is filtered once and
-sampled for all its places together.
+sampled for all its places together.  A run of more than 512 characters
+without a blank or line end is cut into stretches of that length, so that its
+parts are worked on side by side too.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ MODEL = "piece_bpe_32k.model"
 _U = np.uint64
 _BLANK, _LOWER = 0x2581, 0x20
 _STEP = _U(0x9E3779B97F4A7C15)
+#: Longest stretch of characters that has one lattice.
+STRETCH = 512
+#: Characters whose lattices are in memory together.
+_TOGETHER = 1_500_000
 
 
 class Vocabulary:
@@ -93,19 +99,28 @@ class Vocabulary:
         cut[1:] = blank[1:] & ~blank[:-1] | line[1:] | line[:-1]
         cut[begins[sizes > 0]] = True
         first = np.flatnonzero(cut)
+        first = np.flatnonzero((np.arange(len(chars)) - np.repeat(first, np.diff(first, append=len(chars)))) % STRETCH == 0)
         lengths = np.diff(first, append=len(chars))
         # a piece's blank is not the same as its sign in the text
         chars = np.where(blank, _BLANK, np.where(chars == _BLANK, 0x110000, chars))
-        codes = self.codes(chars)
-        kinds = np.add.reduceat(codes * mix((np.arange(len(chars)) - np.repeat(first, lengths)).astype(_U) + _STEP), first)
-        _, example, kind = np.unique(kinds, return_index=True, return_inverse=True)
-        nodes, chance, ids = self._filtered(chars, codes, first[example], lengths[example])
-
         owner = np.searchsorted(begins, first, "right") - 1
         while (empty := sizes[owner] == 0).any():
             owner[empty] -= 1
         state = mix(seeds[owner] + (first - begins[owner]).astype(_U) * _STEP)
-        return self._sampled(nodes[kind], lengths, state, chance, ids, owner, len(texts))
+        edges = [*np.flatnonzero(np.diff(first // _TOGETHER, prepend=-1)).tolist(), len(first)]
+        parts = [self._cut(chars[first[a]:first[b - 1] + lengths[b - 1]], lengths[a:b], state[a:b], owner[a:b])
+                 for a, b in zip(edges, edges[1:])]
+        ids, text = map(np.concatenate, zip(*parts))
+        return ids, np.searchsorted(text, np.arange(len(texts) + 1))
+
+    def _cut(self, chars: np.ndarray, lengths: np.ndarray, state: np.ndarray,
+             owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sampled pieces of adjoining stretches, and the text that each piece belongs to."""
+        first, codes = np.cumsum(lengths) - lengths, self.codes(chars)
+        kinds = np.add.reduceat(codes * mix((np.arange(len(chars)) - np.repeat(first, lengths)).astype(_U) + _STEP), first)
+        _, example, kind = np.unique(kinds, return_index=True, return_inverse=True)
+        nodes, chance, ids = self._filtered(chars, codes, first[example], lengths[example])
+        return self._sampled(nodes[kind], lengths, state, chance, ids, owner)
 
     def _filtered(self, chars: np.ndarray, codes: np.ndarray, first: np.ndarray,
                   lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,7 +158,7 @@ class Vocabulary:
         return by_kind, weight, ids
 
     def _sampled(self, start: np.ndarray, place: np.ndarray, state: np.ndarray, chance: np.ndarray,
-                 ids: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+                 ids: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Backward sampling of every stretch from its end; byte pieces where no piece fits."""
         live, place, drawn, count = np.arange(len(start)), place.copy(), [], np.zeros(len(start), np.int64)
         while len(live):
@@ -168,7 +183,7 @@ class Vocabulary:
             text, missing = np.repeat(text, sizes), np.repeat(out < 0, sizes)
             out = np.repeat(out, sizes)
             out[missing] = self.bytes[np.frombuffer(b"".join(spelled), np.uint8)]
-        return out.astype(np.int32), np.searchsorted(text, np.arange(texts + 1))
+        return out.astype(np.int32), text
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The texts of the pieces ``ids[bounds[i]:bounds[i + 1]]``."""

@@ -31,6 +31,16 @@ def test_decoding_restores_every_text(spark, vocabulary):
     assert encoded(docs.limit(0), vocabulary).collect() == []
 
 
+def test_long_texts_without_blanks(vocabulary):
+    """Texts longer than what is worked on together, between short ones; the time would be minutes with a step for each character."""
+    rng = random.Random(2)
+    texts = ["", "before", "".join(rng.choices("abcdeé梦/=", k=2_000_000)), "", "x" * 513, "after"]
+    ids, bounds = vocabulary.encode(texts, np.arange(6).astype(np.uint64))
+    assert vocabulary.decode(ids, bounds) == texts
+    alone, _ = vocabulary.encode(texts[2:3], np.array([2], np.uint64))
+    assert np.array_equal(alone, ids[bounds[2]:bounds[3]])
+
+
 def test_segmentations_are_drawn_by_weight():
     """All ways to cut a short text, with their chances, against the drawn ones."""
     pieces = ["▁", "a", "b", "ab", "▁a", "ba", "aba", *(f"<0x{i:02X}>" for i in range(256))]
