@@ -2,7 +2,8 @@
 
 Every stage takes the documents that the one before it kept.  Its result is
 written as Parquet to the shared folder and read again, so a lost executor
-costs one stage at most.
+costs one stage at most.  An empty table passes through every stage, and columns
+that a stage does not know stay as they are.
 """
 
 from __future__ import annotations
@@ -25,27 +26,41 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the rules, and lines that a source repeats across documents."""
+    """Drop documents that fail the rules, and lines that a source repeats across documents.
+
+    Null and empty texts have too few words and go.  Repeated rows count as one
+    document of their source, and share its fate.
+    """
     return _measured(kept_documents(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Of repeated rows one stays.  A null text, or one without words, is like no other and stays.
+    """
     return distinct_documents(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind."""
+    """Replace personal data by its kind; null and empty texts stay as they are, repeated rows stay alike."""
     return _measured(masked(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source meets its target."""
+    """Repeat or leave out documents so that each source meets its target.
+
+    Rows without a source are a source of their own.  Null and empty texts have
+    no words to take and add nothing to a mix.
+    """
     return mixed(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every text into sampled pieces; ``text`` is what they decode to."""
+    """Cut every text into sampled pieces; ``text`` is what they decode to.
+
+    A null text has null pieces, an empty one none; rows with equal ids and texts get equal pieces.
+    """
     vocabulary = Vocabulary.load(tokenizer_path())
     return decoded(encoded(docs, vocabulary), vocabulary)
 
