@@ -194,6 +194,23 @@ class Vocabulary:
         return [raw[a:b].decode(errors="replace")[1:] for a, b in zip(cuts, cuts[1:])]
 
 
+def _pieces(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.ListArray:
+    ids, bounds = vocabulary.encode([t or "" for t in batch["text"].to_pylist()], batch["seed"].to_numpy().view(_U))
+    missing = np.append(batch["text"].is_null().to_numpy(False), False)
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32), mask=missing), pa.array(ids))
+
+
+def _texts(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.StringArray:
+    sizes = np.nan_to_num(lists.value_lengths().to_numpy(False)).astype(np.int64)
+    texts = vocabulary.decode(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
+    return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(False))
+
+
+def _seeded(docs: DataFrame, key: str, text: str, seed: int) -> DataFrame:
+    return docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"),
+                       F.xxhash64(F.lit(seed), F.col(key).cast("bigint")).alias("seed"))
+
+
 def encoded(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text",
             seed: int = 0) -> DataFrame:
     """(key, pieces) for every row of ``docs``: a sampled segmentation of its whole text.
@@ -205,15 +222,9 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 1_500_000):
-            ids, bounds = shared.value.encode([t or "" for t in batch["text"].to_pylist()],
-                                              batch["seed"].to_numpy().view(_U))
-            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32), mask=np.append(batch["text"].is_null().to_numpy(False), False)),
-                                             pa.array(ids))
-            yield pa.RecordBatch.from_arrays([batch["key"], lists], ["key", "pieces"])
+            yield pa.RecordBatch.from_arrays([batch["key"], _pieces(batch, shared.value)], ["key", "pieces"])
 
-    return docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"),
-                       F.xxhash64(F.lit(seed), F.col(key).cast("bigint")).alias("seed")) \
-        .mapInArrow(encode, "key bigint, pieces array<int>").withColumnRenamed("key", key)
+    return _seeded(docs, key, text, seed).mapInArrow(encode, "key bigint, pieces array<int>").withColumnRenamed("key", key)
 
 
 def decoded(rows: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", text: str = "text") -> DataFrame:
@@ -225,16 +236,28 @@ def decoded(rows: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", tex
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            lists = batch[pieces]
-            sizes = np.nan_to_num(lists.value_lengths().to_numpy(False)).astype(np.int64)
-            texts = shared.value.decode(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in kept), pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(False))],
-                [*kept, text])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), _texts(batch[pieces], shared.value)], [*kept, text])
 
     return rows.mapInArrow(decode, schema)
 
 
+def segmented(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text",
+              seed: int = 0) -> DataFrame:
+    """(key, pieces, text): what ``encoded`` gives, and the text that these pieces decode to.
+
+    One pass does both, so a task needs one Python worker and not two.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, 1_500_000):
+            pieces = _pieces(batch, shared.value)
+            yield pa.RecordBatch.from_arrays([batch["key"], pieces, _texts(pieces, shared.value)], ["key", "pieces", "text"])
+
+    return _seeded(docs, key, text, seed).mapInArrow(both, "key bigint, pieces array<int>, text string") \
+        .withColumnsRenamed({"key": key, "text": text})
+
+
 def tokenizer_path(folder: str | None = None) -> str:
     """The model's path in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
@@ -244,5 +267,5 @@ def sampled_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sampled pieces of every document, with the digest of the text that they decode to."""
     vocabulary = Vocabulary.load(tokenizer_path())
     docs = spark.read.parquet(table_path(source_dir, "documents"))
-    return decoded(encoded(docs, vocabulary), vocabulary).select(
+    return segmented(docs, vocabulary).select(
         "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("decoded_sha256"))

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starmart.llm.sampled_pieces import Vocabulary, decoded, encoded, tokenizer_path
+from starmart.llm.sampled_pieces import Vocabulary, decoded, encoded, segmented, tokenizer_path
 
 TEXTS = [None, "", " ", "a", "  two  blanks ", "line\n\nend\n", "\r\n\ttab;\r", "▁ sign ▁▁", "né 梦 😀 \x00\x1c", "x" * 3000,
          "the cat sat on the mat", "<0x0A> <unk> </s>", " ".join(["word"] * 20_000)]
@@ -26,6 +26,7 @@ def test_decoding_restores_every_text(spark, vocabulary):
     assert [got[i].text for i in range(len(texts))] == texts
     again = {r.doc_id: r.pieces for r in encoded(docs.repartition(1), vocabulary).collect()}
     assert again == {i: r.pieces for i, r in got.items()}
+    assert {r.doc_id: r for r in segmented(docs, vocabulary).collect()} == got
     other = {r.doc_id: r.pieces for r in encoded(docs, vocabulary, seed=1).collect()}
     assert other[12] != again[12] and other[0] is None and other[1] == []
     assert encoded(docs.limit(0), vocabulary).collect() == []
