@@ -15,7 +15,7 @@ from starmart.llm.blocks import stored
 from starmart.llm.line_quality import kept_documents
 from starmart.llm.ngram_join import distinct_documents
 from starmart.llm.personal_data import masked
-from starmart.llm.sampled_pieces import Vocabulary, decoded, encoded, tokenizer_path
+from starmart.llm.sampled_pieces import Vocabulary, segmented, tokenizer_path
 from starmart.llm.source_mixing import mixed
 from starmart.session import table_path
 
@@ -61,8 +61,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has null pieces, an empty one none; rows with equal ids and texts get equal pieces.
     """
-    vocabulary = Vocabulary.load(tokenizer_path())
-    return decoded(encoded(docs, vocabulary), vocabulary)
+    return segmented(docs, Vocabulary.load(tokenizer_path()))
 
 
 STAGES = [
