@@ -236,6 +236,6 @@ def span_text(spans: Column) -> Column:
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data of every document: counts by kind, digest of the plain spans and all spans."""
     found = personal_data(spark.read.parquet(table_path(source_dir, "documents")))
-    count = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
-             for k, kind in enumerate(KINDS)]
+    count = [F.size(F.filter("base.kind", lambda found: found == KINDS.index(kind))).cast("bigint").alias(f"n_{kind}")
+             for kind in KINDS]
     return found.select("doc_id", *count, "base_sha256", span_text(F.col("spans")).alias("spans"))

@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 
-from starmart.llm.personal_data import KINDS, masked, personal_data, plain_spans
+from starmart.llm.personal_data import KINDS, masked, personal_data, personal_data_spans, plain_spans
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([ -]?[0-9])+", r"\+[0-9][ ().0-9-]+[0-9]"]
@@ -80,3 +80,11 @@ def test_repeated_rows_and_empty_table(spark):
     assert [len(r.spans) for r in personal_data(docs).collect()] == [1, 1, 1]
     assert [r.text for r in masked(docs).collect()] == ["<email>"] * 3
     assert personal_data(docs.limit(0)).collect() == [] == masked(docs.limit(0)).collect()
+
+
+def test_counts_are_by_kind_wherever_a_span_stands(spark, tmp_path):
+    """Made-up values."""
+    texts = ["", "to a@b.c and d@e.f", "from 1.2.3.4", "4111 1111 1111 1111, x@y.z, 4111-1111-1111-1111", "+1 (212) 555-0100, 8.8.8.8"]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    counts = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data_spans(spark, str(tmp_path)).collect()}
+    assert counts == {0: (0, 0, 0, 0), 1: (2, 0, 0, 0), 2: (0, 1, 0, 0), 3: (1, 0, 2, 0), 4: (0, 1, 0, 1)}
