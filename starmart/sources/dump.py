@@ -10,13 +10,13 @@ or cast go to the rejects with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INSERT_PATTERN = r"^\s*INSERT INTO `([^`]+)` \((.*?)\) VALUES \((.*)\);?\s*$"
 # A value: a quoted string (quotes inside doubled), or a run of non-separators.
-TOKEN_PATTERN = r"'(?:[^']|'')*+'|[^,\s]+"
+TOKEN_PATTERN = r"'(?:[^']++|'')*+'|[^,\s]+"
 
 QUOTE = "'"
 
@@ -34,6 +34,15 @@ def _sql_value(tok: str) -> str:
             f"ELSE {tok} END")
 
 
+def _worked_out(rows: DataFrame, *columns: Column) -> DataFrame:
+    """``rows.select(*columns)`` with each column computed once a row.
+
+    Later filters and columns would otherwise repeat the whole parsing wherever
+    they name a parsed column.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))
+
+
 def parse_inserts(lines: DataFrame, table: str, schema: T.StructType,
                   text_col: str = "value") -> tuple[DataFrame, DataFrame]:
     """(rows of ``table`` typed by ``schema``, rejects with line and reason).
@@ -46,31 +55,29 @@ def parse_inserts(lines: DataFrame, table: str, schema: T.StructType,
     pat = INSERT_PATTERN
     x = lines.select(F.col(text_col).alias("line")).where(
         F.col("line").contains(f"INSERT INTO `{table}`"))
-    x = x.select(
-        "line",
+    x = _worked_out(
+        x, F.col("line"),
         F.regexp_extract("line", pat, 1).alias("tbl"),
-        F.regexp_extract("line", pat, 2).alias("cols"),
-        F.regexp_extract("line", pat, 3).alias("vals"))
-    x = x.select(
-        "line", "tbl",
-        F.transform(F.split("cols", r",\s*"),
+        F.transform(F.split(F.regexp_extract("line", pat, 2), r",\s*"),
                     lambda c: F.regexp_replace(F.trim(c), "`", "")).alias("names"),
-        F.regexp_extract_all("vals", F.lit(TOKEN_PATTERN), 0).alias("tokens"))
+        F.regexp_extract_all(F.regexp_extract("line", pat, 3), F.lit(TOKEN_PATTERN), 0).alias("tokens"))
     x = x.withColumn("ok_shape", (F.col("tbl") == table)
                      & (F.size("names") == F.size("tokens")) & (F.size("names") > 0))
-    x = x.withColumn("m", F.when(F.col("ok_shape"), F.map_from_arrays("names", "tokens")))
+    x = _worked_out(x, F.col("line"), F.col("ok_shape"), F.col("names"),
+                    F.when(F.col("ok_shape"), F.map_from_arrays("names", "tokens")).alias("m"))
+    known = ", ".join(f"'{f.name}'" for f in schema.fields)
+    x = _worked_out(x, F.col("line"), F.col("ok_shape"),
+                    F.expr(f"size(array_except(names, array({known}))) > 0").alias("unknown"),
+                    F.expr(f"transform(transform(array({known}), c -> m[c]), t -> {_sql_value('t')})").alias("texts"))
 
     out_cols, cast_failed = [], F.lit(False)
-    for f in schema.fields:
-        text = _sql_value(f"m['{f.name}']")
-        value = f"try_cast(({text}) AS {f.dataType.simpleString()})"
+    for i, f in enumerate(schema.fields):
+        value = f"try_cast(texts[{i}] AS {f.dataType.simpleString()})"
         out_cols.append(F.expr(value).alias(f.name))
-        cast_failed = cast_failed | F.expr(f"({text}) IS NOT NULL AND {value} IS NULL")
-    known = ", ".join(f"'{f.name}'" for f in schema.fields)
-    unknown = F.expr(f"size(array_except(names, array({known})))") > 0
+        cast_failed = cast_failed | F.expr(f"texts[{i}] IS NOT NULL AND {value} IS NULL")
 
     reason = (F.when(~F.col("ok_shape"), F.lit("unparsable"))
-              .when(unknown, F.lit("unknown_column"))
+              .when(F.col("unknown"), F.lit("unknown_column"))
               .when(cast_failed, F.lit("bad_value")))
     parsed = x.select("line", reason.alias("reason"), *out_cols)
     rows = parsed.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields])

@@ -38,3 +38,10 @@ def test_parse_rows_and_rejects(spark):
     assert got[3]["company"] == "Ação 'x'"
     assert got[4]["company"] == ""
     assert sorted(r["reason"] for r in rejects.collect()) == ["bad_value", "unparsable"]
+
+
+def test_lines_are_parsed_once_however_many_columns(spark):
+    rows, rejects = parse_inserts(spark.range(1).selectExpr("string(id) AS value"), "things", SCHEMA)
+    for parsed in (rows, rejects):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all(") <= 1 and plan.count("map_from_arrays(") <= 1
