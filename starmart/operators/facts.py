@@ -87,7 +87,9 @@ def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None,
     price total and the join to the order all run on that partitioning.
     Customer, carrier and staff checks are joined to the orders first, and the
     supplier check to the purchase orders, so the lines themselves meet only
-    three lookups (order, product, purchase order).  Carriers and staff are of
+    three lookups.  Products and purchase orders come first, while a line is a
+    few numbers; the order, which is wide, comes last, so what it adds is not
+    shuffled again.  Carriers and staff are of
     fixed size and always broadcast; the other tables grow with the data and
     are broadcast by Spark only when their measured size allows, else
     shuffled (adaptive execution splits a hot product).  Keys that are often
@@ -101,12 +103,6 @@ def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None,
     supplier key on the purchase orders, the product key on the products, so
     the lines pick them up through joins they make anyway.
     """
-    lines = distinct_lines(src.order_lines).select(
-        F.col("id").alias("line_id"), "order_id", "product_id", "quantity", "unit_price",
-        "discount", "purchase_order_id")
-    per_order = Window.partitionBy("order_id")
-    lines = lines.withColumn("total_price", F.sum("unit_price").over(per_order).cast(MONEY))
-
     # Order-level lookups are joined to the orders, not to the (larger) lines.
     customers = src.customer_accounts.select(
         F.col("id").alias("customer_id"), or_unknown("city").alias("city"),
@@ -151,9 +147,15 @@ def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None,
         products = products.join(_current(dims, D.PRODUCT, "product_id", "p_key"),
                                  "product_id", "left")
 
+    lines = src.order_lines.select(
+        F.col("id").alias("line_id"), "order_id", "product_id", "quantity", "unit_price",
+        "discount", "purchase_order_id")
+    lines = left_join_nullable(lines, products, "product_id", "line_id")
+    lines = left_join_nullable(lines, pos, "purchase_order_id", "line_id")
+    lines = distinct_lines(lines, "line_id")
+    per_order = Window.partitionBy("order_id")
+    lines = lines.withColumn("total_price", F.sum("unit_price").over(per_order).cast(MONEY))
     x = lines.join(orders, "order_id", "left")
-    x = left_join_nullable(x, products, "product_id", "line_id")
-    x = left_join_nullable(x, pos, "purchase_order_id", "line_id")
 
     po_set = F.col("purchase_order_id").isNotNull()
     reason = (
@@ -194,13 +196,20 @@ def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None,
 KEY_COLUMNS = ["t_key", "l_key", "s_key", "sh_key", "e_key", "p_key"]
 
 
+def without_names(resolved: DataFrame) -> DataFrame:
+    """Resolved lines with what the stored fact and the rejects hold: surrogate keys in place of natural ones."""
+    return resolved.select(*KEY_COLUMNS, "line_id", "order_id", "order_year", "total_price", "quantity",
+                           "line_amount", "preparation_time", "reason")
+
+
 def facts_of(resolved: DataFrame) -> DataFrame:
     """Facts in natural form (dimension keys shown by natural key).
 
-    Surrogate keys resolved alongside (``KEY_COLUMNS``) are kept when present.
+    Surrogate keys resolved alongside (``KEY_COLUMNS``) are kept when present,
+    and natural ones left out where ``without_names`` dropped them.
     """
-    keys = [c for c in KEY_COLUMNS if c in resolved.columns]
-    return resolved.where(F.col("reason").isNull()).select(*FACT_COLUMNS, *keys)
+    return resolved.where(F.col("reason").isNull()) \
+        .select(*[c for c in FACT_COLUMNS + KEY_COLUMNS if c in resolved.columns])
 
 
 def rejects_of(resolved: DataFrame) -> DataFrame:
@@ -219,12 +228,14 @@ def load_rejects(src: Sources) -> DataFrame:
 
 # Natural form <-> stored form -------------------------------------------------
 
-def to_stored(facts: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime) -> DataFrame:
+def to_stored(facts: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime,
+              keep: tuple[str, ...] = ()) -> DataFrame:
     """Swap natural keys for the surrogate ids of the newest dimension versions.
 
     The fact's own id is its line id: unique, stable across refreshes, and
     needing no global numbering pass over the largest table.  Facts that
     already carry their surrogate keys (``KEY_COLUMNS``) need no join at all.
+    Columns named in ``keep`` stay besides.
     """
     if all(c in facts.columns for c in KEY_COLUMNS):
         return facts.select(
@@ -233,7 +244,7 @@ def to_stored(facts: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime)
             F.col("t_key").alias("order_date"), F.col("l_key").alias("client_local"),
             F.col("s_key").alias("supplier"), F.col("sh_key").alias("shipper"),
             F.col("e_key").alias("employee"), F.col("p_key").alias("product"),
-            F.lit(run_ts).cast("timestamp").alias("last_update"), "order_year")
+            F.lit(run_ts).cast("timestamp").alias("last_update"), "order_year", *keep)
     t = dims["dim_time"].select(F.col("date").alias("order_date"), F.col("id").alias("t_key"))
     loc = dims["dim_local"].select("city", "state", "country", F.col("id").alias("l_key"))
     x = facts.join(t, "order_date", "left").join(loc, ["city", "state", "country"], "left")
@@ -248,7 +259,7 @@ def to_stored(facts: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime)
         F.col("t_key").alias("order_date"), F.col("l_key").alias("client_local"),
         F.col("s_key").alias("supplier"), F.col("sh_key").alias("shipper"),
         F.col("e_key").alias("employee"), F.col("p_key").alias("product"),
-        F.lit(run_ts).cast("timestamp").alias("last_update"), "order_year")
+        F.lit(run_ts).cast("timestamp").alias("last_update"), "order_year", *keep)
 
 
 def to_natural(stored: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

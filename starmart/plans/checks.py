@@ -48,20 +48,19 @@ def dimension_problems(table: str, d: DataFrame) -> list[str]:
     return problems
 
 
+def _orphans(fact: DataFrame, ids: DataFrame, key: str) -> int:
+    """How many facts have a key that ``ids`` lacks; only the distinct keys meet the dimension."""
+    used = fact.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    return used.join(ids.select("id"), "id", "left_anti").agg(F.sum("n")).first()[0] or 0
+
+
 def _fact_problems(fact: DataFrame, dims: dict[str, DataFrame]) -> list[str]:
-    """NULL keys and keys without a dimension row, in one pass over the fact."""
+    """NULL keys and keys without a dimension row."""
     required = [c for c in fact.columns if c != "line_amount"]  # unknown where a line has no price
-    x = fact
-    for col, table in FACT_KEYS.items():
-        ids = dims[table].select(F.col("id").alias(f"__{col}"), F.lit(True).alias(f"__has_{col}"))
-        x = x.join(ids, x[col] == ids[f"__{col}"], "left")
-    row = x.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required],
-                *[F.count_if(F.col(c).isNotNull() & F.col(f"__has_{c}").isNull()).alias(f"orphan_{c}")
-                  for c in FACT_KEYS]).first()
-    problems = [f"fact_sales.{c}: {row[c]} NULL values" for c in required if row[c]]
-    problems += [f"fact_sales.{c}: {row[f'orphan_{c}']} keys without a dimension row"
-                 for c in FACT_KEYS if row[f"orphan_{c}"]]
-    return problems
+    nulls = fact.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
+    orphans = run_all({c: (lambda c=c, t=t: _orphans(fact, dims[t], c)) for c, t in FACT_KEYS.items()})
+    return [f"fact_sales.{c}: {nulls[c]} NULL values" for c in required if nulls[c]] \
+        + [f"fact_sales.{c}: {orphans[c]} keys without a dimension row" for c in FACT_KEYS if orphans[c]]
 
 
 def star_violations(dims: dict[str, DataFrame], fact: DataFrame) -> list[str]:

@@ -50,13 +50,10 @@ def initial_load(wh: Warehouse, src: Sources, run_ts: dt.datetime,
                                                                          collation)))
                             for t in DIMENSIONS})
         with step("load: resolved lines with their keys"):
-            resolved = stage.put("resolved_lines", FX.resolved_lines(src, dims, collation))
-        with step("load: fact and rejects"):
-            put = run_all({
-                FACT: lambda: stage.put(FACT, FX.to_stored(FX.facts_of(resolved), dims, run_ts)),
-                REJECTS: lambda: stage.put(REJECTS, FX.rejects_of(resolved).withColumn(
-                    "last_update", F.lit(run_ts).cast("timestamp")))})
-        fact, rejects = put[FACT], put[REJECTS]
+            resolved = stage.put("resolved_lines", FX.without_names(FX.resolved_lines(src, dims, collation)))
+        # Both only choose and name columns of the staged lines, so they need no copy of their own.
+        fact = FX.to_stored(FX.facts_of(resolved), dims, run_ts)
+        rejects = FX.rejects_of(resolved).withColumn("last_update", F.lit(run_ts).cast("timestamp"))
         with step("load: checks"):
             problems = star_violations(dims, fact)
         if problems:

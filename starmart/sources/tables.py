@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, key: str = "id") -> DataFrame:
     """Order lines with re-delivered copies counted once.
 
     Rows that share a line id are copies, so the id alone decides.  Copies
@@ -25,7 +25,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     per-order step (price totals, the join to the order) reuses it instead of
     shuffling again.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "id"])
+    return lines.repartition("order_id").dropDuplicates(["order_id", key])
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
