@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import left_join_nullable
-
 
 def classify_rows(rows: DataFrame, required: tuple[str, ...], key: str = "id") -> DataFrame:
     """Distinct rows with ``copies`` (how many were delivered) and a quarantine ``reason``.
@@ -15,18 +13,17 @@ def classify_rows(rows: DataFrame, required: tuple[str, ...], key: str = "id") -
     appears on a row with different content (every such row goes).
     """
     cols = rows.columns
-    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    conflicts = (distinct.where(F.col(key).isNotNull()).groupBy(key)
-                 .agg(F.count(F.lit(1)).alias("__versions")).where("__versions > 1")
-                 .select(key, F.lit(True).alias("__conflict")))
-    spread = F.xxhash64(*[F.col(c) for c in cols])
-    flagged = left_join_nullable(distinct.withColumn("__spread", spread), conflicts, key, "__spread")
+    copies = F.count(F.lit(1)).alias("copies")
+    # Equal rows and rows of one key meet in the same task, so whole rows are shuffled once.
+    keyed = rows.where(F.col(key).isNotNull()).repartition(key).groupBy(*cols).agg(copies) \
+        .withColumn("__conflict", F.count(F.lit(1)).over(Window.partitionBy(key)) > 1)
+    unkeyed = rows.where(F.col(key).isNull()).groupBy(*cols).agg(copies).withColumn("__conflict", F.lit(False))
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
     reason = (F.when(missing, F.lit("missing_required"))
-              .when(F.coalesce(F.col("__conflict"), F.lit(False)), F.lit("conflicting_key")))
-    return flagged.select(*cols, F.col("__copies").alias("copies"), reason.alias("reason"))
+              .when(F.col("__conflict"), F.lit("conflicting_key")))
+    return keyed.unionByName(unkeyed).select(*cols, "copies", reason.alias("reason"))
 
 
 def stage_summary(classified: DataFrame, table: str) -> DataFrame:
