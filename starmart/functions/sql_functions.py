@@ -17,7 +17,9 @@ FUNCTION_BODIES = {
     "line_supplier": (
         "p_line_id BIGINT", "BIGINT",
         "SELECT CASE WHEN max(l.purchase_order_id) IS NULL THEN -1 ELSE max(p.supplier_id) END "
-        "FROM {lines} l LEFT JOIN {purchase_orders} p ON p.id = l.purchase_order_id "
+        # lines without a purchase order match nothing, but are spread by their id instead of meeting in one task
+        "FROM {lines} l LEFT JOIN {purchase_orders} p "
+        "ON p.id = coalesce(l.purchase_order_id, l.id) AND l.purchase_order_id IS NOT NULL "
         "WHERE l.id = p_line_id"),
     "order_shipper": (
         "p_order_id BIGINT", "BIGINT",
