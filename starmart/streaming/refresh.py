@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.plans.refresh import incremental_refresh
+from starmart.plans.staging import Stage
 from starmart.plans.warehouse import FACT, REJECTS, Warehouse
 from starmart.schemas import FEED_SCHEMAS, FEEDS
 from starmart.session import path_exists
@@ -74,10 +75,11 @@ class StreamRefresh:
                 valid[feed] = tagged.where(F.col("reason").isNull()).drop("reason")
                 self._land("landed", feed, valid[feed])
             landed = Feeds(**{feed: self._read("landed", feed) for feed in FEEDS})
-            scope = affected_orders(Feeds(**valid), self.base, landed,
-                                    self.wh.read(FACT), self.wh.read(REJECTS))
-            incremental_refresh(self.wh, scoped_sources(self.base, landed, scope),
-                                dt.datetime.now(dt.timezone.utc), scoped=True)
+            with Stage(self.spark, "scope") as stage:  # the search for orders runs once, not in every use of them
+                scope = stage.put("orders", affected_orders(Feeds(**valid), self.base, landed,
+                                                            self.wh.read(FACT), self.wh.read(REJECTS)))
+                incremental_refresh(self.wh, scoped_sources(self.base, landed, scope),
+                                    dt.datetime.now(dt.timezone.utc), scoped=True)
         finally:
             batch.unpersist()
 
