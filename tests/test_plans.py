@@ -2,8 +2,12 @@
 
 import pytest
 
-from starmart.jobs import reports
+from starmart.jobs import reports, sources
+from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
+from starmart.operators.rekey import rekey
+from starmart.schemas import REQUIRED_COLUMNS, WAREHOUSE_SCHEMAS
+from starmart.sources.staging import classify_rows
 from starmart.sources.tables import Sources
 
 
@@ -50,3 +54,22 @@ def test_lines_are_shuffled_once_by_order(spark, small_dir):
     line_lookups = [ln for ln in plan.splitlines()
                     if "Exchange hashpartitioning(coalesce(" in ln and "line_id" in ln]
     assert len(line_lookups) == 2
+
+
+def test_staging_shuffles_whole_rows_once(spark, small_dir):
+    rows = classify_rows(Sources.read(spark, small_dir).sales_orders, REQUIRED_COLUMNS["sales_orders"])
+    # One exchange for rows with an id and one for those without.
+    assert _plan(rows).count("Exchange") <= 2
+
+
+def test_lines_without_purchase_order_are_spread(spark, small_dir):
+    plan = sources.sql_functions(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "coalesce(purchase_order_id" in plan
+
+
+def test_rekeying_by_a_stored_map_leaves_the_fact_in_place(spark, tmp_path):
+    fact, dim = (spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]) for t in ("fact_sales", "dim_product"))
+    D.newest_id_map(dim, D.PRODUCT).write.parquet(f"{tmp_path}/moved")
+    moved = spark.read.schema("id bigint, newest_id bigint").parquet(f"{tmp_path}/moved")
+    plan = _plan(rekey(fact, dim, D.PRODUCT, moved))
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
