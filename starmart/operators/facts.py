@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions.expressions import (line_amount, or_none_key, or_unknown,
                                             preparation_days)
 from starmart.operators import dimensions as D
-from starmart.operators.joins import left_join_nullable
+from starmart.operators.joins import left_join_nullable, lookup
 from starmart.schemas import MONEY
 from starmart.sources.tables import Sources, distinct_lines
 
@@ -91,7 +91,7 @@ def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None,
     few numbers; the order, which is wide, comes last, so what it adds is not
     shuffled again.  Carriers and staff are of
     fixed size and always broadcast; the other tables grow with the data and
-    are broadcast by Spark only when their measured size allows, else
+    are broadcast only while their number of rows allows, else
     shuffled (adaptive execution splits a hot product).  Keys that are often
     NULL (the purchase order) are spread by line id instead of piling into
     one task.
@@ -99,7 +99,7 @@ def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None,
     With ``dims``, each line also carries the surrogate keys of the newest
     dimension rows (``KEY_COLUMNS``); ``collation`` matches the customer's
     location to the location dimension as the dimension was built.  They are resolved where the rows are
-    few: time, location, employee and shipper keys on the orders, the
+    few: the location key on the customers, time, employee and shipper keys on the orders, the
     supplier key on the purchase orders, the product key on the products, so
     the lines pick them up through joins they make anyway.
     """
@@ -115,21 +115,21 @@ def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None,
     orders = src.sales_orders.select(
         F.col("id").alias("order_id"), "customer_id", "employee_id", "shipper_id",
         "order_date", "shipped_date", F.lit(True).alias("order_exists"))
+    if dims is not None:
+        local_keys = dims["dim_local"].select(*[F.col(c).alias(f"__d_{c}") for c in D.LOCAL_PARTS],
+                                              F.col("id").alias("l_key"))
+        customers = customers.join(local_keys, D.same_location(customers, local_keys, "__d_", collation), "left") \
+            .drop(*[f"__d_{c}" for c in D.LOCAL_PARTS])
     orders = left_join_nullable(orders, customers, "customer_id", "order_id")
     orders = orders.join(carriers, "shipper_id", "left").join(staff, "employee_id", "left")
     if dims is not None:
         time_keys = dims["dim_time"].select(F.col("date").alias("order_date"),
                                             F.col("id").alias("t_key"))
-        local_keys = dims["dim_local"].select(*[F.col(c).alias(f"__d_{c}")
-                                                for c in D.LOCAL_PARTS],
-                                              F.col("id").alias("l_key"))
-        orders = (orders.join(time_keys, "order_date", "left")
-                  .join(local_keys, D.same_location(orders, local_keys, "__d_", collation), "left")
-                  .drop(*[f"__d_{c}" for c in D.LOCAL_PARTS])
+        orders = (orders.join(lookup(time_keys), "order_date", "left")
                   .withColumn("__emp", or_none_key("employee_id"))
                   .withColumn("__ship", or_none_key("shipper_id"))
-                  .join(_current(dims, D.EMPLOYEE, "__emp", "e_key"), "__emp", "left")
-                  .join(_current(dims, D.SHIPPER, "__ship", "sh_key"), "__ship", "left")
+                  .join(F.broadcast(_current(dims, D.EMPLOYEE, "__emp", "e_key")), "__emp", "left")
+                  .join(F.broadcast(_current(dims, D.SHIPPER, "__ship", "sh_key")), "__ship", "left")
                   .drop("__emp", "__ship"))
 
     # Likewise the supplier check runs on purchase orders before they meet lines.
@@ -150,8 +150,8 @@ def resolved_lines(src: Sources, dims: dict[str, DataFrame] | None = None,
     lines = src.order_lines.select(
         F.col("id").alias("line_id"), "order_id", "product_id", "quantity", "unit_price",
         "discount", "purchase_order_id")
-    lines = left_join_nullable(lines, products, "product_id", "line_id")
-    lines = left_join_nullable(lines, pos, "purchase_order_id", "line_id")
+    lines = left_join_nullable(lines, lookup(products, src.catalog_products), "product_id", "line_id")
+    lines = left_join_nullable(lines, lookup(pos, src.purchase_orders), "purchase_order_id", "line_id")
     lines = distinct_lines(lines, "line_id")
     per_order = Window.partitionBy("order_id")
     lines = lines.withColumn("total_price", F.sum("unit_price").over(per_order).cast(MONEY))
@@ -266,10 +266,10 @@ def to_natural(stored: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Show a stored fact's surrogate keys by natural key."""
     t = dims["dim_time"].select(F.col("id").alias("order_date"), F.col("date").alias("_date"))
     loc = dims["dim_local"].select(F.col("id").alias("client_local"), "city", "state", "country")
-    x = stored.join(t, "order_date", "left").drop("order_date") \
-        .withColumnRenamed("_date", "order_date").join(loc, "client_local", "left")
+    x = stored.join(lookup(t), "order_date", "left").drop("order_date") \
+        .withColumnRenamed("_date", "order_date").join(lookup(loc), "client_local", "left")
     for spec, col, out in ((D.SUPPLIER, "supplier", "supplier_id"), (D.SHIPPER, "shipper", "shipper_id"),
                            (D.EMPLOYEE, "employee", "employee_id"), (D.PRODUCT, "product", "product_id")):
         m = dims[spec.table].select(F.col("id").alias(col), F.col(spec.natural_key[0]).alias(out))
-        x = x.join(m, col, "left")
+        x = x.join(lookup(m), col, "left")
     return x.select(*FACT_COLUMNS)

@@ -1,10 +1,27 @@
-"""Join helpers for keys that are often NULL or concentrated on a few values."""
+"""Join helpers: keys that are often NULL or concentrated on a few values, and small tables to look things up in."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A lookup of up to so many rows (of a few numbers each, some 50 MB) is sent to every executor.
+LOOKUP_ROWS = 1_000_000
+
+
+def lookup(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """``rows``, to be broadcast if there are at most ``LOOKUP_ROWS`` of them.
+
+    Spark guesses the size of joined and grouped tables far too high and then
+    shuffles the large table that looks something up in them.  Counting is cheap
+    where the rows, or the ``source`` that has as many at least, lie in files.
+    Where the session forbids broadcasts, there are none.
+    """
+    forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if forbidden or (rows if source is None else source).count() > LOOKUP_ROWS:
+        return rows
+    return F.broadcast(rows)
+
 
 def left_join_nullable(left: DataFrame, right: DataFrame, left_key: str, spread: str,
                        right_key: str | None = None) -> DataFrame:

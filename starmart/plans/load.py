@@ -19,7 +19,7 @@ from starmart.plans.checks import CheckFailed, dimension_problems, star_violatio
 from starmart.plans.parallel import run_all, step
 from starmart.plans.staging import Stage
 from starmart.plans.star import build_dimension
-from starmart.plans.warehouse import FACT, REJECTS, Warehouse
+from starmart.plans.warehouse import COMPRESSION, FACT, REJECTS, Warehouse
 from starmart.schemas import DIMENSIONS
 from starmart.sources.tables import Sources
 
@@ -44,7 +44,7 @@ def initial_load(wh: Warehouse, src: Sources, run_ts: dt.datetime,
         full = [t for t in tables if not empty[t]]
         if full:
             raise TargetNotEmpty(f"warehouse tables already hold rows: {', '.join(full)}")
-    with Stage(wh.spark, "load") as stage:
+    with Stage(wh.spark, "load", compression=COMPRESSION) as stage:
         with step("load: dimensions"):
             dims = run_all({t: (lambda t=t: stage.put(t, build_dimension(t, src, run_ts,
                                                                          collation)))

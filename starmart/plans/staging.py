@@ -14,17 +14,18 @@ from starmart.session import scratch_path
 
 
 class Stage:
-    def __init__(self, spark: SparkSession, label: str, keep: bool = False):
+    def __init__(self, spark: SparkSession, label: str, keep: bool = False, compression: str | None = None):
         self.spark = spark
         self.root = scratch_path(spark, f"stage-{label}")
         self.keep = keep
+        self.options = {"compression": compression} if compression else {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def put(self, name: str, df: DataFrame) -> DataFrame:
         path = self.path(name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").options(**self.options).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> "Stage":

@@ -21,9 +21,16 @@ REJECTS = "fact_rejects"
 QUARANTINE = "change_quarantine"
 RUN_LOG = "refresh_log"
 WRITE_LOG = "write_log"
+#: Of the star's files, staged ones included: a third smaller than Spark's default.
+COMPRESSION = "zstd"
 WRITE_LOG_SCHEMA = "staged string, table_name string, years array<int>, done boolean, at timestamp"
 
 
+def _by_year(fact: DataFrame) -> DataFrame:
+    """Facts as they are written: by year, which the partitions need, and by order, so that equal values lie together."""
+    return fact.sortWithinPartitions("order_year", "order_id", "line_id")
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -75,7 +82,9 @@ class Warehouse:
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         # A full write replaces every partition, including ones it leaves empty.
-        writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
+        if table == FACT:
+            df = _by_year(df)
+        writer = df.write.mode(mode).option("partitionOverwriteMode", "static").option("compression", COMPRESSION)
         if table == FACT:
             writer = writer.partitionBy("order_year")
         writer.parquet(self.path(table))
@@ -84,7 +93,7 @@ class Warehouse:
         """Replace only the fact partitions (order years) present in ``df``."""
         schema = WAREHOUSE_SCHEMAS[table]
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_by_year(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
          .partitionBy("order_year").parquet(self.path(table)))
 
     def replace(self, table: str, staged: str, years: list[int] | None = None) -> None:

@@ -1,6 +1,7 @@
 """Physical plans stay on the JVM, prune columns and never pair all rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.jobs import reports, sources
 from starmart.operators import dimensions as D
@@ -73,3 +74,26 @@ def test_rekeying_by_a_stored_map_leaves_the_fact_in_place(spark, tmp_path):
     moved = spark.read.schema("id bigint, newest_id bigint").parquet(f"{tmp_path}/moved")
     plan = _plan(rekey(fact, dim, D.PRODUCT, moved))
     assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_lines_look_up_small_tables_without_a_shuffle(spark, small_dir):
+    # Spark's own guess of the size of products and purchase orders is above this limit.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = _plan(fact_build(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not [ln for ln in plan.splitlines() if "Exchange hashpartitioning(coalesce(" in ln and "line_id" in ln]
+
+
+def test_stored_facts_show_natural_keys_without_a_shuffle(spark):
+    tables = {t: spark.createDataFrame([], s) for t, s in WAREHOUSE_SCHEMAS.items()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        # Rows of a table that is known to be empty would be planned away.
+        dims = {t: df.unionByName(spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema]))
+                for t, df in tables.items()}
+        plan = _plan(FX.to_natural(dims["fact_sales"], dims))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning" not in plan
