@@ -35,7 +35,7 @@ from starmart.plans.checks import CheckFailed, dimension_problems, star_violatio
 from starmart.plans.parallel import run_all, step
 from starmart.plans.staging import Stage
 from starmart.plans.star import refresh_dimension, refresh_fact, refresh_rejects, touched_lines
-from starmart.plans.warehouse import FACT, REJECTS, RUN_LOG, Warehouse
+from starmart.plans.warehouse import COMPRESSION, FACT, REJECTS, RUN_LOG, Warehouse
 from starmart.schemas import DIMENSIONS, SOURCE_TABLES
 from starmart.sources.tables import Sources
 
@@ -78,7 +78,9 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
     wh.finish_writes()
     known = digests.stored_digests(wh, collation)
     buckets = known.first()["buckets"] if known is not None else digests.bucket_count(wh.count(FACT))
-    with Stage(wh.spark, "digests") as stage:
+    with Stage(wh.spark, "digests", compression=COMPRESSION) as stage:
+        with step("refresh: stage changed sources"):
+            new_src = _stage_sources(stage, new_src)
         with step("refresh: compare digests of the source"):
             now = stage.put("now", digests.source_digests(new_src, buckets, collation))
             changed = None if known is None else stage.put("changed", digests.changed_buckets(known, now))
@@ -92,7 +94,7 @@ def incremental_refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime,
             scoped = orders <= digests.MOST * buckets
         digests.forget(wh)
         src = digests.sources_to_rebuild(new_src, changed, buckets) if scoped else new_src
-        summary = _refresh(wh, src, run_ts, compare, scoped, collation, None)
+        summary = _refresh(wh, src, run_ts, compare, scoped, collation, None, not scoped)
         digests.remember(wh, now)
     return summary
 
@@ -113,15 +115,15 @@ def _summary(wh: Warehouse, before: dict[str, int], after: dict[str, int]) -> Da
 
 
 def _refresh(wh: Warehouse, new_src: Sources, run_ts: dt.datetime, compare: str, scoped: bool,
-             collation: str | None, changes_path: str | None) -> DataFrame:
+             collation: str | None, changes_path: str | None, staged: bool = False) -> DataFrame:
     spark, tables = wh.spark, DIMENSIONS + (FACT,)
     wh.create_missing()
     wh.finish_writes()
     with step("refresh: count rows before"):
         before = run_all({t: (lambda t=t: wh.count(t)) for t in tables})
-    with Stage(spark, "refresh") as stage:
+    with Stage(spark, "refresh", compression=COMPRESSION) as stage:
         with step("refresh: stage changed sources"):
-            src = _stage_sources(stage, new_src)
+            src = new_src if staged else _stage_sources(stage, new_src)
         stored = {t: wh.read(t) for t in DIMENSIONS}
         with step("refresh: dimensions"):
             dims = run_all({t: (lambda t=t: stage.put(t, refresh_dimension(
@@ -229,7 +231,7 @@ def rekey_fact_table(wh: Warehouse, tables: tuple[str, ...]) -> int:
     """
     digests.forget(wh)
     wh.finish_writes()
-    with Stage(wh.spark, "rekey") as stage:
+    with Stage(wh.spark, "rekey", compression=COMPRESSION) as stage:
         specs = [D.SPECS[t] for t in tables]
         dims = {t: wh.read(t) for t in tables}
         keys = [FACT_KEY[t] for t in tables]

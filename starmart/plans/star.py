@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
-from starmart.operators.rekey import rekey_all
+from starmart.operators.rekey import FACT_KEY, rekey_all
 from starmart.plans.parallel import run_all
 from starmart.sources.tables import Sources
 
@@ -67,22 +67,26 @@ def refresh_fact(stored_fact: DataFrame, dims: dict[str, DataFrame], resolved: D
     only these and its line id.  All of it takes one join by line id.
     """
     names = [c for c in stored_fact.columns if c != "line_id"]
-    before = stored_fact.withColumn("was", F.struct(*FACT_VALUE_COLUMNS))
-    old = rekey_all(before, dims, D.VERSIONED, moved).select("line_id", "was", F.struct(*names).alias("old"))
-    built = FX.to_stored(resolved, dims, run_ts, keep=("reason",))
-    new = built.select("line_id", F.struct(*names).alias("new"), F.col("reason").isNotNull().alias("rejected"))
-
-    def values(row: str) -> Column:
-        return F.struct(*[F.col(f"{row}.{c}") for c in FACT_VALUE_COLUMNS])
-
-    row = F.when(F.col("rejected"), F.lit(None)) \
-        .when(F.col("new").isNull() | values("new").eqNullSafe(values("old")), F.col("old")).otherwise(F.col("new"))
-    x = old.join(new, "line_id", "full_outer").select("line_id", "was", row.alias("row")) \
-        .where("was is not null or row is not null")
-    kind = (F.when(F.col("was").isNull(), "appended").when(F.col("row").isNull(), "removed")
-            .when(~F.col("was").eqNullSafe(values("row")), "updated"))
-    return x.select(*[F.col(c if c == "line_id" else f"row.{c}").alias(c) for c in stored_fact.columns],
-                    kind.alias("kind"), F.col("was.order_year").alias("old_year"))
+    keys = F.struct(*FACT_KEY.values())
+    # Each side is shuffled whole, so it carries every value once, and none that the other columns give.
+    old = rekey_all(stored_fact.withColumn("was", keys), dims, D.VERSIONED, moved) \
+        .select("line_id", *[F.col(c).alias(f"old_{c}") for c in names], (~F.col("was").eqNullSafe(keys)).alias("rekeyed"))
+    new = FX.to_stored(resolved, dims, run_ts, keep=("reason",)) \
+        .select("line_id", *[F.col(c).alias(f"new_{c}") for c in FACT_VALUE_COLUMNS],
+                F.col("reason").isNotNull().alias("rejected"))
+    stored, rebuilt = F.col("rekeyed").isNotNull(), F.col("rejected").isNotNull()
+
+    def values(side: str) -> Column:
+        return F.struct(*[F.col(f"{side}_{c}").alias(c) for c in FACT_VALUE_COLUMNS])
+
+    differs = F.col("differs")
+    kind = F.when(F.col("rejected"), "removed").when(~stored, "appended").when(F.col("rekeyed") | differs, "updated")
+    fresh = {"id": F.col("line_id"), "last_update": F.lit(run_ts).cast("timestamp")} \
+        | {c: F.col(f"new_{c}") for c in FACT_VALUE_COLUMNS}
+    row = {c: F.when(F.col("rejected"), F.lit(None)).when(differs, fresh[c]).otherwise(F.col(f"old_{c}")).alias(c) for c in names}
+    return old.join(new, "line_id", "full_outer").where(stored | ~F.col("rejected")) \
+        .withColumn("differs", rebuilt & ~(stored & values("new").eqNullSafe(values("old")))) \
+        .select(*[row.get(c, c) for c in stored_fact.columns], kind.alias("kind"), F.col("old_order_year").alias("old_year"))
 
 
 def touched_lines(stored_fact: DataFrame, resolved: DataFrame, moved: dict[str, DataFrame]) -> DataFrame:
@@ -95,7 +99,6 @@ def touched_lines(stored_fact: DataFrame, resolved: DataFrame, moved: dict[str,
     usually small, so Spark can broadcast them and find these rows without
     shuffling the stored fact.
     """
-    from starmart.operators.rekey import FACT_KEY
     keys = stored_fact.select("line_id", "order_year", *FACT_KEY.values())
     superseded = None
     for spec in D.VERSIONED:

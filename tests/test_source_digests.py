@@ -55,3 +55,16 @@ def first_changes(fd):
     return type(fd)(master_changes=fd.master_changes.where("entity = 'customer'").orderBy("change_seq").limit(2),
                     order_changes=fd.order_changes.orderBy("change_seq").limit(5),
                     line_changes=fd.line_changes.orderBy("change_seq").limit(5))
+
+
+def test_a_derived_source_is_worked_out_once(spark, small_dir, tmp_path, monkeypatch):
+    files = []
+
+    def noted(src, *args, whole=digests.source_digests):
+        files.extend(src.order_lines.inputFiles())
+        return whole(src, *args)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    initial_load(wh, sources(spark, small_dir), run_start())
+    monkeypatch.setattr(digests, "source_digests", noted)
+    incremental_refresh(wh, changed_sources(sources(spark, small_dir), feeds(spark, small_dir)), RUN)
+    assert files and all("stage-digests" in f for f in files)
