@@ -18,6 +18,7 @@ from starmart.jobs.facts import FACT_COLUMNS_SQL, resolved_lines_sql
 from starmart.operators import changes as C
 from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
+from starmart.operators.joins import lookup
 from starmart.operators.keys import assign_ids, max_id
 from starmart.operators.quarantine import quarantined_changes
 from starmart.operators.rekey import FACT_KEY, rekey_all
@@ -208,7 +209,7 @@ def _rekeyed(spec: D.DimensionSpec, spark: SparkSession, source_dir: str) -> Dat
     col = FACT_KEY[spec.table]
     names = wh.read(spec.table).select(F.col("id").alias(col),
                                        F.col(spec.natural_key[0]).alias(f"{spec.entity}_id"))
-    return wh.read(FACT).join(names, col, "left").select(
+    return wh.read(FACT).join(lookup(names), col, "left").select(
         "line_id", f"{spec.entity}_id", F.col(col).alias(f"{spec.entity}_key"))
 
 
