@@ -12,6 +12,8 @@ from starmart.session import shared_dir
 
 #: Customers that a yearly summary names; spans are then estimated with a standard error of 1.6 %.
 SUMMARY_SIZE = 4096
+#: Products in orders that one task pairs up: a task keeps its pairs in memory to sum them.
+PAIRED_ROWS = 100_000
 SUMMARY_SCHEMA = "hashes array<bigint>, order_year int"
 #: After this many months a month's revenue counts half as much for a forecast.
 HALF_LIFE = 18
@@ -23,13 +25,15 @@ def bought_together(facts: DataFrame, min_orders: int = 1) -> DataFrame:
     A lift of 1 means independent products.  An order holds a product once,
     however many lines it has.  Pairs are made within an order only and summed
     in each task before they are shuffled, so a product that is in a tenth of
-    all orders is one row per task and partner.
+    all orders is one row per task and partner.  The number of tasks follows
+    the rows, so that the pairs of one task do not grow with the data.
     """
     shared_dir(facts.sparkSession)
     held = facts.select("order_id", "product_id").distinct().checkpoint()
-    orders = held.agg(F.count_distinct("order_id")).first()[0]
+    rows, orders = held.agg(F.count(F.lit(1)), F.count_distinct("order_id")).first()
     single = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    a, b = (held.select("order_id", F.col("product_id").alias(f"product_{side}")) for side in "ab")
+    by_order = held.repartition(1 + rows // PAIRED_ROWS, "order_id")
+    a, b = (by_order.select("order_id", F.col("product_id").alias(f"product_{side}")) for side in "ab")
     pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b") \
         .agg(F.count(F.lit(1)).alias("orders_together")).where(F.col("orders_together") >= min_orders)
     for side in "ab":

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from starmart.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
 from starmart.session import table_path
@@ -23,9 +24,11 @@ def distinct_lines(lines: DataFrame, key: str = "id") -> DataFrame:
     also share their order_id, so the lines are shuffled once by order_id and
     de-duplicated on (order_id, id) within that partitioning: every later
     per-order step (price totals, the join to the order) reuses it instead of
-    shuffling again.
+    shuffling again.  Those steps need the lines sorted by order, so copies are
+    found in that sort too and a task holds its lines once.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", key])
+    place = F.row_number().over(Window.partitionBy("order_id", key).orderBy(key))
+    return lines.repartition("order_id").withColumn("__place", place).where("__place = 1").drop("__place")
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:

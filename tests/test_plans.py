@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from starmart.jobs import reports, sources
 from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
+from starmart.operators import insights
 from starmart.operators.rekey import rekey
 from starmart.schemas import REQUIRED_COLUMNS, WAREHOUSE_SCHEMAS
 from starmart.sources.staging import classify_rows
-from starmart.sources.tables import Sources
+from starmart.sources.tables import Sources, distinct_lines
 
 
 def _plan(df) -> str:
@@ -86,6 +87,19 @@ def test_lines_look_up_small_tables_without_a_shuffle(spark, small_dir):
     assert not [ln for ln in plan.splitlines() if "Exchange hashpartitioning(coalesce(" in ln and "line_id" in ln]
 
 
+def test_copies_of_lines_are_found_in_the_sort_by_order(spark, small_dir):
+    plan = _plan(distinct_lines(Sources.read(spark, small_dir).order_lines))
+    assert "Aggregate" not in plan
+
+
+def test_tasks_that_pair_products_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(insights, "PAIRED_ROWS", 3)
+    facts = spark.createDataFrame([(order, product) for order in range(10) for product in (1, 2)],
+                                  "order_id bigint, product_id bigint")
+    plan = insights.bought_together(facts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [order_id" in plan and "], 7" in plan
+
+
 def test_stored_facts_show_natural_keys_without_a_shuffle(spark):
     tables = {t: spark.createDataFrame([], s) for t, s in WAREHOUSE_SCHEMAS.items()}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
