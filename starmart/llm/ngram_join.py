@@ -14,9 +14,10 @@ comparing all pairs:
   compared range by range (*suffix filter*) and then in full, once per pair.
 
 Large groups of near copies would make a pair of every two members.  So each
-shingle's members are first compared with a few common members; after that only
-pairs that are still in different groups are compared, which loses no link
-between groups.
+shingle's members are first compared with a few common members, and those left
+outside its largest group with some other members of that group, more each time
+while this merges groups.  After that only pairs that are still in
+different groups are compared, which loses no link between groups.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: Members of a shingle that all others are compared with at first.
 COMMON_MEMBERS = 16
+#: Comparing with common members goes on while at most this share of the pairs in different groups is left each time.
+WORTH_A_TURN = 0.75
 _SET_BYTES = 5
 
 _SETS = """doc_id bigint, n_shingles bigint, class bigint, grams binary,
@@ -158,14 +161,24 @@ def _linked_classes(sets: DataFrame, similarity: int, stage: Stage) -> DataFrame
         .agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")) \
         .select(F.col("class").alias("x"), F.explode("near").alias("y"))
     links = stage.put("links", verified(_once(pairs), whole, similarity))
-    groups = connected_components(links)
-
-    # what is still apart: members of different groups, the smaller set against sets as large as its filters allow
-    apart = posts.join(groups, posts["class"] == groups["node"], "left") \
-        .select("gram", "class", "n", "place", F.coalesce("component", "class").alias("part"))
-    several = apart.groupBy("gram").agg(F.min("part").alias("least"), F.max("part").alias("most")) \
-        .where("least <> most").select("gram")
-    apart = stage.put("apart", apart.join(several, "gram"))
+
+    # members of different groups are compared with some of each shingle's largest group, more each time, while that merges groups
+    before, turn = None, 0
+    while True:
+        groups = connected_components(links)
+        apart = posts.join(groups, posts["class"] == groups["node"], "left") \
+            .select("gram", "class", "n", "place", F.coalesce("component", "class").alias("part"))
+        several = stage.put(f"several-{turn}", _several_groups(apart))
+        apart = stage.put(f"apart-{turn}", apart.join(several.select("gram", "largest"), "gram"))
+        members, left = several.agg(F.sum("members"), F.sum("pairs")).first()
+        if not left or left <= COMMON_MEMBERS * members or (before is not None and left > WORTH_A_TURN * before):
+            break
+        before, turn = left, turn + 1
+        more = verified(_once(_with_largest_group(apart, turn, similarity)), whole, similarity)
+        links = links.unionByName(stage.put(f"links-{turn}", more))
+        posts = apart.drop("part", "largest")
+
+    # what is still apart: the smaller set against sets as large as its filters allow
     largest = F.floor((F.col("n") - F.col("place")) * (100 + similarity) / similarity) - F.col("n")
     x = apart.where(largest >= F.col("n")).withColumn("size", F.explode(F.sequence(_size(F.col("n")), _size(largest)))).alias("x")
     y = apart.withColumn("size", _size(F.col("n"))).alias("y")
@@ -176,6 +189,25 @@ def _linked_classes(sets: DataFrame, similarity: int, stage: Stage) -> DataFrame
     return connected_components(links.select("a", "b").union(more.select("a", "b")))
 
 
+def _several_groups(posts: DataFrame) -> DataFrame:
+    """Shingles with members of several groups (``part``): the largest one, and how many pairs lie in different ones."""
+    held = posts.groupBy("gram", "part").agg(F.count("*").alias("n"))
+    return held.groupBy("gram").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.sum("n").alias("members"),
+                                    F.sum(F.col("n") * F.col("n")).alias("same")) \
+        .select("gram", "largest", "members", F.expr("(members * members - same) div 2").alias("pairs")).where("pairs > 0")
+
+
+def _with_largest_group(apart: DataFrame, turn: int, similarity: int) -> DataFrame:
+    """Pairs of each member outside its shingle's largest group and some members of that group, four times as many each ``turn``."""
+    chance = F.xxhash64("class", "gram", F.lit(turn))
+    common = apart.where("part = largest").groupBy("gram", F.pmod(chance, F.lit(COMMON_MEMBERS * 4 ** turn))) \
+        .agg(F.min(F.struct(chance.alias("chance"), "class", "n", "place")).alias("o")) \
+        .groupBy("gram").agg(F.collect_list("o").alias("common"))
+    near = F.filter("common", lambda o: _close(F.col("n"), F.col("place"), o["n"], o["place"], similarity))
+    return apart.where("part <> largest").join(common, "gram").select(F.col("class").alias("x"), near["class"].alias("near")) \
+        .groupBy("x").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")).select("x", F.explode("near").alias("y"))
+
+
 def _size(n: Column) -> Column:
     """A number that sets of about equal size share; it rises by one with every twentieth more."""
     return F.floor(F.log(n.cast("double")) * 20)

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from starmart.llm import ngram_join
 from starmart.llm.components import connected_components
 from starmart.llm.ngram_join import near_duplicates
 
@@ -74,6 +75,28 @@ def test_template_pages_and_chains_link_as_all_pairs_do(spark):
     assert {r[0]: (r[1], r[2]) for r in near_duplicates(docs).collect()} == brute_force(rows)
 
 
+def test_loose_group_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up copies of one text with two own words each: only few of them link with each other."""
+    rng = random.Random(3)
+    template = [f"t{k}" for k in range(90)]
+    rows = []
+    for i in range(300):
+        page = list(template)
+        for at in rng.sample(range(90), 2):
+            page[at] = f"own{i}x{at}"
+        rows.append((i, " ".join(page)))
+    compared, verified = [], ngram_join.verified
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(ngram_join, "verified", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r[0]: (r[1], r[2]) for r in near_duplicates(docs).collect()} == brute_force(rows)
+    assert compared[-1] < 16 * len(rows), compared
+
+
 def test_rows_without_key_repeated_rows_and_empty_table(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(None, text), (4, text), (4, text), (None, "alone"), (None, None)],
