@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs.checks import validated_write
+from starmart.operators import facts as FX
+from starmart.operators.joins import joined_where_they_lie
 from starmart.plans.load import initial_load
 from starmart.plans.refresh import incremental_refresh, last_run_log
+from starmart.plans.star import matched_lines
 from starmart.plans.warehouse import Warehouse
+from starmart.schemas import DIMENSIONS
 from tests import fixture_data as fx
 
 RUN = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
@@ -201,3 +205,28 @@ def test_collation_merges_location_spellings(spark, tmp_path):
     assert [r["city"] for r in collated.read("dim_local").collect()] == ["Braga"]
     keys = _fact_keys(collated, "client_local")
     assert keys[8] == keys[1]
+
+
+def test_whole_source_meets_the_stored_fact_by_order(spark, tmp_path):
+    wh = _loaded(spark, tmp_path)
+    before = {r["line_id"]: r for r in wh.read("fact_sales").collect()}
+    # Line 1 moves to another order, line 2 leaves the source, the others stay.
+    lines = [r for r in fx.replace_row(fx.LINES, 1, order_id=12) if r["id"] != 2]
+    src, dims = fx.sources(spark, order_lines=lines), {t: wh.read(t) for t in DIMENSIONS}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with joined_where_they_lie(spark):
+            resolved = FX.without_names(FX.resolved_lines(src, dims))
+            plan = matched_lines(wh.read("fact_sales"), dims, resolved, LATER)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    dealt = [p.split(")")[0] for p in plan.split("hashpartitioning(")[1:]]
+    assert any("old_order" in p for p in dealt)
+    assert not any("old_line" in p for p in dealt)
+    incremental_refresh(wh, src, LATER, search=False)
+    after = {r["line_id"]: r for r in wh.read("fact_sales").collect()}
+    assert after.keys() == before.keys()
+    assert (after[1]["order_id"], after[1]["order_year"], after[1]["last_update"] != before[1]["last_update"]) == (12, 2006, True)
+    assert after[2] == before[2] and after[3] == before[3]
+    assert {r["table_name"]: tuple(r)[1:] for r in last_run_log(wh).collect()}["fact_sales"] == (0, 2, 0)
